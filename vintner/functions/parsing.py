@@ -8,7 +8,7 @@ code generation and never fall back to Python.
 
 from __future__ import annotations
 
-import unicodedata
+import functools
 
 import pandas as pd
 from pyspark.sql import Column
@@ -60,16 +60,23 @@ def quality_is_missing(c: str | Column) -> Column:
     return t.isNull() | (t == F.lit(""))
 
 
-def _nfc_lower_trimmed(values: pd.Series) -> pd.Series:
-    def clean(v):
-        if v is None or (isinstance(v, float) and pd.isna(v)):
-            return None
-        return unicodedata.normalize("NFC", v.strip(" ").lower())
+@functools.cache
+def _nfc_label_udf():
+    """A pandas UDF that trims, lower-cases and NFC-normalises text.
 
-    return values.map(clean)
+    The function is built inside this factory so that it is shipped to the
+    Python workers by value: executors need only pandas and the standard
+    library, not this package.
+    """
+
+    def clean(values: pd.Series) -> pd.Series:
+        import unicodedata as ud
 
+        return values.map(
+            lambda v: None if not isinstance(v, str) else ud.normalize("NFC", v.strip(" ").lower())
+        )
 
-_nfc_udf = F.pandas_udf(_nfc_lower_trimmed, "string")
+    return F.pandas_udf(clean, "string")
 
 
 def clean_label(c: str | Column) -> Column:
@@ -79,4 +86,4 @@ def clean_label(c: str | Column) -> Column:
     Arrow-batched pandas UDF. Use it on already de-duplicated rows: it is the
     only Python step of the silver layer.
     """
-    return _nfc_udf(_col(c))
+    return _nfc_label_udf()(_col(c))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintner.operators.splits import DEFAULT_SEED, DEFAULT_TEST_FRACTION, train_test_split
@@ -91,38 +91,66 @@ class Vocabulary:
     def indicator_names(self) -> list[str]:
         return [f"{c}_{v}" for c in self.columns for v in self.values[c]]
 
-    def indicator_columns(self) -> list:
+    def indicator_columns(self) -> list[Column]:
+        """One 0/1 expression per vocabulary value; NULL or unseen gives 0.0."""
         return [
-            F.when(_q(c).cast("string") == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)).alias(f"{c}_{v}")
+            F.when(_q(c).cast("string") == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0))
             for c in self.columns
             for v in self.values[c]
         ]
 
 
-def one_hot_encode(df: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Other columns in table order, then one 0/1 indicator per vocabulary value.
+@dataclass(frozen=True)
+class Encoded:
+    """Ordered encoded features as ``(name, expression)`` pairs.
+
+    Indicator names are built from data values, so two of them may differ
+    only in case ('preferred_colour_Red', 'preferred_colour_red'). Spark
+    resolves column names case-insensitively by default, so encoded features
+    are carried as expressions and addressed by position, never by name.
+    """
+
+    names: tuple[str, ...]
+    columns: tuple[Column, ...]
+
+    def as_array(self) -> Column:
+        return F.array(*[c.cast("double") for c in self.columns]).cast("array<double>")
+
 
-    A NULL or unseen value gives 0.0 in every indicator of its column.
+def encode(df: DataFrame, vocabulary: Vocabulary, exclude: Sequence[str] = ()) -> Encoded:
+    """Non-categorical columns in table order, then one indicator per vocabulary value.
+
+    ``exclude`` names columns (ids, flags) that are not features.
     """
-    kept = [_q(c) for c in df.columns if c not in vocabulary.columns]
-    out = df.select(*kept, *vocabulary.indicator_columns())
-    names = [c for c in df.columns if c not in vocabulary.columns] + vocabulary.indicator_names()
+    kept = [c for c in df.columns if c not in vocabulary.columns and c not in exclude]
+    names = kept + vocabulary.indicator_names()
     if len(set(names)) != len(names):
         raise ValueError("an indicator name collides with an existing column")
-    return out
+    return Encoded(tuple(names), tuple([_q(c).cast("double") for c in kept] + vocabulary.indicator_columns()))
+
+
+def one_hot_encode(df: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns, then ``features`` (encoded values) and ``feature_names``."""
+    enc = encode(df, vocabulary, exclude=keep)
+    return df.select(
+        *[_q(c) for c in keep],
+        enc.as_array().alias("features"),
+        F.array(*[F.lit(n) for n in enc.names]).cast("array<string>").alias("feature_names"),
+    )
 
 
-def fit_scaler(df: DataFrame, features: Sequence[str]) -> DataFrame:
+def fit_scaler(df: DataFrame, features: Encoded) -> DataFrame:
     """``(feature, position, n, mean, scale)`` in one aggregation pass.
 
     ``scale`` is the population standard deviation, or 1.0 for a constant
-    feature; a feature without values has NULL mean and scale.
+    feature; a feature without values has NULL mean and scale. All features
+    are aggregated together, so the pass shuffles one row per task.
     """
-    if not features:
+    if not features.names:
         raise ValueError("no features to scale")
     aggs = []
-    for i, f in enumerate(features):
-        x = _q(f).cast("double")
+    for i, x in enumerate(features.columns):
+        x = x.cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
     one = df.agg(*aggs)
     entries = F.explode(
@@ -135,7 +163,7 @@ def fit_scaler(df: DataFrame, features: Sequence[str]) -> DataFrame:
                     F.col(f"m{i}").alias("mean"),
                     F.when(F.col(f"s{i}") == 0, F.lit(1.0)).otherwise(F.col(f"s{i}")).alias("scale"),
                 )
-                for i, f in enumerate(features)
+                for i, f in enumerate(features.names)
             ]
         )
     )
@@ -157,21 +185,26 @@ class ScalerState:
             tuple(r["scale"] for r in rows),
         )
 
-    def scaled_columns(self) -> list:
+    def scaled(self, features: Encoded) -> list[Column]:
+        """``(x - mean) / scale`` per feature, matched to the statistics by name."""
+        by_name = dict(zip(features.names, features.columns))
+        missing = [f for f in self.features if f not in by_name]
+        if missing:
+            raise ValueError(f"the statistics name features the input lacks: {missing}")
         cols = []
         for f, m, s in zip(self.features, self.means, self.scales):
             if m is None or s is None:
                 cols.append(F.lit(None).cast("double"))
             else:
-                cols.append((_q(f).cast("double") - F.lit(float(m))) / F.lit(float(s)))
+                cols.append((by_name[f].cast("double") - F.lit(float(m))) / F.lit(float(s)))
         return cols
 
 
-def apply_scaler(df: DataFrame, state: ScalerState, keep: Sequence[str] = ()) -> DataFrame:
+def apply_scaler(df: DataFrame, features: Encoded, state: ScalerState, keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` columns, then ``features`` = scaled values in position order and their names."""
     return df.select(
         *[_q(c) for c in keep],
-        F.array(*state.scaled_columns()).cast("array<double>").alias("features"),
+        F.array(*state.scaled(features)).cast("array<double>").alias("features"),
         F.array(*[F.lit(f) for f in state.features]).cast("array<string>").alias("feature_names"),
     )
 
@@ -205,10 +238,8 @@ def prepare_features(
     train = split.filter(~F.col("is_test"))
     vocab_df = category_vocabulary(train, cats, max_categories)
     vocab = Vocabulary.collect(vocab_df, cats, max_categories)
-    encoded_all = one_hot_encode(split, vocab)
-    numeric = [c for c in feature_cols if c not in cats]
-    encoded_features = numeric + vocab.indicator_names()
-    stats_df = fit_scaler(encoded_all.filter(~F.col("is_test")), encoded_features)
+    encoded = encode(split, vocab, exclude=(id_col, target, "is_test"))
+    stats_df = fit_scaler(train, encoded)
     state = ScalerState.collect(stats_df)
-    rows = apply_scaler(encoded_all, state, keep=[id_col, target, "is_test"])
-    return PreparedFeatures(rows, vocab_df, stats_df, tuple(encoded_features))
+    rows = apply_scaler(split, encoded, state, keep=[id_col, target, "is_test"])
+    return PreparedFeatures(rows, vocab_df, stats_df, tuple(encoded.names))

@@ -9,9 +9,12 @@ features. Fitted state (vocabulary, statistics, run) is stored as tables.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vintner.functions.linear import LinearModel
 from vintner.operators import features as FE
 from vintner.operators.training import DEFAULT_ALPHA, DEFAULT_L1_RATIO, evaluate, fit_elastic_net
 from vintner.operators.transforms import select_id_target_features as _select_id_target
@@ -51,18 +54,17 @@ def category_vocabulary(spark: SparkSession, tables_dir: str, workspace: str | N
     return _store(vocab, f"{workspace or new_workspace(spark, 'vocabulary')}/vocabulary")
 
 
-def encoded_members(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    """One-hot encoded member rows and their feature names (all but the id)."""
+def encoded_members(df: DataFrame) -> FE.Encoded:
+    """The member frame one-hot encoded: every column but the id is a feature."""
     cats = _categoricals(df)
     vocab = FE.Vocabulary.collect(FE.category_vocabulary(df, cats), cats)
-    encoded = FE.one_hot_encode(df, vocab)
-    return encoded, [c for c in encoded.columns if c != ID_COL]
+    return FE.encode(df, vocab, exclude=(ID_COL,))
 
 
 def fit_scaler(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Mean and population deviation of every encoded member column, stored."""
-    encoded, feats = encoded_members(members(spark, tables_dir))
-    stats = FE.fit_scaler(encoded, feats)
+    df = members(spark, tables_dir)
+    stats = FE.fit_scaler(df, encoded_members(df))
     return _store(stats, f"{workspace or new_workspace(spark, 'scaler')}/scaler")
 
 
@@ -71,9 +73,10 @@ def apply_scaler(spark: SparkSession, tables_dir: str, statistics: DataFrame | N
 
     Statistics default to those fitted on the same rows.
     """
-    encoded, feats = encoded_members(members(spark, tables_dir))
-    stats = statistics if statistics is not None else FE.fit_scaler(encoded, feats)
-    return FE.apply_scaler(encoded, FE.ScalerState.collect(stats), keep=[ID_COL])
+    df = members(spark, tables_dir)
+    enc = encoded_members(df)
+    stats = statistics if statistics is not None else FE.fit_scaler(df, enc)
+    return FE.apply_scaler(df, enc, FE.ScalerState.collect(stats), keep=[ID_COL])
 
 
 def prepare_features(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
@@ -105,14 +108,21 @@ def train_member_spend_model(
     ws = workspace or new_workspace(spark, "member-model")
     prepared = FE.prepare_features(members(spark, tables_dir), ID_COL, TARGET)
     names = list(prepared.feature_names)
+    # Encoded names may differ only in case, which Spark's case-insensitive
+    # resolution cannot tell apart: fit on positional columns, then label the
+    # coefficients with the real names.
+    slots = [f"x{i}" for i in range(len(names))]
     complete = prepared.rows.filter(~F.exists("features", lambda x: x.isNull()))
     wide = complete.select(
-        TARGET, "is_test", *[F.col("features")[i].alias(n) for i, n in enumerate(names)]
+        TARGET, "is_test", *[F.col("features")[i].alias(s) for i, s in enumerate(slots)]
     ).checkpoint(eager=True)
     train = wide.filter(~F.col("is_test"))
     test = wide.filter(F.col("is_test"))
-    fitted = fit_elastic_net(train, names, TARGET, alpha, l1_ratio)
-    m = evaluate(test, fitted.model, TARGET).first()
+    positional = fit_elastic_net(train, slots, TARGET, alpha, l1_ratio)
+    m = evaluate(test, positional.model, TARGET).first()
+    fitted = replace(
+        positional, model=LinearModel(tuple(names), positional.model.coefficients, positional.model.intercept)
+    )
     record = RunRecord.new(experiment, alpha, l1_ratio, fitted, m)
     append_run(spark, record, f"{ws}/runs")
     return spark.createDataFrame(
