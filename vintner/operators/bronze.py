@@ -16,6 +16,18 @@ FIXED_ACIDITY = "fixed acidity"
 VOLATILE_ACIDITY = "volatile acidity"
 TOTAL_ACIDITY = "total_acidity"
 
+# A raw lab drop as a typed file format stores it: ids, producer, lab and
+# colour as text, the two instants as timestamps, and every measurement and
+# the quality score as text, exactly as the lab wrote them. Streaming reads
+# declare this schema instead of inferring one per file.
+RAW_DROP_SCHEMA = (
+    "sample_id string, producer string, lab string, sampled_at timestamp, received_at timestamp, "
+    "colour string, fixed_acidity string, volatile_acidity string, citric_acid string, "
+    "residual_sugar string, chlorides string, free_sulfur_dioxide string, "
+    "total_sulfur_dioxide string, density string, pH string, sulphates string, alcohol string, "
+    "quality string, note string"
+)
+
 
 def _pick(df: DataFrame, *candidates: str) -> str:
     for c in candidates:

@@ -9,7 +9,9 @@ removed when that record is invalid (it goes to quarantine instead).
 
 The merged rows of the touched buckets are checkpointed before the
 overwrite, so the job never reads the files it is replacing. Re-running the
-same merge leaves the same table.
+same merge leaves the same table. Every touched bucket is written with one
+marker row (all columns NULL but the bucket), so a bucket whose last sample
+was removed is still replaced; readers drop marker rows.
 
 The streaming variant also keeps an ``applied`` table of the latest
 ``received_at`` applied per sample (valid or not), so a record that arrives
@@ -68,10 +70,14 @@ class SilverStore:
 
     def read_bucketed(self, spark: SparkSession) -> DataFrame:
         df = self._read(spark, self.silver, _silver_ddl() + f", {BUCKET} int")
-        return df.select(*S.SILVER_COLUMNS, BUCKET)
+        return df.filter(F.col(S.SAMPLE_ID).isNotNull()).select(*S.SILVER_COLUMNS, BUCKET)
 
     def read_applied(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, self.applied, f"sample_id string, received_at timestamp, {BUCKET} int")
+        df = self._read(spark, self.applied, f"sample_id string, received_at timestamp, {BUCKET} int")
+        return df.filter(F.col(S.SAMPLE_ID).isNotNull())
+
+    def read_quarantine(self, spark: SparkSession) -> DataFrame:
+        return spark.read.format(self.fmt).load(self.quarantine)
 
     def _write_buckets(self, df: DataFrame, path: str) -> None:
         (
@@ -84,9 +90,9 @@ class SilverStore:
 
     def replace(self, silver: DataFrame) -> None:
         """Replace the whole silver table."""
-        silver.withColumn(BUCKET, bucket_of(S.SAMPLE_ID, self.buckets)).write.format(self.fmt).mode(
-            "overwrite"
-        ).partitionBy(BUCKET).save(self.silver)
+        silver.select(*S.SILVER_COLUMNS).withColumn(BUCKET, bucket_of(S.SAMPLE_ID, self.buckets)).write.format(
+            self.fmt
+        ).mode("overwrite").partitionBy(BUCKET).save(self.silver)
 
 
 def _silver_ddl() -> str:
@@ -103,17 +109,28 @@ def _silver_ddl() -> str:
     return ", ".join(f"`{c}` {types.get(c, 'double')}" for c in S.SILVER_COLUMNS)
 
 
+def _with_markers(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """``rows`` plus one all-NULL marker row per touched bucket."""
+    markers = touched.select(
+        *[F.lit(None).cast(t).alias(c) for c, t in rows.dtypes if c != BUCKET], BUCKET
+    )
+    return rows.unionByName(markers)
+
+
 def upsert_silver(
     store: SilverStore,
     drop: DataFrame,
     only_if_newer: bool = False,
-    quarantine_path: str | None = None,
+    batch_id: int | None = None,
 ) -> DataFrame:
     """Merge a raw drop into the bucketed silver table by ``sample_id``.
 
     With ``only_if_newer`` a drop record takes effect only when its
     ``received_at`` is later than the one already applied for its sample.
-    Returns the drop's latest records with their verdicts (the change set).
+    Rejected records are appended to the quarantine table; with a
+    ``batch_id`` they replace that batch's earlier quarantine rows instead,
+    so a replayed batch adds nothing twice. Returns the drop's latest records
+    with their verdicts (the change set).
     """
     spark = drop.sparkSession
     n = store.buckets
@@ -133,18 +150,29 @@ def upsert_silver(
     existing = store.read_bucketed(spark).join(touched, BUCKET, "left_semi")
     kept = existing.join(changes.select(S.SAMPLE_ID), S.SAMPLE_ID, "left_anti")
     fresh = S.silver_from_assessed(changes.drop(BUCKET)).withColumn(BUCKET, bucket_of(S.SAMPLE_ID, n))
-    merged = kept.unionByName(fresh).checkpoint(eager=True)
+    merged = _with_markers(kept.unionByName(fresh), touched).checkpoint(eager=True)
     store._write_buckets(merged, store.silver)
 
-    rejected = S.quarantine_from_assessed(changes.drop(BUCKET))
-    q_path = quarantine_path or store.quarantine
-    rejected.withColumn("quarantined_at", F.current_timestamp()).write.format(store.fmt).mode("append").save(q_path)
+    rejected = S.quarantine_from_assessed(changes.drop(BUCKET)).withColumn(
+        "quarantined_at", F.current_timestamp()
+    )
+    if batch_id is None:
+        rejected.write.format(store.fmt).mode("append").save(store.quarantine)
+    else:
+        (
+            rejected.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+            .write.format(store.fmt)
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .save(store.quarantine)
+        )
 
     if only_if_newer:
         old = store.read_applied(spark).join(touched, BUCKET, "left_semi")
         newer = changes.select(S.SAMPLE_ID, S.RECEIVED_AT, BUCKET)
-        applied_rows = (
-            old.join(newer.select(S.SAMPLE_ID), S.SAMPLE_ID, "left_anti").unionByName(newer).checkpoint(eager=True)
-        )
+        applied_rows = _with_markers(
+            old.join(newer.select(S.SAMPLE_ID), S.SAMPLE_ID, "left_anti").unionByName(newer), touched
+        ).checkpoint(eager=True)
         store._write_buckets(applied_rows, store.applied)
     return changes.drop(BUCKET)

@@ -30,7 +30,7 @@ from vintner.operators.training import (
 )
 from vintner.operators.transforms import select_features_label as _select_features_label
 from vintner.plans.layers import gold_rows
-from vintner.plans.runs import RunRecord, append_run
+from vintner.plans.runs import RunRecord, append_run, append_runs
 from vintner.session import new_workspace
 from vintner.sources.tables import TableSet
 
@@ -140,43 +140,72 @@ def register_run(
     )
 
 
-def train_register_model(
+@dataclass(frozen=True)
+class Registered:
+    run: TrainingRun
+    version_row: DataFrame
+
+
+def train_and_register(
     spark: SparkSession,
-    tables_dir: str,
+    gold: DataFrame,
+    versions: DataFrame,
     model_name: str = DEFAULT_MODEL_NAME,
     experiment: str = DEFAULT_EXPERIMENT,
     tags: Mapping[str, str] = DEFAULT_TAGS,
     alpha: float = DEFAULT_ALPHA,
     l1_ratio: float = DEFAULT_L1_RATIO,
     workspace: str | None = None,
-) -> DataFrame:
-    """Train, log the run, register the next version and set its tags."""
+) -> Registered:
+    """Train on ``gold``, log the run, register the next version of ``model_name`` with ``tags``.
+
+    The run is appended to ``{workspace}/runs`` and the version row (stage
+    'None') to ``{workspace}/model_versions``; a single writer is assumed.
+    """
     ws = workspace or new_workspace(spark, "train-register")
-    t = TableSet(spark, tables_dir)
-    run = run_training(gold_rows(spark, tables_dir), experiment, alpha, l1_ratio)
+    run = run_training(gold, experiment, alpha, l1_ratio)
     append_run(spark, run.record, f"{ws}/runs")
-    new = register_run(spark, t.read("model_versions"), model_name, run, tags)
+    new = register_run(spark, versions, model_name, run, tags)
     new.drop("metrics").write.mode("append").parquet(f"{ws}/model_versions")
-    return new
+    return Registered(run, new)
 
 
-def search_hyperparameters(
+def train_register_model(
     spark: SparkSession,
     tables_dir: str,
+    model_name: str = DEFAULT_MODEL_NAME,
+    experiment: str = DEFAULT_EXPERIMENT,
+    tags: Mapping[str, str] = DEFAULT_TAGS,
+    alpha: float = DEFAULT_ALPHA,
+    l1_ratio: float = DEFAULT_L1_RATIO,
+    workspace: str | None = None,
+) -> DataFrame:
+    """Train, log the run, register the next version and set its tags."""
+    versions = TableSet(spark, tables_dir).read("model_versions")
+    reg = train_and_register(
+        spark, gold_rows(spark, tables_dir), versions, model_name, experiment, tags, alpha, l1_ratio, workspace
+    )
+    return reg.version_row
+
+
+def search_on_gold(
+    spark: SparkSession,
+    gold: DataFrame,
     alphas: Sequence[float] = DEFAULT_ALPHAS,
     l1_ratios: Sequence[float] = DEFAULT_L1_RATIOS,
     experiment: str = "/Shared/wine-quality/search",
     workspace: str | None = None,
 ) -> DataFrame:
-    """Fit every (alpha, l1_ratio) on one shared split and mark the best by RMSE.
+    """Fit every (alpha, l1_ratio) on one shared split of ``gold``; mark the best by RMSE.
 
     The training rows are assembled and cached once; each candidate is one
     distributed normal-equations pass over the cache, and all candidates are
     scored on the test rows in a single scan. Each candidate is logged as a
-    run and the best parameters are saved.
+    run and the best parameters are saved. Exact RMSE ties go to the larger
+    alpha, then the larger l1_ratio.
     """
     ws = workspace or new_workspace(spark, "search")
-    split = _split(gold_rows(spark, tables_dir), SP.DEFAULT_SEED, SP.DEFAULT_TEST_FRACTION)
+    split = _split(gold, SP.DEFAULT_SEED, SP.DEFAULT_TEST_FRACTION)
     td = assemble(split.filter(~F.col("is_test")), GOLD_FEATURES, LABEL)
     td.data.persist()
     try:
@@ -190,9 +219,11 @@ def search_hyperparameters(
         key=lambda i: (metrics[i]["rmse"] if metrics[i]["rmse"] is not None else float("inf"), -grid[i][0], -grid[i][1]),
     )
     rows = []
+    records = []
     for i, ((a, r), f, m) in enumerate(zip(grid, fits, metrics)):
         rows.append((a, r, list(f.model.coefficients), f.model.intercept, m["rmse"], m["mae"], m["r2"], i == best))
-        append_run(spark, RunRecord.new(experiment, a, r, f, m), f"{ws}/runs")
+        records.append(RunRecord.new(experiment, a, r, f, m))
+    append_runs(spark, records, f"{ws}/runs")
     out = spark.createDataFrame(
         rows,
         "alpha double, l1_ratio double, coefficients array<double>, intercept double, "
@@ -202,6 +233,18 @@ def search_hyperparameters(
     return out
 
 
+def search_hyperparameters(
+    spark: SparkSession,
+    tables_dir: str,
+    alphas: Sequence[float] = DEFAULT_ALPHAS,
+    l1_ratios: Sequence[float] = DEFAULT_L1_RATIOS,
+    experiment: str = "/Shared/wine-quality/search",
+    workspace: str | None = None,
+) -> DataFrame:
+    """The penalty search over the gold rows of a raw drop."""
+    return search_on_gold(spark, gold_rows(spark, tables_dir), alphas, l1_ratios, experiment, workspace)
+
+
 def _default_experiment(runs: DataFrame) -> str:
     """The experiment with the most runs; ties to the smallest name."""
     row = runs.groupBy("experiment").count().orderBy(F.col("count").desc(), F.col("experiment").asc()).first()
@@ -228,10 +271,10 @@ def refit_best_params(
     params = runs.filter(F.col("run_id") == F.lit(best["run_id"])).select("params").first()["params"]
     alpha, l1_ratio = float(params["alpha"]), float(params["l1_ratio"])
     model_name = spark.range(1).select(R.model_name_for(F.lit(exp))).first()[0]
-    run = run_training(gold_rows(spark, tables_dir), exp, alpha, l1_ratio)
-    append_run(spark, run.record, f"{ws}/runs")
-    new = register_run(spark, t.read("model_versions"), model_name, run, tags)
-    new.drop("metrics").write.mode("append").parquet(f"{ws}/model_versions")
+    reg = train_and_register(
+        spark, gold_rows(spark, tables_dir), t.read("model_versions"), model_name, exp, tags, alpha, l1_ratio, ws
+    )
+    run, new = reg.run, reg.version_row
     m = run.record.metrics
     return spark.createDataFrame(
         [(model_name, new.first()["version"], best["run_id"], alpha, l1_ratio, run.record.run_id, m["rmse"], m["mae"], m["r2"])],

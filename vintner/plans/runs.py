@@ -88,3 +88,13 @@ def append_run(spark: SparkSession, record: RunRecord, path: str, fmt: str = "pa
     df = record.to_frame(spark)
     df.write.format(fmt).mode("append").save(path)
     return df
+
+
+def append_runs(spark: SparkSession, records: list[RunRecord], path: str, fmt: str = "parquet") -> DataFrame:
+    """Append several run rows in one write; returns them."""
+    rows = [r.to_frame(spark) for r in records]
+    df = rows[0]
+    for r in rows[1:]:
+        df = df.unionByName(r)
+    df.coalesce(1).write.format(fmt).mode("append").save(path)
+    return df

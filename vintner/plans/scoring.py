@@ -102,6 +102,20 @@ def batch_score_frame(
     return scored, v
 
 
+def score_sample_to_folder(
+    spark: SparkSession,
+    tables_dir: str,
+    model_name: str | None = None,
+    n: int = 50,
+    pin: int | None = None,
+    base: str | None = None,
+) -> tuple[str, ResolvedVersion]:
+    """Score a sample and replace its version's scoring folder; ``(path, version)``."""
+    scored, v = batch_score_frame(spark, tables_dir, model_name, n, pin)
+    root = base or new_workspace(spark, "batch-score")
+    return write_scores(scored, root, v.model_name, v.version), v
+
+
 def batch_score(
     spark: SparkSession,
     tables_dir: str,
@@ -111,20 +125,15 @@ def batch_score(
     base: str | None = None,
 ) -> DataFrame:
     """Score a sample, write it to the version's scoring folder, verify, return it."""
-    scored, v = batch_score_frame(spark, tables_dir, model_name, n, pin)
-    root = base or new_workspace(spark, "batch-score")
-    path = write_scores(scored, root, v.model_name, v.version)
+    path, v = score_sample_to_folder(spark, tables_dir, model_name, n, pin, base)
     written = read_path(spark, path)
     SC.require_passed(SC.verify_scores(written, v.version).first())
     return written
 
 
-def verify_scores(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
-    """Check the folder written by a default ``batch_score`` run; fails if it does not pass."""
-    scored, v = batch_score_frame(spark, tables_dir)
-    root = base or new_workspace(spark, "verify-scores")
-    path = write_scores(scored, root, v.model_name, v.version)
-    summary = SC.verify_scores(read_path(spark, path), v.version)
+def verify_scores(spark: SparkSession, path: str, expected_version: int | str, target: str = "quality") -> DataFrame:
+    """Check a written scoring folder; fails the job when the check does not pass."""
+    summary = SC.verify_scores(read_path(spark, path), expected_version, target)
     SC.require_passed(summary.first())
     return summary
 
