@@ -118,9 +118,42 @@ def _pins_frame(spark, pins: Mapping[str, int] | None) -> DataFrame | None:
 
 
 def latest_in_stage(versions: DataFrame, stage: str | None = None) -> DataFrame:
-    """``(model_name, stage, version)``: the highest version per model and stage."""
+    """``(model_name, stage, version, run_id)``: the highest version per model and stage.
+
+    One keyed aggregation over ``max(struct(version, run_id))``, combined
+    map-side, so the version's run id comes without a join back.
+    """
     v = versions if stage is None else versions.filter(F.col("stage") == F.lit(stage))
-    return v.groupBy("model_name", "stage").agg(F.max("version").alias("version"))
+    top = v.groupBy("model_name", "stage").agg(F.max(F.struct("version", "run_id")).alias("_t"))
+    return top.select("model_name", "stage", F.col("_t.version").alias("version"), F.col("_t.run_id").alias("run_id"))
+
+
+def one_row_per_version(versions: DataFrame, *columns: str) -> DataFrame:
+    """``(model_name, version, *columns)`` with repeated copies of a version collapsed."""
+    return versions.select("model_name", "version", *columns).dropDuplicates(["model_name", "version"])
+
+
+def _apply_pins(top: DataFrame, versions: DataFrame, pins: Mapping[str, int] | None) -> DataFrame:
+    """Replace the version (and run id) of pinned models by the pinned ones."""
+    pins_df = _pins_frame(versions.sparkSession, pins)
+    if pins_df is None:
+        return top
+    pinned = pins_df.join(
+        one_row_per_version(versions, "run_id").withColumnRenamed("version", "pinned"),
+        ["model_name", "pinned"],
+        "left",
+    ).withColumnRenamed("run_id", "_pin_run")
+    # The pin list is user input: a handful of names, safe to broadcast.
+    joined = top.join(F.broadcast(pinned), "model_name", "left")
+    cols = []
+    for c in top.columns:
+        if c == "version":
+            cols.append(F.coalesce("pinned", "version").cast("int").alias("version"))
+        elif c == "run_id":
+            cols.append(F.when(F.col("pinned").isNotNull(), F.col("_pin_run")).otherwise(F.col("run_id")).alias("run_id"))
+        else:
+            cols.append(F.col(c))
+    return joined.select(*cols)
 
 
 def resolve_versions(
@@ -135,19 +168,9 @@ def resolve_versions(
     model; ``model`` is that version's run's logged model, NULL when the run
     is gone or logged none.
     """
-    top = latest_in_stage(versions, stage)
-    pins_df = _pins_frame(versions.sparkSession, pins)
-    if pins_df is not None:
-        # The pin list is user input: a handful of names, safe to broadcast.
-        top = (
-            top.join(F.broadcast(pins_df), "model_name", "left")
-            .withColumn("version", F.coalesce("pinned", "version"))
-            .drop("pinned")
-        )
-    ids = versions.select("model_name", "version", "run_id")
-    with_run = top.join(ids, ["model_name", "version"], "left")
+    top = _apply_pins(latest_in_stage(versions, stage), versions, pins)
     models = runs.select("run_id", "model")
-    return with_run.join(models, "run_id", "left").select("model_name", "stage", "version", "run_id", "model")
+    return top.join(models, "run_id", "left").select("model_name", "stage", "version", "run_id", "model")
 
 
 def default_model_name(versions: DataFrame, runs: DataFrame, stage: str) -> str:
@@ -243,15 +266,8 @@ def audit_candidates(
     Returns ``(model_name, version, has_policy, passed, missing_keys,
     extra_keys, wrong_keys)``. ``required`` replaces every policy when given.
     """
-    cand = latest_in_stage(versions, STAGE_NONE).drop("stage")
-    pins_df = _pins_frame(versions.sparkSession, pins)
-    if pins_df is not None:
-        cand = (
-            cand.join(F.broadcast(pins_df), "model_name", "left")
-            .withColumn("version", F.coalesce("pinned", "version"))
-            .drop("pinned")
-        )
-    tagged = cand.join(versions.select("model_name", "version", "tags"), ["model_name", "version"], "left")
+    cand = _apply_pins(latest_in_stage(versions, STAGE_NONE).drop("stage", "run_id"), versions, pins)
+    tagged = cand.join(one_row_per_version(versions, "tags"), ["model_name", "version"], "left")
     if required is not None:
         req = F.create_map(*[x for k, v in required.items() for x in (F.lit(k), F.lit(v))]).cast(
             "map<string,string>"

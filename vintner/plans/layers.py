@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vintner.operators import bronze as B
 from vintner.operators import silver as S
+from vintner.plans import sqltext as Q
 from vintner.session import new_workspace
 from vintner.sources.files import DEFAULT_FORMAT, append_table, overwrite_path, read_path, read_raw
 from vintner.sources.tables import TableSet
@@ -168,3 +169,46 @@ def gold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint computes them once and cuts the lineage back to the raw drop.
     """
     return S.gold_features(S.clean_silver(raw_drop(spark, tables_dir))).checkpoint(eager=True)
+
+
+# -- reference SQL (DuckDB, tables as views) -------------------------------
+
+RAW_RECORDS_SQL = "SELECT * FROM lab_samples_raw"
+
+RAW_WITH_TOTAL_ACIDITY_SQL = f"""SELECT *,
+       {Q.number('fixed_acidity')} + {Q.number('volatile_acidity')} AS total_acidity
+FROM lab_samples_raw"""
+
+LATEST_SAMPLE_RECORDS_SQL = f"SELECT * FROM {Q.LATEST_RAW}"
+
+_QUALITY_TEXT = "trim(quality)"
+
+SILVER_SQL = f"""SELECT sample_id, producer, lab, sampled_at, received_at,
+       nfc_normalize(lower(trim(colour))) AS colour,
+       {Q.typed_measurements()},
+       {Q.quality('quality')} AS quality,
+       note
+FROM {Q.LATEST_RAW}
+WHERE {Q.all_numbers()} AND {Q.quality('quality')} IS NOT NULL"""
+
+_FIRST_BAD = "CASE " + " ".join(
+    f"WHEN NOT {Q.is_number(m)} THEN '{m}'" for m in Q.MEASUREMENTS
+) + " END"
+
+QUARANTINE_SQL = f"""SELECT sample_id, received_at, reason,
+       CASE WHEN reason = 'bad_measurement' THEN bad END AS bad_column
+FROM (
+  SELECT sample_id, received_at, {_FIRST_BAD} AS bad,
+         CASE WHEN {_FIRST_BAD} IS NOT NULL THEN 'bad_measurement'
+              WHEN {_QUALITY_TEXT} IS NULL OR {_QUALITY_TEXT} = '' THEN 'missing_quality'
+              WHEN {Q.quality('quality')} IS NULL THEN 'bad_quality' END AS reason
+  FROM {Q.LATEST_RAW}
+) WHERE reason IS NOT NULL"""
+
+GOLD_SQL = f"""SELECT sample_id, {', '.join(Q.MEASUREMENTS)}, total_acidity, quality
+FROM ({SILVER_SQL})"""
+
+SCORING_GOLD_SQL = f"""SELECT sample_id,
+       {Q.typed_measurements()}
+FROM {Q.LATEST_RAW}
+WHERE {Q.all_numbers()}"""

@@ -141,3 +141,19 @@ def train_member_spend_model(
         "n_train bigint, n_test bigint, feature_names array<string>, coefficients array<double>, "
         "intercept double, rmse double, mae double, r2 double",
     )
+
+
+# -- reference SQL (DuckDB, tables as views) -------------------------------
+
+ID_TARGET_FEATURES_SQL = """SELECT email_uid, target, tenure_months, orders_12m, avg_order_value,
+       bottles_per_order, preferred_colour, channel, region, newsletter
+FROM member_features"""
+
+VOCABULARY_SQL = """SELECT column_name, value,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) AS INTEGER) AS position,
+       column_name || '_' || value AS indicator, n_rows
+FROM (SELECT column_name, value, count(*) AS n_rows
+      FROM (UNPIVOT (SELECT preferred_colour, channel, region, newsletter FROM member_features)
+            ON preferred_colour, channel, region, newsletter INTO NAME column_name VALUE value)
+      WHERE value IS NOT NULL
+      GROUP BY 1, 2)"""

@@ -29,7 +29,8 @@ from vintner.operators.training import (
     fit_elastic_net as _fit,
 )
 from vintner.operators.transforms import select_features_label as _select_features_label
-from vintner.plans.layers import gold_rows
+from vintner.plans import sqltext as Q
+from vintner.plans.layers import GOLD_SQL, gold_rows
 from vintner.plans.runs import RunRecord, append_run, append_runs
 from vintner.session import new_workspace
 from vintner.sources.tables import TableSet
@@ -320,3 +321,34 @@ def metric_mae(spark: SparkSession, tables_dir: str, run_id: str | None = None)
 def metric_r2(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """Holdout R2 of a run's model, per colour and overall."""
     return evaluate_run(spark, tables_dir, run_id).select("run_id", "colour", "n", "r2")
+
+
+# -- reference SQL (DuckDB, tables as views) -------------------------------
+
+_SPLIT_HASH = "CAST(('0x' || substr(md5('40:' || sample_id), 1, 8)) AS BIGINT)"
+
+HASH_SPLIT_SQL = f"""SELECT sample_id, {_SPLIT_HASH} AS h, {_SPLIT_HASH} < 0.25 * 4294967296 AS is_test
+FROM ({GOLD_SQL})"""
+
+EXACT_SPLIT_SQL = f"""SELECT sample_id, h,
+       row_number() OVER (ORDER BY h, sample_id) <= ceil(0.25 * count(*) OVER ()) AS is_test
+FROM (SELECT sample_id, {_SPLIT_HASH} AS h FROM ({GOLD_SQL}))"""
+
+FEATURES_LABEL_SQL = f"""SELECT sample_id, CAST(quality AS DOUBLE) AS label,
+       [{', '.join(list(Q.MEASUREMENTS) + ['total_acidity'])}]::DOUBLE[] AS features,
+       {[*Q.MEASUREMENTS, 'total_acidity']}::VARCHAR[] AS feature_names
+FROM ({GOLD_SQL})"""
+
+_HOLDOUT_SCORED = f"""(SELECT r.run_id, h.colour, CAST(h.quality AS DOUBLE) AS y, {Q.prediction('r.model', 'h')} AS p
+   FROM holdout_samples h
+   CROSS JOIN (SELECT run_id, model FROM tracking_runs WHERE model IS NOT NULL ORDER BY run_id LIMIT 1) r)"""
+
+HOLDOUT_METRICS_SQL = f"""SELECT run_id, coalesce(colour, 'all') AS colour, count(*) AS n,
+       sqrt(avg((y - p) * (y - p))) AS rmse,
+       avg(abs(y - p)) AS mae,
+       CASE WHEN count(*) < 2 THEN NULL
+            WHEN var_pop(y) = 0 THEN CASE WHEN sum((y - p) * (y - p)) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sum((y - p) * (y - p)) / (var_pop(y) * count(*)) END AS r2
+FROM {_HOLDOUT_SCORED}
+WHERE y IS NOT NULL AND p IS NOT NULL
+GROUP BY GROUPING SETS ((run_id, colour), (run_id))"""

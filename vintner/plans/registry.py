@@ -333,3 +333,111 @@ def release_gate(spark: SparkSession, tables_dir: str, model_name: str | None =
         model_name,
         workspace,
     )
+
+
+# -- reference SQL (DuckDB, tables as views) -------------------------------
+
+_CANDIDATES = """(SELECT experiment, run_id, start_time, params, metrics['rmse'] AS metric_value,
+        row_number() OVER (PARTITION BY experiment
+                           ORDER BY metrics['rmse'], start_time DESC, run_id) AS rn
+ FROM tracking_runs
+ WHERE metrics['rmse'] IS NOT NULL AND NOT isnan(metrics['rmse']))"""
+
+BEST_RUNS_SQL = f"SELECT experiment, run_id, metric_value, start_time FROM {_CANDIDATES} WHERE rn = 1"
+
+LEADERBOARD_SQL = f"""SELECT experiment, CAST(rn AS INTEGER) AS rank, run_id, metric_value AS rmse,
+       params['alpha'] AS alpha, params['l1_ratio'] AS l1_ratio
+FROM {_CANDIDATES} WHERE rn <= 5"""
+
+RUN_ENTRIES_SQL = """SELECT run_id, experiment, start_time, 'param' AS kind, e.key AS key,
+       e.value AS text_value, CAST(NULL AS DOUBLE) AS num_value
+FROM (SELECT run_id, experiment, start_time, unnest(map_entries(params)) AS e FROM tracking_runs)
+UNION ALL
+SELECT run_id, experiment, start_time, 'metric', e.key, CAST(NULL AS VARCHAR), e.value
+FROM (SELECT run_id, experiment, start_time, unnest(map_entries(metrics)) AS e FROM tracking_runs)"""
+
+VERSION_LINEAGE_SQL = """SELECT v.model_name, v.version, v.stage, v.run_id, r.run_id IS NOT NULL AS run_found,
+       r.experiment, r.status, r.params['alpha'] AS alpha, r.params['l1_ratio'] AS l1_ratio,
+       r.metrics['rmse'] AS rmse, r.metrics['mae'] AS mae, r.metrics['r2'] AS r2,
+       CASE WHEN r.run_id IS NOT NULL THEN r.model IS NOT NULL END AS has_model
+FROM model_versions v LEFT JOIN tracking_runs r ON r.run_id = v.run_id"""
+
+RESOLVED_VERSIONS_SQL = """SELECT t.model_name, t.stage, t.version, v.run_id, r.model
+FROM (SELECT model_name, stage, max(version) AS version FROM model_versions GROUP BY 1, 2) t
+LEFT JOIN (SELECT model_name, version, any_value(run_id) AS run_id FROM model_versions GROUP BY 1, 2) v
+  USING (model_name, version)
+LEFT JOIN tracking_runs r ON r.run_id = v.run_id"""
+
+_NEW_VERSIONS = f"""(SELECT b.*, n.model_name,
+        CAST(coalesce(t.top, 0) + row_number() OVER (PARTITION BY n.model_name
+                                                      ORDER BY b.start_time, b.run_id) AS INTEGER) AS version
+ FROM (SELECT experiment, run_id, metric_value, start_time FROM {_CANDIDATES} WHERE rn = 1) b
+ JOIN (SELECT DISTINCT experiment,
+              'wine-quality-' || array_to_string(string_split(experiment, '-')[-2:], '-') AS model_name
+       FROM tracking_runs) n USING (experiment)
+ LEFT JOIN (SELECT model_name, max(version) AS top FROM model_versions GROUP BY 1) t USING (model_name))"""
+
+NEW_VERSIONS_SQL = f"""SELECT model_name, version, run_id, 'None' AS stage, MAP()::MAP(VARCHAR, VARCHAR) AS tags
+FROM {_NEW_VERSIONS}"""
+
+REGISTERED_BEST_SQL = f"""SELECT n.model_name, n.version, n.run_id, n.metric_value, 'None' AS stage,
+       coalesce(p.required_tags, MAP()::MAP(VARCHAR, VARCHAR)) AS tags
+FROM {_NEW_VERSIONS} n LEFT JOIN tag_policies p USING (model_name)"""
+
+MERGED_TAGS_SQL = """WITH latest AS (
+  SELECT model_name, version, tag_key, tag_value FROM tag_updates
+  QUALIFY row_number() OVER (PARTITION BY model_name, version, tag_key
+                             ORDER BY set_at DESC, tag_value DESC) = 1),
+settings AS (
+  SELECT model_name, version, map_from_entries(list({'key': tag_key, 'value': tag_value})) AS s
+  FROM latest GROUP BY 1, 2)
+SELECT v.model_name, v.version, v.run_id, v.stage,
+       CASE WHEN s.s IS NULL THEN v.tags
+            ELSE map_concat(coalesce(v.tags, MAP()::MAP(VARCHAR, VARCHAR)), s.s) END AS tags,
+       v.created_at, v.description
+FROM model_versions v LEFT JOIN settings s USING (model_name, version)"""
+
+_AUDITED = """(SELECT model_name, version, has_policy,
+        list_sort(list_filter(map_keys(req), lambda k: NOT list_contains(map_keys(tags), k))) AS missing_keys,
+        list_sort(list_filter(map_keys(tags), lambda k: NOT list_contains(map_keys(req), k))) AS extra_keys,
+        list_sort(list_filter(map_keys(req), lambda k: list_contains(map_keys(tags), k) AND tags[k] <> req[k])) AS wrong_keys
+ FROM (SELECT c.model_name, CAST(c.version AS INTEGER) AS version, p.model_name IS NOT NULL AS has_policy,
+              coalesce(v.tags, MAP()::MAP(VARCHAR, VARCHAR)) AS tags,
+              coalesce(p.required_tags, MAP()::MAP(VARCHAR, VARCHAR)) AS req
+       FROM (SELECT model_name, max(version) AS version FROM model_versions WHERE stage = 'None' GROUP BY 1) c
+       JOIN (SELECT model_name, version, any_value(tags) AS tags FROM model_versions GROUP BY 1, 2) v
+         USING (model_name, version)
+       LEFT JOIN tag_policies p USING (model_name)))"""
+
+AUDIT_ALL_SQL = f"""SELECT model_name, version, has_policy,
+       len(missing_keys) = 0 AND len(extra_keys) = 0 AND len(wrong_keys) = 0 AS passed,
+       missing_keys, extra_keys, wrong_keys
+FROM {_AUDITED}"""
+
+AUDIT_ONE_SQL = f"""SELECT model_name, version, passed, missing_keys, extra_keys, wrong_keys
+FROM ({AUDIT_ALL_SQL})
+WHERE model_name = (SELECT min(model_name) FROM model_versions WHERE stage = 'None')"""
+
+STAGED_VERSIONS_SQL = f"""SELECT v.model_name, v.version, v.run_id,
+       CASE WHEN a.passed AND v.version = a.version AND v.stage = 'None' THEN 'Staging' ELSE v.stage END AS stage,
+       v.tags, v.created_at, v.description
+FROM model_versions v LEFT JOIN ({AUDIT_ALL_SQL}) a USING (model_name)"""
+
+PROMOTED_VERSIONS_SQL = """SELECT v.model_name, v.version, v.run_id,
+       CASE WHEN t.top IS NULL THEN v.stage
+            WHEN v.version = t.top THEN 'Production'
+            WHEN v.stage = 'Production' THEN 'Archived'
+            ELSE v.stage END AS stage,
+       v.tags, v.created_at, v.description
+FROM model_versions v
+LEFT JOIN (SELECT model_name, max(version) AS top FROM model_versions WHERE stage = 'Staging' GROUP BY 1) t
+  USING (model_name)"""
+
+DECISIONS_SQL = """SELECT run_id, experiment, s AS rmse_staging, p AS rmse_production,
+       CASE WHEN p IS NULL THEN 'Staging'
+            WHEN s IS NULL OR isnan(s) THEN 'Production'
+            WHEN isnan(p) THEN 'Staging'
+            WHEN s < p THEN 'Staging'
+            ELSE 'Production' END AS winner
+FROM (SELECT run_id, experiment, metrics['rmse_staging'] AS s, metrics['rmse_production'] AS p
+      FROM tracking_runs WHERE list_contains(map_keys(metrics), 'rmse_staging'))"""

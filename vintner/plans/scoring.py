@@ -17,7 +17,8 @@ from vintner.operators import registry as R
 from vintner.operators import scoring as SC
 from vintner.operators.transforms import stamp_model_version as _stamp
 from vintner.operators.transforms import take_sample as _take_sample
-from vintner.plans.layers import build_layers, raw_drop
+from vintner.plans import sqltext as Q
+from vintner.plans.layers import SCORING_GOLD_SQL, build_layers, raw_drop
 from vintner.plans.modeling import run_model
 from vintner.session import new_workspace
 from vintner.sources.files import overwrite_path, read_path, write_scores
@@ -178,3 +179,48 @@ def score_new_drop(
     )
     overwrite_path(scored, f"{ws}/scored")
     return read_path(spark, f"{ws}/scored")
+
+
+# -- reference SQL (DuckDB, tables as views) -------------------------------
+
+# The model of the run with the smallest id among runs that logged one.
+_DEFAULT_RUN_MODEL = "(SELECT model FROM tracking_runs WHERE model IS NOT NULL ORDER BY run_id LIMIT 1)"
+
+
+def _top_version_with_model(stage: str) -> str:
+    """``(model_name, version, model)``: highest version in ``stage`` of the default model."""
+    return f"""(SELECT v.model_name, v.version, r.model
+   FROM (SELECT model_name, max(version) AS version FROM model_versions
+         WHERE stage = '{stage}' GROUP BY model_name) top
+   JOIN (SELECT DISTINCT model_name, version, run_id FROM model_versions) v USING (model_name, version)
+   JOIN tracking_runs r ON r.run_id = v.run_id
+   WHERE r.model IS NOT NULL
+   ORDER BY v.model_name LIMIT 1)"""
+
+
+PREDICT_LINEAR_SQL = f"""SELECT i.sample_id, {Q.prediction('m.model', 'i')} AS prediction
+FROM incoming_samples i CROSS JOIN (SELECT {_DEFAULT_RUN_MODEL} AS model) m"""
+
+STAMPED_INCOMING_SQL = "SELECT *, '3' AS model_version FROM incoming_samples"
+
+FIRST_HOLDOUT_ROWS_SQL = "SELECT * FROM holdout_samples ORDER BY sample_id LIMIT 50"
+
+SCORED_INCOMING_SQL = f"""SELECT i.*, {Q.prediction('m.model', 'i')} AS prediction,
+       m.model_name, CAST(m.version AS INTEGER) AS model_version
+FROM incoming_samples i CROSS JOIN {_top_version_with_model('Production')} m"""
+
+BATCH_SCORES_SQL = f"""SELECT i.*, {Q.prediction('m.model', 'i')} AS quality,
+       CAST(m.version AS VARCHAR) AS model_version
+FROM (SELECT * FROM incoming_samples ORDER BY sample_id LIMIT 50) i
+CROSS JOIN {_top_version_with_model('None')} m"""
+
+SCORE_CHECK_SQL = f"""SELECT true AS has_target, true AS has_version, count(*) AS n_rows,
+       count(*) FILTER (WHERE quality IS NULL) AS n_null_prediction,
+       CAST(0 AS BIGINT) AS n_wrong_version, true AS passed
+FROM ({BATCH_SCORES_SQL})"""
+
+SCORED_DROP_SQL = f"""SELECT g.sample_id, {Q.prediction('m.model', 'g')} AS prediction,
+       m.model_name, CAST(m.version AS INTEGER) AS model_version
+FROM ({SCORING_GOLD_SQL}) g CROSS JOIN {_top_version_with_model('Production')} m"""
+
+WRITTEN_SCORES_SQL = "SELECT *, 6.0::DOUBLE AS quality, '1' AS model_version FROM incoming_samples"

@@ -42,3 +42,10 @@ def save_table_partitioned(
     loc = location or f"{new_workspace(spark, 'catalog')}/{database}.db"
     name = save_table(df, database, table, fmt, partition_by=partition_by, location=loc)
     return spark.table(name)
+
+
+# -- reference SQL (DuckDB, tables as views) -------------------------------
+
+HOLDOUT_ROWS_SQL = "SELECT * FROM holdout_samples"
+
+INCOMING_ROWS_SQL = "SELECT * FROM incoming_samples"
