@@ -7,8 +7,8 @@ files stay as they are. Within a touched bucket, stored rows whose sample
 appears in the drop are replaced by the drop's latest valid record, or
 removed when that record is invalid (it goes to quarantine instead).
 
-The merged rows of the touched buckets are checkpointed before the
-overwrite, so the job never reads the files it is replacing. Re-running the
+The merged rows of the touched buckets are written to the shared work
+folder before the overwrite, so the job never reads the files it is replacing. Re-running the
 same merge leaves the same table. Every touched bucket is written with one
 marker row (all columns NULL but the bucket), so a bucket whose last sample
 was removed is still replaced; readers drop marker rows.
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintner.operators import silver as S
+from vintner.session import materialize
 from vintner.sources.files import DEFAULT_FORMAT
 
 BUCKET = "_bucket"
@@ -80,8 +81,10 @@ class SilverStore:
         return spark.read.format(self.fmt).load(self.quarantine)
 
     def _write_buckets(self, df: DataFrame, path: str) -> None:
+        """Replace the buckets present in ``df``; each bucket is written by one task."""
         (
-            df.write.format(self.fmt)
+            df.repartition(BUCKET)
+            .write.format(self.fmt)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
@@ -90,9 +93,8 @@ class SilverStore:
 
     def replace(self, silver: DataFrame) -> None:
         """Replace the whole silver table."""
-        silver.select(*S.SILVER_COLUMNS).withColumn(BUCKET, bucket_of(S.SAMPLE_ID, self.buckets)).write.format(
-            self.fmt
-        ).mode("overwrite").partitionBy(BUCKET).save(self.silver)
+        rows = silver.select(*S.SILVER_COLUMNS).withColumn(BUCKET, bucket_of(S.SAMPLE_ID, self.buckets))
+        rows.repartition(BUCKET).write.format(self.fmt).mode("overwrite").partitionBy(BUCKET).save(self.silver)
 
 
 def _silver_ddl() -> str:
@@ -144,13 +146,19 @@ def upsert_silver(
             .filter(F.col("_applied_at").isNull() | (F.col(S.RECEIVED_AT) > F.col("_applied_at")))
             .drop("_applied_at")
         )
-    changes = assessed.checkpoint(eager=True)
-
-    touched = changes.select(BUCKET).distinct()
-    existing = store.read_bucketed(spark).join(touched, BUCKET, "left_semi")
+    changes = materialize(assessed, "changes")
+
+    # At most ``store.buckets`` small ints: a literal partition filter, so
+    # only the touched buckets' files are read and rewritten.
+    touched_ids = sorted(r[0] for r in changes.select(BUCKET).distinct().collect())
+    if not touched_ids:
+        return changes.drop(BUCKET)
+    touched = spark.createDataFrame([(b,) for b in touched_ids], f"{BUCKET} int")
+    in_touched = F.col(BUCKET).isin(touched_ids)
+    existing = store.read_bucketed(spark).filter(in_touched)
     kept = existing.join(changes.select(S.SAMPLE_ID), S.SAMPLE_ID, "left_anti")
     fresh = S.silver_from_assessed(changes.drop(BUCKET)).withColumn(BUCKET, bucket_of(S.SAMPLE_ID, n))
-    merged = _with_markers(kept.unionByName(fresh), touched).checkpoint(eager=True)
+    merged = materialize(_with_markers(kept.unionByName(fresh), touched), "merged")
     store._write_buckets(merged, store.silver)
 
     rejected = S.quarantine_from_assessed(changes.drop(BUCKET)).withColumn(
@@ -169,10 +177,11 @@ def upsert_silver(
         )
 
     if only_if_newer:
-        old = store.read_applied(spark).join(touched, BUCKET, "left_semi")
+        old = store.read_applied(spark).filter(in_touched)
         newer = changes.select(S.SAMPLE_ID, S.RECEIVED_AT, BUCKET)
         applied_rows = _with_markers(
             old.join(newer.select(S.SAMPLE_ID), S.SAMPLE_ID, "left_anti").unionByName(newer), touched
-        ).checkpoint(eager=True)
+        )
+        applied_rows = materialize(applied_rows, "applied")
         store._write_buckets(applied_rows, store.applied)
     return changes.drop(BUCKET)

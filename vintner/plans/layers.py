@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vintner.operators import bronze as B
 from vintner.operators import silver as S
 from vintner.plans import sqltext as Q
-from vintner.session import new_workspace
+from vintner.session import materialize, new_workspace
 from vintner.sources.files import DEFAULT_FORMAT, append_table, overwrite_path, read_path, read_raw
 from vintner.sources.tables import TableSet
 
@@ -84,11 +84,11 @@ def write_bronze(raw: DataFrame, paths: LayerPaths, fmt: str = DEFAULT_FORMAT) -
 def write_silver(source: DataFrame, paths: LayerPaths, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Replace silver and append rejected samples to the quarantine table.
 
-    The latest-record assessment is checkpointed once (reliably, to the
-    shared checkpoint folder) so silver and quarantine are two cheap scans
-    of it rather than two shuffles of the raw records.
+    The latest-record assessment is written once to the layer folder, so
+    silver and quarantine are two cheap scans of it rather than two
+    shuffles of the raw records.
     """
-    assessed = S.assess_latest(source).checkpoint(eager=True)
+    assessed = materialize(S.assess_latest(source), "assessed", paths.workspace)
     overwrite_path(S.silver_from_assessed(assessed), paths.silver, fmt)
     append_table(
         S.quarantine_from_assessed(assessed).withColumn("quarantined_at", F.current_timestamp()),
@@ -165,10 +165,10 @@ def build_scoring_layers(spark: SparkSession, tables_dir: str, workspace: str |
 def gold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold training rows computed from the raw drop and checkpointed.
 
-    Jobs that train or split read the gold rows several times; the
-    checkpoint computes them once and cuts the lineage back to the raw drop.
+    Jobs that train or split read the gold rows several times; writing
+    them once computes them once and cuts the lineage back to the raw drop.
     """
-    return S.gold_features(S.clean_silver(raw_drop(spark, tables_dir))).checkpoint(eager=True)
+    return materialize(S.gold_features(S.clean_silver(raw_drop(spark, tables_dir))), "gold")
 
 
 # -- reference SQL (DuckDB, tables as views) -------------------------------

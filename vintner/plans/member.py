@@ -19,7 +19,7 @@ from vintner.operators import features as FE
 from vintner.operators.training import DEFAULT_ALPHA, DEFAULT_L1_RATIO, evaluate, fit_elastic_net
 from vintner.operators.transforms import select_id_target_features as _select_id_target
 from vintner.plans.runs import RunRecord, append_run
-from vintner.session import new_workspace
+from vintner.session import materialize, new_workspace
 from vintner.sources.files import overwrite_path, read_path
 from vintner.sources.tables import TableSet
 
@@ -113,9 +113,11 @@ def train_member_spend_model(
     # coefficients with the real names.
     slots = [f"x{i}" for i in range(len(names))]
     complete = prepared.rows.filter(~F.exists("features", lambda x: x.isNull()))
-    wide = complete.select(
-        TARGET, "is_test", *[F.col("features")[i].alias(s) for i, s in enumerate(slots)]
-    ).checkpoint(eager=True)
+    wide = materialize(
+        complete.select(TARGET, "is_test", *[F.col("features")[i].alias(s) for i, s in enumerate(slots)]),
+        "member-rows",
+        ws,
+    )
     train = wide.filter(~F.col("is_test"))
     test = wide.filter(F.col("is_test"))
     positional = fit_elastic_net(train, slots, TARGET, alpha, l1_ratio)

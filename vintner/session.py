@@ -4,13 +4,18 @@ Jobs that materialise layers or cut lineage write under the shared folder the
 cluster names in ``spark.checkpoint.dir``; a machine-local temporary folder
 would vanish with the executor that wrote it. Each job run takes a fresh,
 uniquely named sub-folder, so reruns never collide and nothing is deleted.
+
+Lineage is cut by writing an intermediate result as a Parquet table there
+and reading it back (``materialize``): it is computed once, survives lost
+executors, and later stages read only the columns they need.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -33,15 +38,37 @@ def build_session(app_name: str = "vintner", master: str | None = None, conf: di
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
+    """The cluster's shared checkpoint folder, as the session names it.
+
+    On a cluster it must be set (``spark.checkpoint.dir``) to a folder every
+    executor can reach. A single-machine session (``local`` master) without
+    one gets a fresh folder in the machine's temporary directory, which all
+    of its executors share.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
+            )
+        d = tempfile.mkdtemp(prefix="vintner-")
+        spark.sparkContext.setCheckpointDir(d)
+        spark.conf.set("spark.checkpoint.dir", d)
     return d.rstrip("/")
 
 
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run."""
     return f"{shared_dir(spark)}/vintner-work/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str, workspace: str | None = None) -> DataFrame:
+    """Write ``df`` once to the shared folder and return it read back.
+
+    This cuts the lineage: a lost executor re-reads the written files
+    instead of recomputing the plan, and each row is computed only once
+    however often the result is read.
+    """
+    path = f"{workspace or new_workspace(df.sparkSession, label)}/{label}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

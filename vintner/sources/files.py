@@ -52,6 +52,16 @@ def read_raw(
     return reader.load(path)
 
 
+def _partitioned(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame:
+    """Group rows by the partition columns before a partitioned write.
+
+    Without it every task writes one file per partition value it holds. The
+    rebalance hint lets adaptive execution split a hot partition value over
+    several tasks and merge small ones, so file sizes stay even under skew.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def read_path(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Scan a table stored at a path."""
     return spark.read.format(fmt).load(path)
@@ -89,7 +99,7 @@ def save_table(
     spark = df.sparkSession
     ensure_database(spark, database, location)
     name = f"`{database}`.`{_check_identifier(table, 'table')}`"
-    writer = df.write.format(fmt).mode("overwrite")
+    writer = _partitioned(df, partition_by).write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
@@ -103,7 +113,7 @@ def append_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
 
 def overwrite_path(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_by: Sequence[str] | None = None) -> None:
     """Replace whatever a path table holds with ``df``."""
-    writer = df.write.format(fmt).mode("overwrite")
+    writer = _partitioned(df, partition_by).write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
