@@ -1,4 +1,4 @@
-"""Each job against the reference SQL that states its result, at two scales."""
+"""Each job against the result SQL that states its result, at two scales."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, tiny, name):
+def test_matches_result_sql(spark, tiny, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, tiny), tiny, sql)
 
@@ -61,7 +61,7 @@ def test_matches_reference_sql(spark, tiny, name):
     "name",
     ["clean_silver_samples", "quarantine_rejected_samples", "score_all_incoming", "merge_tags", "audit_all_models"],
 )
-def test_matches_reference_sql_at_larger_scale(spark, small, name):
+def test_matches_result_sql_at_larger_scale(spark, small, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, small), small, sql)
 
@@ -71,11 +71,11 @@ def test_partitioned_save_matches_input(spark, tiny):
 
 
 @pytest.mark.parametrize("metric", ["rmse", "mae", "r2"])
-def test_holdout_metrics_match_reference_sql(spark, small, metric):
+def test_holdout_metrics_match_result_sql(spark, small, metric):
     job = {"rmse": M.metric_rmse, "mae": M.metric_mae, "r2": M.metric_r2}[metric]
     sql = f"SELECT run_id, colour, n, {metric} FROM ({M.HOLDOUT_METRICS_SQL})"
     assert_same_rows(job(spark, small), small, sql, digits=6)
 
 
-def test_evaluate_run_matches_reference_sql(spark, small):
+def test_evaluate_run_matches_result_sql(spark, small):
     assert_same_rows(M.evaluate_run(spark, small), small, M.HOLDOUT_METRICS_SQL, digits=6)

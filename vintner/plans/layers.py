@@ -171,7 +171,7 @@ def gold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(S.gold_features(S.clean_silver(raw_drop(spark, tables_dir))), "gold")
 
 
-# -- reference SQL (DuckDB, tables as views) -------------------------------
+# -- result SQL (DuckDB, tables as views) -------------------------------
 
 RAW_RECORDS_SQL = "SELECT * FROM lab_samples_raw"
 

@@ -145,7 +145,7 @@ def train_member_spend_model(
     )
 
 
-# -- reference SQL (DuckDB, tables as views) -------------------------------
+# -- result SQL (DuckDB, tables as views) -------------------------------
 
 ID_TARGET_FEATURES_SQL = """SELECT email_uid, target, tenure_months, orders_12m, avg_order_value,
        bottles_per_order, preferred_colour, channel, region, newsletter

@@ -323,7 +323,7 @@ def metric_r2(spark: SparkSession, tables_dir: str, run_id: str | None = None) -
     return evaluate_run(spark, tables_dir, run_id).select("run_id", "colour", "n", "r2")
 
 
-# -- reference SQL (DuckDB, tables as views) -------------------------------
+# -- result SQL (DuckDB, tables as views) -------------------------------
 
 _SPLIT_HASH = "CAST(('0x' || substr(md5('40:' || sample_id), 1, 8)) AS BIGINT)"
 

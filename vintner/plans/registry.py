@@ -335,7 +335,7 @@ def release_gate(spark: SparkSession, tables_dir: str, model_name: str | None =
     )
 
 
-# -- reference SQL (DuckDB, tables as views) -------------------------------
+# -- result SQL (DuckDB, tables as views) -------------------------------
 
 _CANDIDATES = """(SELECT experiment, run_id, start_time, params, metrics['rmse'] AS metric_value,
         row_number() OVER (PARTITION BY experiment

@@ -181,7 +181,7 @@ def score_new_drop(
     return read_path(spark, f"{ws}/scored")
 
 
-# -- reference SQL (DuckDB, tables as views) -------------------------------
+# -- result SQL (DuckDB, tables as views) -------------------------------
 
 # The model of the run with the smallest id among runs that logged one.
 _DEFAULT_RUN_MODEL = "(SELECT model FROM tracking_runs WHERE model IS NOT NULL ORDER BY run_id LIMIT 1)"

@@ -1,6 +1,6 @@
-"""Text fragments for the reference SQL that states what some jobs return.
+"""Text fragments for the result SQL that states what some jobs return.
 
-The reference SQL is written for DuckDB over the same tables, registered as
+The result SQL is written for DuckDB over the same tables, registered as
 views under their table names, and serves as an independent statement of a
 job's result in tests. These helpers spell out the shared rules once: how a
 measurement text parses, how a quality text parses, and how a stored linear

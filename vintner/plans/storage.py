@@ -44,7 +44,7 @@ def save_table_partitioned(
     return spark.table(name)
 
 
-# -- reference SQL (DuckDB, tables as views) -------------------------------
+# -- result SQL (DuckDB, tables as views) -------------------------------
 
 HOLDOUT_ROWS_SQL = "SELECT * FROM holdout_samples"
 
