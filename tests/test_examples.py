@@ -279,3 +279,16 @@ def test_tag_audit_requires_exact_equality(spark, tags, passed):
 def test_rmse_is_nan_free_for_single_rows(spark):
     m = _metrics(spark, [3.0], [4.0])
     assert m[0] == 1.0 and not math.isnan(m[1])
+
+
+@pytest.mark.parametrize("cap", [100, 2])
+def test_label_lookup_agrees_with_the_row_udf(spark, cap):
+    from vintner.functions.parsing import label_cleaner
+
+    made_up = [("RED",), (" red",), ("white ",), ("Rosé",), ("rosé",), (None,), ("",)]
+    df = spark.createDataFrame(made_up, "c string")
+    cleaner = label_cleaner(df, "c", max_values=cap)
+    got = df.select(cleaner(F.col("c")).alias("a"), clean_label("c").alias("b")).collect()
+    assert all(r["a"] == r["b"] for r in got)
+    plan = df.select(cleaner(F.col("c")))._jdf.queryExecution().executedPlan().toString()
+    assert ("Python" in plan) == (cap == 2)

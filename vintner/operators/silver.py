@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintner.functions.parsing import (
-    clean_label,
+    label_cleaner,
     is_number,
     number,
     quality_is_missing,
@@ -90,8 +90,13 @@ def with_validation(latest: DataFrame) -> DataFrame:
     return latest.withColumn("bad_column", bad_column).withColumn("reason", reason)
 
 
-def typed_silver(valid: DataFrame) -> DataFrame:
-    """Typed silver rows from valid latest records (raw text columns)."""
+def typed_silver(valid: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Typed silver rows from valid latest records (raw text columns).
+
+    ``labels`` holds every raw colour the rows may carry (by default the
+    rows themselves); its distinct values define the colour cleaning.
+    """
+    clean_colour = label_cleaner(valid if labels is None else labels, "colour")
     measures = [number(_q(m)).alias(m) for m in MEASUREMENTS]
     return valid.select(
         _q(SAMPLE_ID),
@@ -99,7 +104,7 @@ def typed_silver(valid: DataFrame) -> DataFrame:
         _q("lab"),
         _q("sampled_at"),
         _q(RECEIVED_AT),
-        clean_label(_q("colour")).alias("colour"),
+        clean_colour(_q("colour")).alias("colour"),
         *measures,
         (number(_q("fixed_acidity")) + number(_q("volatile_acidity"))).alias("total_acidity"),
         quality_score(_q(LABEL)).alias(LABEL),
@@ -112,8 +117,8 @@ def assess_latest(raw: DataFrame) -> DataFrame:
     return with_validation(latest_records(raw))
 
 
-def silver_from_assessed(assessed: DataFrame) -> DataFrame:
-    return typed_silver(assessed.filter(F.col("reason").isNull()))
+def silver_from_assessed(assessed: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    return typed_silver(assessed.filter(F.col("reason").isNull()), assessed if labels is None else labels)
 
 
 def quarantine_from_assessed(assessed: DataFrame) -> DataFrame:
@@ -124,7 +129,7 @@ def quarantine_from_assessed(assessed: DataFrame) -> DataFrame:
 
 def clean_silver(raw: DataFrame) -> DataFrame:
     """Silver rows: latest record per sample, kept when valid, typed."""
-    return silver_from_assessed(assess_latest(raw))
+    return silver_from_assessed(assess_latest(raw), labels=raw)
 
 
 def quarantine_rejected(raw: DataFrame) -> DataFrame:
@@ -143,6 +148,7 @@ def scoring_silver(raw: DataFrame) -> DataFrame:
     The label may be missing or junk; it is carried as text and not judged.
     """
     latest = latest_records(raw)
+    clean_colour = label_cleaner(raw, "colour")
     ok = F.lit(True)
     for m in MEASUREMENTS:
         ok = ok & is_number(_q(m))
@@ -153,7 +159,7 @@ def scoring_silver(raw: DataFrame) -> DataFrame:
         _q("lab"),
         _q("sampled_at"),
         _q(RECEIVED_AT),
-        clean_label(_q("colour")).alias("colour"),
+        clean_colour(_q("colour")).alias("colour"),
         *[number(_q(m)).alias(m) for m in MEASUREMENTS],
         (number(_q("fixed_acidity")) + number(_q("volatile_acidity"))).alias("total_acidity"),
         _q(LABEL).alias("quality_text"),
