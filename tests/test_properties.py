@@ -152,3 +152,16 @@ def test_jobs_run_on_odd_rows(spark, odd):
     assert resolved.count() == t.read("model_versions").select("model_name", "stage").distinct().count()
     merged = R.merge_tags(t.read("model_versions"), t.read("tag_updates"))
     assert merged.count() == t.read("model_versions").count()
+
+
+def test_grid_from_one_pass_matches_single_fits(spark, tiny):
+    from vintner.operators.training import fit_grid
+
+    gold = L.gold_rows(spark, tiny)
+    train = SP.train_test_split(gold, "sample_id").filter("not is_test")
+    grid = [(0.01, 0.0), (0.1, 0.25), (0.75, 1.0), (0.75, 0.25)]
+    for fitted, (a, r) in zip(fit_grid(train, S.GOLD_FEATURES, "quality", grid), grid):
+        single = fit_elastic_net(train, S.GOLD_FEATURES, "quality", a, r)
+        assert fitted.n_train == single.n_train
+        assert list(fitted.model.coefficients) == pytest.approx(list(single.model.coefficients), abs=1e-8)
+        assert fitted.model.intercept == pytest.approx(single.model.intercept, abs=1e-7)

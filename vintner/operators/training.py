@@ -27,6 +27,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -174,3 +175,105 @@ def evaluate_many(df: DataFrame, models: Sequence[LinearModel], label: str) -> l
         {"n": row["n"], "rmse": row[f"rmse{i}"], "mae": row[f"mae{i}"], "r2": row[f"r2{i}"]}
         for i in range(len(models))
     ]
+
+
+# -- many penalty settings from one pass over the data ---------------------
+
+
+@dataclass(frozen=True)
+class Moments:
+    """Means and population covariances of features and label: all a fit needs.
+
+    ``p^2`` numbers, computed by one distributed aggregation with Spark's
+    numerically stable ``covar_pop`` and combined map-side.
+    """
+
+    n: int
+    x_mean: np.ndarray
+    y_mean: float
+    cov_xx: np.ndarray
+    cov_xy: np.ndarray
+
+
+def moments(df: DataFrame, features: Sequence[str], label: str) -> Moments:
+    p = len(features)
+    x = [_q(f).cast("double") for f in features]
+    y = _q(label).cast("double")
+    pairs = [(i, j) for i in range(p) for j in range(i, p)]
+    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("ym")]
+    aggs += [F.avg(x[i]).alias(f"m{i}") for i in range(p)]
+    aggs += [F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}") for i, j in pairs]
+    aggs += [F.covar_pop(x[i], y).alias(f"cy{i}") for i in range(p)]
+    row = df.agg(*aggs).first()
+    if not row["n"]:
+        raise ValueError("no training rows")
+    cov = np.zeros((p, p))
+    for i, j in pairs:
+        cov[i, j] = cov[j, i] = row[f"c{i}_{j}"]
+    return Moments(
+        int(row["n"]),
+        np.array([row[f"m{i}"] for i in range(p)], dtype=float),
+        float(row["ym"]),
+        cov,
+        np.array([row[f"cy{i}"] for i in range(p)], dtype=float),
+    )
+
+
+def solve_from_moments(
+    m: Moments, alpha: float, l1_ratio: float, tol: float = 1e-14, max_sweeps: int = 20_000
+) -> tuple[np.ndarray, float] | None:
+    """The elastic-net optimum from the covariance form of the objective.
+
+    Without an L1 term (ridge, ``l1_ratio = 0``) the optimum solves
+    ``(C + l2 I) w = c`` exactly. Otherwise coordinate descent runs on
+    standardised coordinates (``z = sd * w``), so features of very different
+    scales converge alike. Returns ``(weights, intercept)``, or None when it
+    has not converged within ``max_sweeps``.
+    """
+    l1, l2 = alpha * l1_ratio, alpha * (1.0 - l1_ratio)
+    if l1 == 0.0 and l2 > 0.0:
+        w = np.linalg.solve(m.cov_xx + l2 * np.eye(len(m.cov_xy)), m.cov_xy)
+        return w, float(m.y_mean - m.x_mean @ w)
+    sd = np.sqrt(np.clip(np.diag(m.cov_xx), 0.0, None))
+    live = sd > 0
+    p = len(sd)
+    z = np.zeros(p)
+    s = np.where(live, sd, 1.0)
+    r = m.cov_xx / np.outer(s, s)
+    q = m.cov_xy / s
+    for _ in range(max_sweeps):
+        biggest = 0.0
+        for j in range(p):
+            if not live[j]:
+                continue
+            rho = q[j] - r[j] @ z + r[j, j] * z[j]
+            new = np.sign(rho) * max(abs(rho) - l1 / s[j], 0.0) / (r[j, j] + l2 / (s[j] * s[j]))
+            biggest = max(biggest, abs(new - z[j]))
+            z[j] = new
+        if biggest < tol:
+            w = np.where(live, z / s, 0.0)
+            return w, float(m.y_mean - m.x_mean @ w)
+    return None
+
+
+def fit_grid(
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    grid: Sequence[tuple[float, float]],
+) -> list[FittedModel]:
+    """One fitted model per ``(alpha, l1_ratio)``, all from one pass over ``df``.
+
+    A setting whose solve does not converge is fitted with MLlib instead.
+    """
+    td = assemble(df, features, label)
+    m = moments(df, features, label)
+    out = []
+    for a, r in grid:
+        solved = solve_from_moments(m, a, r)
+        if solved is None:
+            out.append(fit_assembled(td, a, r))
+            continue
+        w, b = solved
+        out.append(FittedModel(LinearModel(tuple(features), tuple(float(v) for v in w), b), m.n, a, r))
+    return out

@@ -22,11 +22,10 @@ from vintner.operators.silver import GOLD_FEATURES, LABEL, SAMPLE_ID
 from vintner.operators.training import (
     DEFAULT_ALPHA,
     DEFAULT_L1_RATIO,
-    assemble,
     evaluate,
     evaluate_many,
-    fit_assembled,
     fit_elastic_net as _fit,
+    fit_grid,
 )
 from vintner.operators.transforms import select_features_label as _select_features_label
 from vintner.plans import sqltext as Q
@@ -199,21 +198,17 @@ def search_on_gold(
 ) -> DataFrame:
     """Fit every (alpha, l1_ratio) on one shared split of ``gold``; mark the best by RMSE.
 
-    The training rows are assembled and cached once; each candidate is one
-    distributed normal-equations pass over the cache, and all candidates are
-    scored on the test rows in a single scan. Each candidate is logged as a
-    run and the best parameters are saved. Exact RMSE ties go to the larger
-    alpha, then the larger l1_ratio.
+    One distributed pass over the training rows computes the feature and
+    label means and covariances (``p^2`` numbers); every candidate is solved
+    from them on the driver, so the grid costs one pass however large it
+    is. All candidates are then scored on the test rows in a single scan.
+    Each candidate is logged as a run and the best parameters are saved.
+    Exact RMSE ties go to the larger alpha, then the larger l1_ratio.
     """
     ws = workspace or new_workspace(spark, "search")
     split = _split(gold, SP.DEFAULT_SEED, SP.DEFAULT_TEST_FRACTION)
-    td = assemble(split.filter(~F.col("is_test")), GOLD_FEATURES, LABEL)
-    td.data.persist()
-    try:
-        grid = [(float(a), float(r)) for a in alphas for r in l1_ratios]
-        fits = [fit_assembled(td, a, r) for a, r in grid]
-    finally:
-        td.data.unpersist()
+    grid = [(float(a), float(r)) for a in alphas for r in l1_ratios]
+    fits = fit_grid(split.filter(~F.col("is_test")), GOLD_FEATURES, LABEL, grid)
     metrics = evaluate_many(split.filter(F.col("is_test")), [f.model for f in fits], LABEL)
     best = min(
         range(len(grid)),
