@@ -20,6 +20,7 @@ CASES = {
     "latest_sample_records": (L.latest_sample_records, L.LATEST_SAMPLE_RECORDS_SQL),
     "clean_silver_samples": (L.clean_silver_samples, L.SILVER_SQL),
     "quarantine_rejected_samples": (L.quarantine_rejected_samples, L.QUARANTINE_SQL),
+    "quarantine_summary": (L.quarantine_summary, L.QUARANTINE_SUMMARY_SQL),
     "build_gold_features": (L.build_gold_features, L.GOLD_SQL),
     "build_training_layers": (L.build_training_layers, L.GOLD_SQL),
     "build_scoring_layers": (L.build_scoring_layers, L.SCORING_GOLD_SQL),
@@ -59,7 +60,14 @@ def test_matches_result_sql(spark, tiny, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["clean_silver_samples", "quarantine_rejected_samples", "score_all_incoming", "merge_tags", "audit_all_models"],
+    [
+        "clean_silver_samples",
+        "quarantine_rejected_samples",
+        "quarantine_summary",
+        "score_all_incoming",
+        "merge_tags",
+        "audit_all_models",
+    ],
 )
 def test_matches_result_sql_at_larger_scale(spark, small, name):
     job, sql = CASES[name]

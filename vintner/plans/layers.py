@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vintner.operators import bronze as B
@@ -52,6 +52,32 @@ def latest_sample_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.latest_records(raw_drop(spark, tables_dir))
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected latest records per lab and reason, with the lab's rejected share.
+
+    Lab codes arrive in several spellings ('LAB-COAST-01', 'lab-coast-01 '),
+    so they are trimmed and upper-cased. One keyed aggregation counts latest
+    records per (lab, reason); a window over that small result gives each
+    lab's total. A lab with no rejects has no row.
+    """
+    assessed = S.assess_latest(raw_drop(spark, tables_dir)).select(
+        F.upper(F.trim("lab")).alias("lab"), "reason"
+    )
+    counts = assessed.groupBy("lab", "reason").agg(F.count(F.lit(1)).alias("n"))
+    per_lab = Window.partitionBy("lab")
+    return (
+        counts.withColumn("n_latest", F.sum("n").over(per_lab))
+        .filter(F.col("reason").isNotNull())
+        .select(
+            "lab",
+            "reason",
+            F.col("n").alias("n_rejected"),
+            F.col("n_latest").cast("bigint").alias("n_latest"),
+            (F.col("n") / F.col("n_latest")).alias("rejected_share"),
+        )
+    )
+
+
 # -- materialised layers ---------------------------------------------------
 
 
@@ -212,3 +238,10 @@ SCORING_GOLD_SQL = f"""SELECT sample_id,
        {Q.typed_measurements()}
 FROM {Q.LATEST_RAW}
 WHERE {Q.all_numbers()}"""
+
+QUARANTINE_SUMMARY_SQL = f"""WITH latest AS (SELECT sample_id, upper(trim(lab)) AS lab FROM {Q.LATEST_RAW}),
+per_lab AS (SELECT lab, count(*) AS n_latest FROM latest GROUP BY lab),
+rejected AS (SELECT l.lab, q.reason, count(*) AS n_rejected
+             FROM ({QUARANTINE_SQL}) q JOIN latest l USING (sample_id) GROUP BY l.lab, q.reason)
+SELECT r.lab, r.reason, r.n_rejected, p.n_latest, r.n_rejected / p.n_latest AS rejected_share
+FROM rejected r JOIN per_lab p ON r.lab IS NOT DISTINCT FROM p.lab"""
