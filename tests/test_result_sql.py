@@ -87,3 +87,25 @@ def test_holdout_metrics_match_result_sql(spark, small, metric):
 
 def test_evaluate_run_matches_result_sql(spark, small):
     assert_same_rows(M.evaluate_run(spark, small), small, M.HOLDOUT_METRICS_SQL, digits=6)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "latest_sample_records",
+        "clean_silver_samples",
+        "quarantine_rejected_samples",
+        "quarantine_summary",
+        "build_scoring_layers",
+        "train_test_split_exact",
+        "resolve_model_version",
+        "merge_tags",
+        "audit_all_models",
+        "version_lineage",
+        "experiment_leaderboard",
+        "score_all_incoming",
+    ],
+)
+def test_matches_result_sql_on_odd_rows(spark, odd, name):
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, odd), odd, sql)

@@ -54,10 +54,17 @@ def typed_measurements(prefix: str = "") -> str:
     return ",\n       ".join(cols)
 
 
-# Latest record per sample: the greatest received_at; identical repeats and
-# (by the data's promise) no differing rows share it.
-LATEST_RAW = """(SELECT * FROM lab_samples_raw
- QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY received_at DESC) = 1)"""
+# Columns of a raw record after its id and receipt time, in table order.
+RAW_OTHER_COLUMNS = ("producer", "lab", "sampled_at", "colour", *MEASUREMENTS, "quality", "note")
+
+# Latest record per sample: the greatest received_at. Differing records that
+# share it are ordered by their other columns in table order, NULL lowest,
+# and the greatest is taken: the tie-break of the jobs' max(struct(...)).
+LATEST_RAW = (
+    "(SELECT * FROM lab_samples_raw\n QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY received_at DESC, "
+    + ", ".join(f"{c} DESC NULLS LAST" for c in RAW_OTHER_COLUMNS)
+    + ") = 1)"
+)
 
 
 def feature_value(name: str, row: str, columns: tuple[str, ...] = MEASUREMENTS) -> str:
