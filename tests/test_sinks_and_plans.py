@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from vintner.functions.linear import LinearModel
+from vintner.operators import bronze as B
 from vintner.operators.scoring import predict_linear
 from vintner.plans import registry as RP
 from vintner.plans import storage as ST
@@ -79,3 +81,23 @@ def test_comparison_scans_the_holdout_once(spark, tiny):
 def test_best_run_aggregates_map_side(spark, tiny):
     plan = _plan(RP.best_run(spark, tiny))
     assert "partial_min" in plan
+
+
+@pytest.mark.parametrize("fmt", ["json", "orc", "parquet"])
+def test_raw_drop_in_typed_formats_keeps_stored_types(spark, tiny, fmt):
+    folder = new_workspace(spark, f"raw-{fmt}")
+    raw = read_raw(spark, f"{tiny}/lab_samples_raw.parquet", fmt="parquet")
+    raw.write.format(fmt).save(folder)
+    back = read_raw(spark, folder, fmt=fmt, schema=B.RAW_DROP_SCHEMA if fmt == "json" else None)
+    assert back.columns == raw.columns
+    assert back.count() == raw.count()
+    assert dict(back.dtypes)["received_at"] == "timestamp"
+
+
+def test_new_versions_are_appended_to_a_new_version_table(spark, tiny):
+    ws = new_workspace(spark, "append-versions")
+    new = RP.assign_versions(spark, tiny, workspace=ws)
+    versions = TableSet(spark, tiny).read("model_versions")
+    extended = read_path(spark, f"{ws}/model_versions")
+    assert extended.count() == versions.count() + new.count()
+    assert extended.join(new.select("model_name", "version"), ["model_name", "version"], "left_semi").count() == new.count()

@@ -50,15 +50,18 @@ def _cut(counts: list[tuple[int, int]], k: int) -> tuple[int, int]:
     raise ValueError("bucket counts do not reach the requested rank")
 
 
-def exact_test_cut(hashed: DataFrame, key: str, k: int) -> tuple[int, str | None]:
+def _level1_counts(hashed: DataFrame) -> list[tuple[int, int]]:
+    """Row counts per top-16-bit hash bucket (at most 65,536 small rows)."""
+    rows = hashed.groupBy(F.shiftright("h", _BUCKET_BITS).alias("b")).count().collect()
+    return sorted((r["b"], r["count"]) for r in rows)
+
+
+def exact_test_cut(hashed: DataFrame, key: str, k: int, level1: list[tuple[int, int]] | None = None) -> tuple[int, str | None]:
     """``(h*, key*)`` such that the test rows are those with ``(h, key) <= (h*, key*)``.
 
     ``hashed`` holds ``key`` and ``h``; ``k`` is the number of test rows (> 0).
     """
-    level1 = (
-        hashed.groupBy(F.shiftright("h", _BUCKET_BITS).alias("b")).count().orderBy("b").collect()
-    )
-    b1, before1 = _cut([(r["b"], r["count"]) for r in level1], k)
+    b1, before1 = _cut(level1 if level1 is not None else _level1_counts(hashed), k)
     level2 = (
         hashed.filter(F.shiftright("h", _BUCKET_BITS) == b1)
         .groupBy("h")
@@ -86,16 +89,21 @@ def train_test_split_exact(
     seed: int = DEFAULT_SEED,
     test_fraction: float = DEFAULT_TEST_FRACTION,
 ) -> DataFrame:
-    """Add ``h`` and ``is_test`` with exactly ``ceil(test_fraction * n)`` test rows."""
+    """Add ``h`` and ``is_test`` with exactly ``ceil(test_fraction * n)`` test rows.
+
+    The row count comes from the first level of bucket counts, so finding
+    the cut takes two small aggregations plus a lookup of one hash value.
+    """
     test_threshold(test_fraction)
     hashed = with_split_hash(df, key, seed)
-    n = hashed.count()
+    level1 = _level1_counts(hashed.select("h"))
+    n = sum(c for _, c in level1)
     k = math.ceil(test_fraction * n)
     if k <= 0:
         return hashed.withColumn("is_test", F.lit(False))
     if k >= n:
         return hashed.withColumn("is_test", F.lit(True))
-    h_star, key_star = exact_test_cut(hashed.select(key, "h"), key, k)
+    h_star, key_star = exact_test_cut(hashed.select(key, "h"), key, k, level1)
     kc = F.col(f"`{key}`")
     is_test = (F.col("h") < F.lit(h_star)) | ((F.col("h") == F.lit(h_star)) & (kc <= F.lit(key_star)))
     return hashed.withColumn("is_test", is_test)

@@ -53,6 +53,21 @@ def resolve_model_version(spark: SparkSession, tables_dir: str, pins: Mapping[st
     return R.resolve_versions(t.read("model_versions"), t.read("tracking_runs"), pins)
 
 
+def _append_versions(spark: SparkSession, versions: DataFrame, new: DataFrame, workspace: str) -> DataFrame:
+    """Write the version table with ``new`` appended; return the new rows as stored.
+
+    The table read is never overwritten: the extended table is written to
+    ``{workspace}/model_versions``. A single writer is assumed.
+    """
+    overwrite_path(new, f"{workspace}/new_versions")
+    stored = read_path(spark, f"{workspace}/new_versions")
+    extended = versions.unionByName(
+        stored.select(*[c for c in stored.columns if c in versions.columns]), allowMissingColumns=True
+    )
+    overwrite_path(extended, f"{workspace}/model_versions")
+    return stored
+
+
 def assign_versions(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Register each experiment's best run as the next version of its model."""
     t = TableSet(spark, tables_dir)
@@ -60,18 +75,15 @@ def assign_versions(spark: SparkSession, tables_dir: str, workspace: str | None
     new = R.assign_versions(R.best_runs(t.read("tracking_runs")), versions).select(
         "model_name", "version", "run_id", "stage", "tags"
     )
-    path = f"{workspace or new_workspace(spark, 'assign')}/new_versions"
-    overwrite_path(new, path)
-    return read_path(spark, path)
+    return _append_versions(spark, versions, new, workspace or new_workspace(spark, "assign"))
 
 
 def register_best_model(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Best runs as new versions carrying their model's required tags."""
     t = TableSet(spark, tables_dir)
-    new = R.register_best_models(t.read("tracking_runs"), t.read("model_versions"), t.read("tag_policies"))
-    path = f"{workspace or new_workspace(spark, 'register')}/new_versions"
-    overwrite_path(new, path)
-    return read_path(spark, path)
+    versions = t.read("model_versions")
+    new = R.register_best_models(t.read("tracking_runs"), versions, t.read("tag_policies"))
+    return _append_versions(spark, versions, new, workspace or new_workspace(spark, "register"))
 
 
 def merge_tags(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
