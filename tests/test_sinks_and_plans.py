@@ -101,3 +101,9 @@ def test_new_versions_are_appended_to_a_new_version_table(spark, tiny):
     extended = read_path(spark, f"{ws}/model_versions")
     assert extended.count() == versions.count() + new.count()
     assert extended.join(new.select("model_name", "version"), ["model_name", "version"], "left_semi").count() == new.count()
+
+
+def test_top_k_limits_each_group_before_the_shuffle(spark, tiny):
+    plan = _plan(RP.experiment_leaderboard(spark, tiny))
+    partial = plan.index("WindowGroupLimit")
+    assert "Partial" in plan[plan.index("Exchange"):] and partial < plan.rindex("WindowGroupLimit")
