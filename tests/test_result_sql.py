@@ -36,6 +36,7 @@ CASES = {
     "select_features_label": (M.select_features_label, M.FEATURES_LABEL_SQL),
     "best_run": (R.best_run, R.BEST_RUNS_SQL),
     "experiment_leaderboard": (R.experiment_leaderboard, R.LEADERBOARD_SQL),
+    "experiment_run_history": (R.experiment_run_history, R.RUN_HISTORY_SQL),
     "run_metrics_long": (R.run_metrics_long, R.RUN_ENTRIES_SQL),
     "version_lineage": (R.version_lineage, R.VERSION_LINEAGE_SQL),
     "resolve_model_version": (R.resolve_model_version, R.RESOLVED_VERSIONS_SQL),
@@ -103,6 +104,7 @@ def test_evaluate_run_matches_result_sql(spark, small):
         "audit_all_models",
         "version_lineage",
         "experiment_leaderboard",
+        "experiment_run_history",
         "score_all_incoming",
     ],
 )

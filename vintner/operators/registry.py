@@ -396,6 +396,28 @@ def run_metrics_long(runs: DataFrame) -> DataFrame:
     ).select("run_id", "experiment", "start_time", "e.kind", "e.key", "e.text_value", "e.num_value")
 
 
+def run_history(runs: DataFrame, metric: str = DEFAULT_METRIC) -> DataFrame:
+    """Per experiment: runs by status, runs with a usable metric, the best value, times.
+
+    One keyed aggregation, combined map-side, so an experiment holding most
+    of the runs still sends one row per task through the shuffle.
+    """
+    v = _metric("metrics", metric)
+    usable = v.isNotNull() & ~F.isnan(v)
+    status = F.col("status")
+    return runs.groupBy("experiment").agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        F.count_if(status == F.lit("FINISHED")).alias("n_finished"),
+        F.count_if(status == F.lit("FAILED")).alias("n_failed"),
+        F.count_if(status == F.lit("RUNNING")).alias("n_running"),
+        F.count_if(usable).alias(f"n_with_{metric}"),
+        F.min(F.when(usable, v)).alias(f"best_{metric}"),
+        F.count_if(F.array_contains(F.map_keys("metrics"), F.lit(f"{metric}_staging"))).alias("n_comparisons"),
+        F.min("start_time").alias("first_start"),
+        F.max(F.when(status == F.lit("FINISHED"), F.col("end_time"))).alias("last_finished"),
+    )
+
+
 def winner_column(staging: Column, production: Column, higher_is_better: bool = False) -> Column:
     """'Staging' or 'Production' for one comparison; ties keep Production."""
     better = staging > production if higher_is_better else staging < production

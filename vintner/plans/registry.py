@@ -36,6 +36,11 @@ def experiment_leaderboard(spark: SparkSession, tables_dir: str, k: int = 5) ->
     return R.leaderboard(TableSet(spark, tables_dir).read("tracking_runs"), k)
 
 
+def experiment_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training activity per experiment: runs by status, best RMSE, first start, last finish."""
+    return R.run_history(TableSet(spark, tables_dir).read("tracking_runs"))
+
+
 def run_metrics_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs' params and metrics, one row per entry."""
     return R.run_metrics_long(TableSet(spark, tables_dir).read("tracking_runs"))
@@ -453,3 +458,14 @@ DECISIONS_SQL = """SELECT run_id, experiment, s AS rmse_staging, p AS rmse_produ
             ELSE 'Production' END AS winner
 FROM (SELECT run_id, experiment, metrics['rmse_staging'] AS s, metrics['rmse_production'] AS p
       FROM tracking_runs WHERE list_contains(map_keys(metrics), 'rmse_staging'))"""
+
+RUN_HISTORY_SQL = """SELECT experiment, count(*) AS n_runs,
+       count(*) FILTER (WHERE status = 'FINISHED') AS n_finished,
+       count(*) FILTER (WHERE status = 'FAILED') AS n_failed,
+       count(*) FILTER (WHERE status = 'RUNNING') AS n_running,
+       count(*) FILTER (WHERE metrics['rmse'] IS NOT NULL AND NOT isnan(metrics['rmse'])) AS n_with_rmse,
+       min(metrics['rmse']) FILTER (WHERE metrics['rmse'] IS NOT NULL AND NOT isnan(metrics['rmse'])) AS best_rmse,
+       count(*) FILTER (WHERE list_contains(map_keys(metrics), 'rmse_staging')) AS n_comparisons,
+       min(start_time) AS first_start,
+       max(end_time) FILTER (WHERE status = 'FINISHED') AS last_finished
+FROM tracking_runs GROUP BY experiment"""
