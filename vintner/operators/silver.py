@@ -90,11 +90,12 @@ def with_validation(latest: DataFrame) -> DataFrame:
     return latest.withColumn("bad_column", bad_column).withColumn("reason", reason)
 
 
-def typed_silver(valid: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+def typed_silver(valid: DataFrame, labels: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed silver rows from valid latest records (raw text columns).
 
     ``labels`` holds every raw colour the rows may carry (by default the
     rows themselves); its distinct values define the colour cleaning.
+    ``keep`` columns are carried through after the silver columns.
     """
     clean_colour = label_cleaner(valid if labels is None else labels, "colour")
     measures = [number(_q(m)).alias(m) for m in MEASUREMENTS]
@@ -109,6 +110,7 @@ def typed_silver(valid: DataFrame, labels: DataFrame | None = None) -> DataFrame
         (number(_q("fixed_acidity")) + number(_q("volatile_acidity"))).alias("total_acidity"),
         quality_score(_q(LABEL)).alias(LABEL),
         _q("note"),
+        *[_q(c) for c in keep],
     )
 
 

@@ -1,22 +1,25 @@
 """Keyed upserts into the silver table without a transactional table format.
 
-Silver is stored as a path table partitioned by ``_bucket = pmod(xxhash64(
-sample_id), buckets)``. Merging a new drop rewrites only the buckets that
-the drop touches, through dynamic partition overwrite; every other bucket's
-files stay as they are. Within a touched bucket, stored rows whose sample
-appears in the drop are replaced by the drop's latest valid record, or
-removed when that record is invalid (it goes to quarantine instead).
-
-The merged rows of the touched buckets are written to the shared work
-folder before the overwrite, so the job never reads the files it is replacing. Re-running the
-same merge leaves the same table. Every touched bucket is written with one
-marker row (all columns NULL but the bucket), so a bucket whose last sample
-was removed is still replaced; readers drop marker rows.
-
-The streaming variant also keeps an ``applied`` table of the latest
-``received_at`` applied per sample (valid or not), so a record that arrives
-after a newer one has been applied has no effect, and a replayed
-micro-batch changes nothing.
+The silver store is one path table of sample states, partitioned by
+``_bucket = pmod(xxhash64(sample_id), buckets)``: per sample, the latest
+record applied to it, typed, with ``_valid`` telling whether it passed
+validation. An invalid latest record is kept as a tombstone (its sample has
+no silver row) so that later, older records cannot bring an earlier
+version back. ``read_silver`` returns the valid states as silver rows.
+
+Merging a drop rewrites only the buckets the drop touches, through dynamic
+partition overwrite; every other bucket's files stay as they are. The
+touched bucket ids (at most the bucket count) are a literal partition
+filter, so only those buckets are read. Within them, stored states and the
+drop's latest records are reduced to one winner per sample by a keyed
+``max(struct(...))``: the drop's record, or with ``only_if_newer`` the one
+received last (the stored one on a tie).
+
+The merged states are written to the shared work folder before the
+overwrite, so the job never reads the files it is replacing. Every touched
+bucket also gets one marker row (all columns NULL but the bucket), so a
+bucket is replaced even when nothing is left in it. Re-running a merge, or
+replaying a micro-batch, leaves the same table.
 """
 
 from __future__ import annotations
@@ -32,16 +35,37 @@ from vintner.session import materialize
 from vintner.sources.files import DEFAULT_FORMAT
 
 BUCKET = "_bucket"
+VALID = "_valid"
 DEFAULT_BUCKETS = 64
 
+# Where a candidate state comes from: the store (0) or the new drop (1).
+_FROM_DROP = "_from_drop"
+
 
 def bucket_of(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def _silver_ddl() -> str:
+    types = {
+        "sample_id": "string",
+        "producer": "string",
+        "lab": "string",
+        "sampled_at": "timestamp",
+        "received_at": "timestamp",
+        "colour": "string",
+        "quality": "int",
+        "note": "string",
+    }
+    return ", ".join(f"`{c}` {types.get(c, 'double')}" for c in S.SILVER_COLUMNS)
+
+
+STATE_COLUMNS = [*S.SILVER_COLUMNS, VALID, BUCKET]
+
+
 @dataclass(frozen=True)
 class SilverStore:
-    """Paths of a bucketed silver table and its companion tables."""
+    """A bucketed table of sample states, and the quarantine table beside it."""
 
     root: str
     buckets: int = DEFAULT_BUCKETS
@@ -55,68 +79,60 @@ class SilverStore:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
-    @property
-    def applied(self) -> str:
-        return f"{self.root}/applied"
-
-    def _read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
+    def read_states(self, spark: SparkSession) -> DataFrame:
+        """Every sample's latest applied record, valid or not, with its bucket."""
         try:
-            return spark.read.format(self.fmt).load(path)
+            df = spark.read.format(self.fmt).load(self.silver)
         except AnalysisException:
-            return spark.createDataFrame([], schema)
+            df = spark.createDataFrame([], f"{_silver_ddl()}, {VALID} boolean, {BUCKET} int")
+        return df.filter(F.col(S.SAMPLE_ID).isNotNull()).select(*STATE_COLUMNS)
 
     def read_silver(self, spark: SparkSession) -> DataFrame:
-        """The silver rows (without the bucket column)."""
-        return self.read_bucketed(spark).drop(BUCKET)
-
-    def read_bucketed(self, spark: SparkSession) -> DataFrame:
-        df = self._read(spark, self.silver, _silver_ddl() + f", {BUCKET} int")
-        return df.filter(F.col(S.SAMPLE_ID).isNotNull()).select(*S.SILVER_COLUMNS, BUCKET)
-
-    def read_applied(self, spark: SparkSession) -> DataFrame:
-        df = self._read(spark, self.applied, f"sample_id string, received_at timestamp, {BUCKET} int")
-        return df.filter(F.col(S.SAMPLE_ID).isNotNull())
+        """The silver rows: samples whose latest applied record is valid."""
+        return self.read_states(spark).filter(F.col(VALID)).select(*S.SILVER_COLUMNS)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
         return spark.read.format(self.fmt).load(self.quarantine)
 
-    def _write_buckets(self, df: DataFrame, path: str) -> None:
-        """Replace the buckets present in ``df``; each bucket is written by one task."""
+    def write_buckets(self, states: DataFrame) -> None:
+        """Replace the buckets present in ``states``; each bucket is written by one task."""
         (
-            df.repartition(BUCKET)
+            states.repartition(BUCKET)
             .write.format(self.fmt)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
-            .save(path)
+            .save(self.silver)
         )
 
     def replace(self, silver: DataFrame) -> None:
-        """Replace the whole silver table."""
-        rows = silver.select(*S.SILVER_COLUMNS).withColumn(BUCKET, bucket_of(S.SAMPLE_ID, self.buckets))
+        """Replace the whole store with ``silver`` rows, all valid."""
+        rows = silver.select(*S.SILVER_COLUMNS).select(
+            "*", F.lit(True).alias(VALID), bucket_of(S.SAMPLE_ID, self.buckets).alias(BUCKET)
+        )
         rows.repartition(BUCKET).write.format(self.fmt).mode("overwrite").partitionBy(BUCKET).save(self.silver)
 
 
-def _silver_ddl() -> str:
-    types = {
-        "sample_id": "string",
-        "producer": "string",
-        "lab": "string",
-        "sampled_at": "timestamp",
-        "received_at": "timestamp",
-        "colour": "string",
-        "quality": "int",
-        "note": "string",
-    }
-    return ", ".join(f"`{c}` {types.get(c, 'double')}" for c in S.SILVER_COLUMNS)
+def _with_markers(rows: DataFrame, touched_ids: list[int]) -> DataFrame:
+    """``rows`` plus one all-NULL marker row per touched bucket."""
+    spark = rows.sparkSession
+    touched = spark.createDataFrame([(b,) for b in touched_ids], f"{BUCKET} int")
+    markers = touched.select(*[F.lit(None).cast(t).alias(c) for c, t in rows.dtypes if c != BUCKET], BUCKET)
+    return rows.unionByName(markers)
 
 
-def _with_markers(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    """``rows`` plus one all-NULL marker row per touched bucket."""
-    markers = touched.select(
-        *[F.lit(None).cast(t).alias(c) for c, t in rows.dtypes if c != BUCKET], BUCKET
+def _winners(candidates: DataFrame, only_if_newer: bool) -> DataFrame:
+    """One state per sample: the drop's, or with ``only_if_newer`` the latest received."""
+    if only_if_newer:
+        # Later receipt wins; on a tie the stored state stays.
+        rank = [F.col(S.RECEIVED_AT).alias("_k1"), (F.lit(1) - F.col(_FROM_DROP)).alias("_k2")]
+    else:
+        rank = [F.col(_FROM_DROP).alias("_k1"), F.col(S.RECEIVED_AT).alias("_k2")]
+    others = [c for c in candidates.columns if c != S.SAMPLE_ID]
+    best = candidates.groupBy(S.SAMPLE_ID).agg(
+        F.max(F.struct(*rank, *[F.col(f"`{c}`").alias(c) for c in others])).alias("_w")
     )
-    return rows.unionByName(markers)
+    return best.select(S.SAMPLE_ID, *[F.col(f"_w.`{c}`").alias(c) for c in others])
 
 
 def upsert_silver(
@@ -125,44 +141,41 @@ def upsert_silver(
     only_if_newer: bool = False,
     batch_id: int | None = None,
 ) -> DataFrame:
-    """Merge a raw drop into the bucketed silver table by ``sample_id``.
-
-    With ``only_if_newer`` a drop record takes effect only when its
-    ``received_at`` is later than the one already applied for its sample.
-    Rejected records are appended to the quarantine table; with a
-    ``batch_id`` they replace that batch's earlier quarantine rows instead,
-    so a replayed batch adds nothing twice. Returns the drop's latest records
-    with their verdicts (the change set).
+    """Merge a raw drop into the silver store by ``sample_id``.
+
+    Each sample's latest record in the drop replaces its stored state; with
+    ``only_if_newer`` only when it was received later than the record
+    already applied (valid or not). Rejected records that take effect are
+    appended to the quarantine table; with a ``batch_id`` they replace that
+    batch's earlier quarantine rows instead, so a replayed batch adds nothing
+    twice. Returns the drop's latest records with their verdicts.
     """
     spark = drop.sparkSession
-    n = store.buckets
-    assessed = S.assess_latest(drop).withColumn(BUCKET, bucket_of(S.SAMPLE_ID, n))
-    if only_if_newer:
-        applied = store.read_applied(spark).select(
-            S.SAMPLE_ID, F.col(S.RECEIVED_AT).alias("_applied_at")
-        )
-        assessed = (
-            assessed.join(applied, S.SAMPLE_ID, "left")
-            .filter(F.col("_applied_at").isNull() | (F.col(S.RECEIVED_AT) > F.col("_applied_at")))
-            .drop("_applied_at")
-        )
-    changes = materialize(assessed, "changes")
-
+    assessed = materialize(
+        S.assess_latest(drop).withColumn(BUCKET, bucket_of(S.SAMPLE_ID, store.buckets)), "changes"
+    )
     # At most ``store.buckets`` small ints: a literal partition filter, so
     # only the touched buckets' files are read and rewritten.
-    touched_ids = sorted(r[0] for r in changes.select(BUCKET).distinct().collect())
+    touched_ids = sorted(r[0] for r in assessed.select(BUCKET).distinct().collect())
     if not touched_ids:
-        return changes.drop(BUCKET)
-    touched = spark.createDataFrame([(b,) for b in touched_ids], f"{BUCKET} int")
-    in_touched = F.col(BUCKET).isin(touched_ids)
-    existing = store.read_bucketed(spark).filter(in_touched)
-    kept = existing.join(changes.select(S.SAMPLE_ID), S.SAMPLE_ID, "left_anti")
-    fresh = S.silver_from_assessed(changes.drop(BUCKET)).withColumn(BUCKET, bucket_of(S.SAMPLE_ID, n))
-    merged = materialize(_with_markers(kept.unionByName(fresh), touched), "merged")
-    store._write_buckets(merged, store.silver)
-
-    rejected = S.quarantine_from_assessed(changes.drop(BUCKET)).withColumn(
-        "quarantined_at", F.current_timestamp()
+        return assessed.drop(BUCKET)
+
+    incoming = S.typed_silver(assessed, assessed, keep=(BUCKET, "reason")).select(
+        *S.SILVER_COLUMNS, F.col("reason").isNull().alias(VALID), BUCKET, F.lit(1).alias(_FROM_DROP)
+    )
+    stored = (
+        store.read_states(spark)
+        .filter(F.col(BUCKET).isin(touched_ids))
+        .select(*STATE_COLUMNS, F.lit(0).alias(_FROM_DROP))
+    )
+    merged = materialize(_winners(stored.unionByName(incoming), only_if_newer), "merged")
+    store.write_buckets(_with_markers(merged.drop(_FROM_DROP), touched_ids))
+
+    applied_rejects = merged.filter((F.col(_FROM_DROP) == 1) & ~F.col(VALID)).select(S.SAMPLE_ID)
+    rejected = (
+        S.quarantine_from_assessed(assessed.drop(BUCKET))
+        .join(applied_rejects, S.SAMPLE_ID, "left_semi")
+        .withColumn("quarantined_at", F.current_timestamp())
     )
     if batch_id is None:
         rejected.write.format(store.fmt).mode("append").save(store.quarantine)
@@ -175,13 +188,4 @@ def upsert_silver(
             .partitionBy("batch_id")
             .save(store.quarantine)
         )
-
-    if only_if_newer:
-        old = store.read_applied(spark).filter(in_touched)
-        newer = changes.select(S.SAMPLE_ID, S.RECEIVED_AT, BUCKET)
-        applied_rows = _with_markers(
-            old.join(newer.select(S.SAMPLE_ID), S.SAMPLE_ID, "left_anti").unionByName(newer), touched
-        )
-        applied_rows = materialize(applied_rows, "applied")
-        store._write_buckets(applied_rows, store.applied)
-    return changes.drop(BUCKET)
+    return assessed.drop(BUCKET)
