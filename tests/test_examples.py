@@ -292,3 +292,11 @@ def test_label_lookup_agrees_with_the_row_udf(spark, cap):
     assert all(r["a"] == r["b"] for r in got)
     plan = df.select(cleaner(F.col("c")))._jdf.queryExecution().executedPlan().toString()
     assert ("Python" in plan) == (cap == 2)
+
+
+def test_shuffle_partitions_follow_the_input_size():
+    from vintner.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0, 8) == 16
+    assert shuffle_partitions_for(10 * 1024**3, 8) == 80
+    assert shuffle_partitions_for(100 * 1024**4, 8000) == 819200

@@ -22,17 +22,49 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions": "true",
+    # Shuffle partitions after coalescing aim at this size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Scan splits: one task reads at most this much of a Parquet table.
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
+# Bytes of shuffle data one task should handle before adaptive coalescing.
+_SHUFFLE_BYTES_PER_PARTITION = 128 * 1024**2
 
-def build_session(app_name: str = "vintner", master: str | None = None, conf: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs are tuned for."""
+
+def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
+    """Initial shuffle partitions for ``input_bytes`` of input on ``cores`` cores.
+
+    Enough partitions that each holds about 128 MiB of the input, and at
+    least two per core; adaptive execution coalesces small ones at run time,
+    so erring high costs little while erring low makes tasks spill.
+    """
+    by_size = -(-int(input_bytes) // _SHUFFLE_BYTES_PER_PARTITION)
+    return max(2 * int(cores), by_size, 1)
+
+
+def build_session(
+    app_name: str = "vintner",
+    master: str | None = None,
+    conf: dict | None = None,
+    input_bytes: int | None = None,
+    cores: int | None = None,
+) -> SparkSession:
+    """A session with the settings the jobs are tuned for.
+
+    With ``input_bytes`` and ``cores`` the initial shuffle partition count
+    is sized to the data (see ``shuffle_partitions_for``).
+    """
+    settings = dict(RECOMMENDED_CONF)
+    if input_bytes is not None and cores is not None:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions_for(input_bytes, cores))
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    for k, v in {**settings, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
 
