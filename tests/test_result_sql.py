@@ -111,3 +111,9 @@ def test_evaluate_run_matches_result_sql(spark, small):
 def test_matches_result_sql_on_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+@pytest.mark.parametrize("folder", ["tiny", "small", "odd"])
+def test_comparison_matches_result_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_same_rows(R.compare_models(spark, tables), tables, R.COMPARISON_SQL, digits=6)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vintner.functions.linear import LinearModel, prediction_column
 from vintner.functions.metrics import rmse
 from vintner.operators import registry as R
+from vintner.plans import sqltext as Q
 from vintner.plans.runs import RunRecord, append_run
 from vintner.session import new_workspace
 from vintner.sources.files import overwrite_path, read_path
@@ -469,3 +470,27 @@ RUN_HISTORY_SQL = """SELECT experiment, count(*) AS n_runs,
        min(start_time) AS first_start,
        max(end_time) FILTER (WHERE status = 'FINISHED') AS last_finished
 FROM tracking_runs GROUP BY experiment"""
+
+_STAGE_MODELS = """(SELECT t.model_name, t.stage, t.version, r.model
+ FROM (SELECT model_name, stage, max(version) AS version FROM model_versions
+       WHERE stage IN ('Staging', 'Production') GROUP BY 1, 2) t
+ JOIN (SELECT model_name, version, any_value(run_id) AS run_id FROM model_versions GROUP BY 1, 2) v
+   USING (model_name, version)
+ LEFT JOIN tracking_runs r ON r.run_id = v.run_id)"""
+
+COMPARISON_SQL = f"""WITH sm AS {_STAGE_MODELS},
+chosen AS (SELECT min(model_name) AS model_name FROM sm WHERE stage = 'Staging' AND model IS NOT NULL),
+s AS (SELECT sm.* FROM sm JOIN chosen USING (model_name) WHERE stage = 'Staging'),
+p AS (SELECT sm.* FROM sm JOIN chosen USING (model_name) WHERE stage = 'Production'),
+scored AS (
+  SELECT CAST(h.quality AS DOUBLE) AS y, {Q.prediction('s.model', 'h')} AS ps,
+         {Q.prediction('p.model', 'h')} AS pp, p.version AS pv
+  FROM holdout_samples h CROSS JOIN s LEFT JOIN p ON true)
+SELECT (SELECT model_name FROM chosen) AS model_name,
+       (SELECT CAST(version AS INTEGER) FROM s) AS staging_version,
+       (SELECT CAST(version AS INTEGER) FROM p) AS production_version,
+       count(*) AS n,
+       sqrt(avg((y - ps) * (y - ps))) AS rmse_staging,
+       CASE WHEN (SELECT count(*) FROM p) > 0 THEN sqrt(avg((y - pp) * (y - pp))) END AS rmse_production
+FROM scored
+WHERE y IS NOT NULL AND ps IS NOT NULL AND (pv IS NULL OR pp IS NOT NULL)"""
