@@ -65,3 +65,23 @@ def test_scoring_stream_appends_each_row_once(spark, tiny):
         _write_drop(d, f"{ws}/in", i)
         out = stream_score(spark, f"{ws}/in/*", f"{ws}/out", f"{ws}/ckpt", model, "m", 7)
     assert _sorted(out) == _sorted(score_with_version(incoming, model, "m", 7))
+
+
+def test_bronze_stream_reads_semicolon_csv_drops_as_text(spark):
+    ws = new_workspace(spark, "t-stream-csv")
+    schema = "sample_id string, `fixed acidity` string, `volatile acidity` string, quality string"
+    # Made-up lab drops: a header row, ';' separators, a decimal comma and junk.
+    drops = [
+        "sample_id;fixed acidity;volatile acidity;quality\ns1;7.4;0.7;5\ns2; 7,4;0.7;?\n",
+        "sample_id;fixed acidity;volatile acidity;quality\ns1;7.5;0.7;6\n",
+    ]
+    for i, text in enumerate(drops):
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{ws}/in/drop-{i:03d}")
+        out = ingest_stream_bronze(
+            spark, f"{ws}/in/*", f"{ws}/bronze", f"{ws}/ckpt", fmt="csv", schema=schema
+        )
+    assert out.columns == ["sample_id", "fixed_acidity", "volatile_acidity", "quality", "total_acidity"]
+    rows = sorted((r["sample_id"], r["fixed_acidity"], r["total_acidity"]) for r in out.collect())
+    assert rows[0][0] == "s1" and rows[0][2] is not None
+    assert ("s2", " 7,4", None) in rows
+    assert len(rows) == 3
