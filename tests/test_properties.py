@@ -165,3 +165,16 @@ def test_grid_from_one_pass_matches_single_fits(spark, tiny):
         assert fitted.n_train == single.n_train
         assert list(fitted.model.coefficients) == pytest.approx(list(single.model.coefficients), abs=1e-8)
         assert fitted.model.intercept == pytest.approx(single.model.intercept, abs=1e-7)
+
+
+def test_wide_grids_fall_back_to_per_setting_fits(spark, tiny, monkeypatch):
+    from vintner.operators import training as T
+
+    gold = L.gold_rows(spark, tiny)
+    train = SP.train_test_split(gold, "sample_id").filter("not is_test")
+    grid = [(0.1, 0.25), (0.75, 0.0)]
+    narrow = T.fit_grid(train, S.GOLD_FEATURES, "quality", grid)
+    monkeypatch.setattr(T, "MOMENTS_MAX_FEATURES", 4)
+    wide = T.fit_grid(train, S.GOLD_FEATURES, "quality", grid)
+    for a, b in zip(narrow, wide):
+        assert list(a.model.coefficients) == pytest.approx(list(b.model.coefficients), abs=1e-8)

@@ -256,17 +256,31 @@ def solve_from_moments(
     return None
 
 
+# Up to this many features the grid is solved from one pass of covariance
+# statistics (p(p+1)/2 aggregates); beyond it each setting is fitted by MLlib.
+MOMENTS_MAX_FEATURES = 256
+
+
 def fit_grid(
     df: DataFrame,
     features: Sequence[str],
     label: str,
     grid: Sequence[tuple[float, float]],
 ) -> list[FittedModel]:
-    """One fitted model per ``(alpha, l1_ratio)``, all from one pass over ``df``.
+    """One fitted model per ``(alpha, l1_ratio)``.
 
-    A setting whose solve does not converge is fitted with MLlib instead.
+    Up to ``MOMENTS_MAX_FEATURES`` features, every setting is solved from
+    one pass of covariance statistics; a setting whose solve does not
+    converge, and every setting of a wider model, is fitted with MLlib on
+    the assembled rows, cached once for the whole grid.
     """
     td = assemble(df, features, label)
+    if len(features) > MOMENTS_MAX_FEATURES:
+        td.data.persist()
+        try:
+            return [fit_assembled(td, a, r) for a, r in grid]
+        finally:
+            td.data.unpersist()
     m = moments(df, features, label)
     out = []
     for a, r in grid:
