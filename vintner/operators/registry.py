@@ -156,6 +156,30 @@ def _apply_pins(top: DataFrame, versions: DataFrame, pins: Mapping[str, int] | N
     return joined.select(*cols)
 
 
+# Above this many distinct run ids a lookup joins the runs table instead of
+# filtering it with a literal id list.
+MAX_LOOKUP_IDS = 10_000
+
+
+def runs_for(runs: DataFrame, wanted: DataFrame, columns: tuple[str, ...] = ("run_id", "model")) -> DataFrame:
+    """The rows of ``runs`` whose ``run_id`` appears in ``wanted``.
+
+    ``wanted`` is usually tiny (one run per model and stage). Its distinct
+    ids are collected, up to ``MAX_LOOKUP_IDS``, and become a literal IN
+    filter that reaches the runs scan, so the runs table is pruned at the
+    source and never shuffled. Beyond the cap the caller's join does the
+    lookup on the whole table.
+    """
+    ids = [
+        r[0]
+        for r in wanted.select("run_id").where(F.col("run_id").isNotNull()).distinct().limit(MAX_LOOKUP_IDS + 1).collect()
+    ]
+    picked = runs.select(*columns)
+    if len(ids) <= MAX_LOOKUP_IDS:
+        picked = picked.filter(F.col("run_id").isin(ids))
+    return picked
+
+
 def resolve_versions(
     versions: DataFrame,
     runs: DataFrame,
@@ -169,7 +193,7 @@ def resolve_versions(
     is gone or logged none.
     """
     top = _apply_pins(latest_in_stage(versions, stage), versions, pins)
-    models = runs.select("run_id", "model")
+    models = runs_for(runs, top)
     return top.join(models, "run_id", "left").select("model_name", "stage", "version", "run_id", "model")
 
 
