@@ -178,3 +178,11 @@ def test_wide_grids_fall_back_to_per_setting_fits(spark, tiny, monkeypatch):
     wide = T.fit_grid(train, S.GOLD_FEATURES, "quality", grid)
     for a, b in zip(narrow, wide):
         assert list(a.model.coefficients) == pytest.approx(list(b.model.coefficients), abs=1e-8)
+
+
+def test_grid_refuses_missing_values(spark):
+    from vintner.operators.training import fit_grid
+
+    df = spark.createDataFrame([(1.0, 5.0), (float("nan"), 5.0)], "x double, y double")
+    with pytest.raises(ValueError, match="NULL or NaN"):
+        fit_grid(df, ["x"], "y", [(0.1, 0.5)])

@@ -185,7 +185,8 @@ class Moments:
     """Means and population covariances of features and label: all a fit needs.
 
     ``p^2`` numbers, computed by one distributed aggregation with Spark's
-    numerically stable ``covar_pop`` and combined map-side.
+    numerically stable ``covar_pop`` and combined map-side. The same pass
+    counts rows holding a NULL or NaN, which are refused, never dropped.
     """
 
     n: int
@@ -200,11 +201,16 @@ def moments(df: DataFrame, features: Sequence[str], label: str) -> Moments:
     x = [_q(f).cast("double") for f in features]
     y = _q(label).cast("double")
     pairs = [(i, j) for i in range(p) for j in range(i, p)]
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("ym")]
+    bad = F.lit(False)
+    for c in [*x, y]:
+        bad = bad | c.isNull() | F.isnan(c)
+    aggs = [F.count(F.lit(1)).alias("n"), F.count_if(bad).alias("bad"), F.avg(y).alias("ym")]
     aggs += [F.avg(x[i]).alias(f"m{i}") for i in range(p)]
     aggs += [F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}") for i, j in pairs]
     aggs += [F.covar_pop(x[i], y).alias(f"cy{i}") for i in range(p)]
     row = df.agg(*aggs).first()
+    if row["bad"]:
+        raise ValueError(f"{row['bad']} training row(s) hold a NULL or NaN feature or label")
     if not row["n"]:
         raise ValueError("no training rows")
     cov = np.zeros((p, p))
@@ -274,18 +280,20 @@ def fit_grid(
     converge, and every setting of a wider model, is fitted with MLlib on
     the assembled rows, cached once for the whole grid.
     """
-    td = assemble(df, features, label)
     if len(features) > MOMENTS_MAX_FEATURES:
+        td = assemble(df, features, label)
         td.data.persist()
         try:
             return [fit_assembled(td, a, r) for a, r in grid]
         finally:
             td.data.unpersist()
     m = moments(df, features, label)
+    td = None
     out = []
     for a, r in grid:
         solved = solve_from_moments(m, a, r)
         if solved is None:
+            td = td or assemble(df, features, label)
             out.append(fit_assembled(td, a, r))
             continue
         w, b = solved
