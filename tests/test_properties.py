@@ -186,3 +186,27 @@ def test_grid_refuses_missing_values(spark):
     df = spark.createDataFrame([(1.0, 5.0), (float("nan"), 5.0)], "x double, y double")
     with pytest.raises(ValueError, match="NULL or NaN"):
         fit_grid(df, ["x"], "y", [(0.1, 0.5)])
+
+
+def test_member_spend_model_meets_optimality_conditions(spark, tiny):
+    from pyspark.sql import functions as F
+
+    from vintner.operators import features as FE
+    from vintner.plans import member
+
+    a, r = 0.75, 0.25
+    out = member.train_member_spend_model(spark, tiny).first()
+    prep = FE.prepare_features(TableSet(spark, tiny).read("member_features"), "email_uid", "target")
+    rows = prep.rows.filter(~F.col("is_test") & ~F.exists("features", lambda x: x.isNull())).collect()
+    x = np.array([row["features"] for row in rows], dtype=float)
+    y = np.array([row["target"] for row in rows], dtype=float)
+    assert out["n_train"] == len(rows)
+    w = np.asarray(out["coefficients"])
+    resid = y - x @ w - out["intercept"]
+    grad = -(x * resid[:, None]).mean(axis=0) + a * (1 - r) * w
+    scale = max(1.0, float(np.abs(y).mean()))
+    for j, wj in enumerate(w):
+        if abs(wj) > 1e-9:
+            assert grad[j] + a * r * np.sign(wj) == pytest.approx(0.0, abs=1e-6 * scale)
+        else:
+            assert abs(grad[j]) <= a * r + 1e-6 * scale

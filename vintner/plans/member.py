@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vintner.functions.linear import LinearModel
 from vintner.operators import features as FE
-from vintner.operators.training import DEFAULT_ALPHA, DEFAULT_L1_RATIO, evaluate, fit_elastic_net
+from vintner.operators.training import DEFAULT_ALPHA, DEFAULT_L1_RATIO, evaluate, fit_grid
 from vintner.operators.transforms import select_id_target_features as _select_id_target
 from vintner.plans.runs import RunRecord, append_run
 from vintner.session import materialize, new_workspace
@@ -120,7 +120,8 @@ def train_member_spend_model(
     )
     train = wide.filter(~F.col("is_test"))
     test = wide.filter(F.col("is_test"))
-    positional = fit_elastic_net(train, slots, TARGET, alpha, l1_ratio)
+    # One pass of covariance statistics solves the fit (MLlib if it fails to converge).
+    positional = fit_grid(train, slots, TARGET, [(alpha, l1_ratio)])[0]
     m = evaluate(test, positional.model, TARGET).first()
     fitted = replace(
         positional, model=LinearModel(tuple(names), positional.model.coefficients, positional.model.intercept)
