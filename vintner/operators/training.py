@@ -263,8 +263,11 @@ def solve_from_moments(
 
 
 # Up to this many features the grid is solved from one pass of covariance
-# statistics (p(p+1)/2 aggregates); beyond it each setting is fitted by MLlib.
-MOMENTS_MAX_FEATURES = 256
+# statistics. That pass carries p(p+1)/2 SQL aggregates, and measured at
+# 200,000 rows it beats a grid of MLlib fits at 12 features (2.6 s against
+# about 1.2 s per setting) but not at 20 or more (6 to 16 s against 2 s per
+# setting); wider models are fitted by MLlib, per setting, on one cached assembly.
+MOMENTS_MAX_FEATURES = 16
 
 
 def fit_grid(
