@@ -300,3 +300,43 @@ def test_shuffle_partitions_follow_the_input_size():
     assert shuffle_partitions_for(0, 8) == 16
     assert shuffle_partitions_for(10 * 1024**3, 8) == 80
     assert shuffle_partitions_for(100 * 1024**4, 8000) == 819200
+
+
+def test_only_named_winners_are_promoted(spark):
+    versions = _versions(
+        spark,
+        [("m", 1, "a", "Production", None), ("m", 2, "b", "Staging", None),
+         ("k", 1, "c", "Production", None), ("k", 3, "d", "Staging", None)],
+    )
+    stages = {(r["model_name"], r["version"]): r["stage"] for r in R.promote_staging(versions, ["k"]).collect()}
+    assert stages == {("m", 1): "Production", ("m", 2): "Staging", ("k", 1): "Archived", ("k", 3): "Production"}
+
+
+def test_staging_moves_only_the_newest_passing_none_version(spark):
+    versions = _versions(
+        spark,
+        [("m", 1, "a", "None", {"a": "1"}), ("m", 2, "b", "None", {"a": "1"}), ("m", 3, "c", "Staging", None),
+         ("k", 1, "d", "None", {"a": "2"})],
+    )
+    policies = spark.createDataFrame([("m", {"a": "1"}), ("k", {"a": "1"})], "model_name string, required_tags map<string,string>")
+    stages = {(r["model_name"], r["version"]): r["stage"] for r in R.stage_compliant_versions(versions, policies).collect()}
+    assert stages == {("m", 1): "None", ("m", 2): "Staging", ("m", 3): "Staging", ("k", 1): "None"}
+
+
+def test_release_gate_changes_nothing_when_the_audit_fails(spark):
+    from vintner.plans.registry import run_release_gate
+    from vintner.session import new_workspace
+    from vintner.sources.files import read_path
+
+    versions = spark.createDataFrame(
+        [("m", 1, "r1", "Production", {"a": "1"}), ("m", 2, "r2", "None", {"a": "2"})],
+        "model_name string, version int, run_id string, stage string, tags map<string,string>",
+    )
+    policies = spark.createDataFrame([("m", {"a": "1"})], "model_name string, required_tags map<string,string>")
+    runs = spark.createDataFrame([], f"run_id string, model {MODEL_SCHEMA}")
+    holdout = spark.createDataFrame([(1.0, 5)], "alcohol double, quality int")
+    ws = new_workspace(spark, "gate-fail")
+    row = run_release_gate(spark, versions, policies, runs, holdout, "m", ws).first()
+    assert (row["candidate_version"], row["passed"], row["winner"], row["n"]) == (2, False, None, None)
+    after = {(r["version"], r["stage"]) for r in read_path(spark, f"{ws}/model_versions").collect()}
+    assert after == {(1, "Production"), (2, "None")}
