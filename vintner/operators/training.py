@@ -29,6 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -184,9 +185,11 @@ def evaluate_many(df: DataFrame, models: Sequence[LinearModel], label: str) -> l
 class Moments:
     """Means and population covariances of features and label: all a fit needs.
 
-    ``p^2`` numbers, computed by one distributed aggregation with Spark's
-    numerically stable ``covar_pop`` and combined map-side. The same pass
-    counts rows holding a NULL or NaN, which are refused, never dropped.
+    ``p^2`` numbers from two vectorised passes on the JVM: MLlib's
+    ``Summarizer`` (count, means, variances) and ``Correlation`` (the Pearson
+    matrix), both aggregated in a tree, so only the p-by-p result reaches the
+    driver. The first pass also counts rows holding a NULL or NaN, which are
+    refused, never dropped.
     """
 
     n: int
@@ -198,31 +201,28 @@ class Moments:
 
 def moments(df: DataFrame, features: Sequence[str], label: str) -> Moments:
     p = len(features)
-    x = [_q(f).cast("double") for f in features]
-    y = _q(label).cast("double")
-    pairs = [(i, j) for i in range(p) for j in range(i, p)]
+    cols = [_q(f).cast("double").alias(f"_m{i}") for i, f in enumerate(features)]
+    base = df.select(*cols, _q(label).cast("double").alias("_y"))
+    names = [f"_m{i}" for i in range(p)] + ["_y"]
     bad = F.lit(False)
-    for c in [*x, y]:
-        bad = bad | c.isNull() | F.isnan(c)
-    aggs = [F.count(F.lit(1)).alias("n"), F.count_if(bad).alias("bad"), F.avg(y).alias("ym")]
-    aggs += [F.avg(x[i]).alias(f"m{i}") for i in range(p)]
-    aggs += [F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}") for i, j in pairs]
-    aggs += [F.covar_pop(x[i], y).alias(f"cy{i}") for i in range(p)]
-    row = df.agg(*aggs).first()
+    for c in names:
+        bad = bad | F.col(c).isNull() | F.isnan(c)
+    vectors = VectorAssembler(inputCols=names, outputCol="_v", handleInvalid="keep").transform(base)
+    row = vectors.agg(
+        Summarizer.metrics("count", "mean", "variance").summary(F.col("_v")).alias("s"),
+        F.count_if(bad).alias("bad"),
+    ).first()
     if row["bad"]:
         raise ValueError(f"{row['bad']} training row(s) hold a NULL or NaN feature or label")
-    if not row["n"]:
+    n = int(row["s"]["count"]) if row["s"] is not None else 0
+    if not n:
         raise ValueError("no training rows")
-    cov = np.zeros((p, p))
-    for i, j in pairs:
-        cov[i, j] = cov[j, i] = row[f"c{i}_{j}"]
-    return Moments(
-        int(row["n"]),
-        np.array([row[f"m{i}"] for i in range(p)], dtype=float),
-        float(row["ym"]),
-        cov,
-        np.array([row[f"cy{i}"] for i in range(p)], dtype=float),
-    )
+    mean = row["s"]["mean"].toArray()
+    sd = np.sqrt(np.clip(row["s"]["variance"].toArray(), 0.0, None) * (n - 1) / n) if n > 1 else np.zeros(p + 1)
+    corr = Correlation.corr(vectors.select("_v"), "_v").first()[0].toArray()
+    # A constant column has no correlation (NaN); its covariances are zero.
+    cov = np.where(np.outer(sd, sd) > 0, np.nan_to_num(corr) * np.outer(sd, sd), 0.0)
+    return Moments(n, mean[:p], float(mean[p]), cov[:p, :p], cov[:p, p])
 
 
 def solve_from_moments(
@@ -262,12 +262,10 @@ def solve_from_moments(
     return None
 
 
-# Up to this many features the grid is solved from one pass of covariance
-# statistics. That pass carries p(p+1)/2 SQL aggregates, and measured at
-# 200,000 rows it beats a grid of MLlib fits at 12 features (2.6 s against
-# about 1.2 s per setting) but not at 20 or more (6 to 16 s against 2 s per
-# setting); wider models are fitted by MLlib, per setting, on one cached assembly.
-MOMENTS_MAX_FEATURES = 16
+# Up to this many features the grid is solved from covariance statistics,
+# whose p-by-p matrix (8 MiB at 1,024) is held on the driver; wider models
+# are fitted by MLlib, per setting, on one cached assembly.
+MOMENTS_MAX_FEATURES = 1024
 
 
 def fit_grid(
