@@ -31,7 +31,7 @@ def test_measures_agree_with_a_plain_count(spark):
 
 
 def article(n: int) -> str:
-    return "\n".join(f"Sentence {i} tells of place {i * 7} and year {i * 13}, which nobody else does." for i in range(n))
+    return "\n".join(" ".join(f"word{i}of{k}" for k in range(9)) + "." for i in range(n))
 
 
 def test_failing_lines_go_and_documents_that_lose_too_much_are_rejected(spark):
