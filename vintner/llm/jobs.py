@@ -6,9 +6,12 @@ of its table and returns one row per document, page or conversation.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vintner.llm import line_rules
+from vintner.llm import line_rules, quality_model, sentencepieces
 from vintner.sources.tables import TableSet
 
 
@@ -18,3 +21,36 @@ def clean_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, from a model fitted on four fifths of the labelled ones."""
+    t = TableSet(spark, tables_dir)
+    documents = t.documents
+    scored = quality_model.score_quality(documents, quality_model.fit_on_tables(documents, t.labels))
+    return scored.select(
+        "doc_id",
+        quality_model.held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= quality_model.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def piece_model_path() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encode_and_decode_documents(
+    spark: SparkSession, tables_dir: str, documents: DataFrame | None = None
+) -> DataFrame:
+    """Token ids of every document and the text they decode to, as counts and digests."""
+    documents = TableSet(spark, tables_dir).documents if documents is None else documents
+    tables = sentencepieces.PieceTables.load(piece_model_path())
+    decoded = sentencepieces.decode_texts(sentencepieces.encode_texts(documents, tables), tables)
+    return decoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
