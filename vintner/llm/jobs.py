@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintner.llm import line_rules, quality_model, sentencepieces
+from vintner.llm import contamination, line_rules, near_duplicates, quality_model, sentencepieces
 from vintner.sources.tables import TableSet
 
 
@@ -54,3 +54,23 @@ def encode_and_decode_documents(
         F.sha2(F.array_join("token_ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies inside benchmark windows, and of which items."""
+    t = TableSet(spark, tables_dir)
+    found = contamination.find_passages(t.documents, t.benchmark)
+    names = F.sort_array(F.transform("item_ids", lambda i: i.cast("string")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ",").cast("binary"), 256).alias("items_sha256"),
+        contamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
+    )
+
+
+def group_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their two-word shingles or more."""
+    return near_duplicates.group_near_duplicates(TableSet(spark, tables_dir).documents, shingle_words=2, percent=80)
