@@ -11,9 +11,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintner.llm import contamination, line_rules, near_duplicates, quality_model, sentencepieces
+from vintner.llm import (
+    chat_format,
+    contamination,
+    host_reputation,
+    language,
+    line_rules,
+    near_duplicates,
+    quality_model,
+    sentencepieces,
+    warc,
+)
+from vintner.llm.host_reputation import Rule
+from vintner.session import materialize, new_workspace
 from vintner.sources.tables import TableSet
 
+ADDRESS_RULES = [
+    Rule("block", "net"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+]
+
 
 def clean_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and verdict of the line rules for every document."""
@@ -74,3 +93,77 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their two-word shingles or more."""
     return near_duplicates.group_near_duplicates(TableSet(spark, tables_dir).documents, shingle_words=2, percent=80)
+
+
+def summarise_chats(conversations: DataFrame) -> DataFrame:
+    """Turns and learned text of every conversation, read back from its rendered form, as counts and digests."""
+    chats = chat_format.format_conversations(conversations)
+    turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learned = chats.withColumn("learned", chat_format.learned_text(F.col("formatted"), F.col("loss_spans")))
+    return learned.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(turns, "").cast("binary"), 256).alias("turns_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"),
+        F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def identify_page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every page from its text, markup, address suffix and host."""
+    t = TableSet(spark, tables_dir)
+    html = F.coalesce("html", F.lit(""))
+    body = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<[^>]*>|&[a-z]+;", " ")
+    host = host_reputation.host_of(F.col("url"))
+    rows = t.pages.select(
+        F.col("page_id").alias("id"),
+        body.alias("text"),
+        F.lower(F.regexp_extract(html, r"(?i)<html[^>]*\blang=[\"']?([a-z]+)", 1)).alias("declared"),
+        host_reputation.suffix_of(host_reputation.domain_of(host)).alias("suffix"),
+        host.alias("host"),
+    )
+    model = language.fit_text_model(t.documents)
+    return language.identify_languages(rows, model, new_workspace(spark, "languages")).withColumnRenamed("id", "page_id")
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to WARC archives and describe each capture as read back from them."""
+    work = new_workspace(spark, "archives")
+    warc.write_archives(TableSet(spark, tables_dir).pages, f"{work}/warc", work)
+    captures = warc.assemble_captures(warc.read_records(spark, f"{work}/warc"))
+    page = F.regexp_extract("metadata.fields", r"page: (-?\d+)", 1)
+    slim = materialize(
+        captures.select(
+            "name",
+            F.when(page != "", page).cast("long").alias("page_id"),
+            F.col("response.type").alias("type"),
+            F.col("response.digest").alias("digest"),
+            F.col("response.payload_bytes").alias("bytes"),
+            F.col("response.refers_to").alias("refers_to"),
+        ),
+        "captures",
+        work,
+    )
+    original = slim.where("type = 'response'").select(
+        F.col("name").alias("refers_to"), F.col("page_id").alias("original_id"), F.col("bytes").alias("original_bytes")
+    )
+    return slim.join(original, "refers_to", "left").select(
+        "page_id",
+        F.coalesce("bytes", "original_bytes").cast("long").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        F.col("original_id").alias("refers_to"),
+    )
+
+
+def filter_page_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by address rules and by how readable its host's pages are."""
+    pages = TableSet(spark, tables_dir).pages
+    outcomes = pages.select(
+        host_reputation.host_of(F.col("url")).alias("host"),
+        host_reputation.looks_readable(F.col("html")).alias("good"),
+    )
+    records = host_reputation.host_records(outcomes, new_workspace(spark, "hosts"))
+    judged = host_reputation.judge_addresses(pages, records, ADDRESS_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "good_rate")
