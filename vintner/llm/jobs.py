@@ -17,6 +17,7 @@ from vintner.llm import (
     host_reputation,
     language,
     line_rules,
+    main_text,
     near_duplicates,
     quality_model,
     sentencepieces,
@@ -131,7 +132,7 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every page to WARC archives and describe each capture as read back from them."""
     work = new_workspace(spark, "archives")
     warc.write_archives(TableSet(spark, tables_dir).pages, f"{work}/warc", work)
-    captures = warc.assemble_captures(warc.read_records(spark, f"{work}/warc"))
+    captures = warc.assemble_captures(warc.read_records(spark, f"{work}/warc"), with_payload=False)
     page = F.regexp_extract("metadata.fields", r"page: (-?\d+)", 1)
     slim = materialize(
         captures.select(
@@ -167,3 +168,10 @@ def filter_page_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = host_reputation.host_records(outcomes, new_workspace(spark, "hosts"))
     judged = host_reputation.judge_addresses(pages, records, ADDRESS_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "good_rate")
+
+
+def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page, from a block labeller fitted on pages with telling markup."""
+    pages = TableSet(spark, tables_dir).pages
+    found = main_text.extract_main_text(pages, main_text.fit_labeller(pages))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))

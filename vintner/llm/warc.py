@@ -6,10 +6,10 @@ metadata name the response they belong to in ``WARC-Concurrent-To``. Reading
 brings the records of each capture together through that name and returns one
 nested row per capture.
 
-Archives are plain text files with exact record lengths, about ``FILE_BYTES``
-each, so a file always fits one row. Pages are shuffled once, by their own id
-and digest, which no two groups of pages share; equal payloads are found on
-digests alone.
+Archives are gzip files with exact record lengths, about ``FILE_BYTES`` each
+before compression, so a file always fits one row. Pages are shuffled once, by
+their own id and digest, which no two groups of pages share; equal payloads are
+found on digests alone.
 
 Defined results: a null payload is empty, a null address an empty one. Rows
 that repeat both id and payload are captures of their own and share one record
@@ -19,6 +19,7 @@ Other columns are neither read nor written.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from base64 import b32encode
 from collections.abc import Iterator
@@ -126,7 +127,7 @@ def write_archives(
     )
     answer = F.when(F.col("revisits").isNull(), response).otherwise(revisit)
     value = F.concat_ws(BREAK * 2, request, answer, metadata).alias("value")
-    r.select(value).write.option("lineSep", BREAK * 2).text(path)
+    r.select(value).write.option("lineSep", BREAK * 2).option("compression", "gzip").text(path)
 
 
 def parse_records(archive: memoryview) -> Iterator[tuple[dict[str, str], memoryview]]:
@@ -155,18 +156,24 @@ def parse_records(archive: memoryview) -> Iterator[tuple[dict[str, str], memoryv
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the archives below ``path``, with the payload of responses."""
-    names = ["type", "name", "concurrent_to", "refers_to", "url", "digest", "payload", "fields"]
+    names = ["type", "name", "concurrent_to", "refers_to", "url", "digest", "payload", "payload_bytes", "fields"]
     headers = ["warc-type", "warc-record-id", "warc-concurrent-to", "warc-refers-to", "warc-target-uri"]
-    schema = pa.schema([(n, pa.binary() if n == "payload" else pa.string()) for n in names])
+    special = {"payload": (pa.binary(), "binary"), "payload_bytes": (pa.int64(), "long")}
+    types = {n: special.get(n, (pa.string(), "string")) for n in names}
+    schema = pa.schema([(n, t) for n, (t, _) in types.items()])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
                 rows = []
-                for found, body in parse_records(memoryview(content.as_buffer())):
+                archive = memoryview(content.as_buffer())
+                if bytes(archive[:2]) == b"\x1f\x8b":
+                    archive = memoryview(gzip.decompress(archive))
+                for found, body in parse_records(archive):
                     row = dict(zip(names, (found.get(h) for h in headers)))
                     if row["type"] == "response":
                         row["payload"] = bytes(body).partition(b"\r\n\r\n")[2]
+                        row["payload_bytes"] = len(row["payload"])
                         row["digest"] = b32encode(hashlib.sha1(row["payload"]).digest()).decode()
                     elif row["type"] == "revisit":
                         row["digest"] = (found.get("warc-payload-digest") or "").removeprefix("sha1:")
@@ -176,14 +183,17 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInArrow(parse, ", ".join(f"{f.name} {'binary' if f.name == 'payload' else 'string'}" for f in schema))
+    return files.mapInArrow(parse, ", ".join(f"{n} {t}" for n, (_, t) in types.items()))
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, with_payload: bool = True) -> DataFrame:
     """One row per capture: its ``name``, ``request``, ``response`` and ``metadata``.
 
-    Each group holds the few records that name one response.
+    Each group holds the few records that name one response. Without payloads,
+    only their digests and sizes are shuffled.
     """
+    if not with_payload:
+        records = records.withColumn("payload", F.lit(None).cast("binary"))
     answer = F.col("type").isin("response", "revisit")
 
     def one(condition: Column, column: str) -> Column:
@@ -197,7 +207,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         one(answer, "digest").alias("digest"),
         one(answer, "refers_to").alias("refers_to"),
         one(answer, "payload").alias("payload"),
-        F.max(F.when(answer, F.octet_length("payload"))).alias("payload_bytes"),
+        one(answer, "payload_bytes").alias("payload_bytes"),
         one(told, "fields").alias("fields"),
     )
     return flat.select(
