@@ -24,12 +24,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vintner.llm.quality_model import BUCKET_BITS, features
+from vintner.llm.quality_model import BUCKET_BITS, SLICE_BYTES, features
 from vintner.llm.text_bytes import slices
 from vintner.session import materialize
 
@@ -50,23 +49,24 @@ class TextModel:
 
 
 def fit_text_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_rows: int = 4000) -> TextModel:
-    """Feature frequencies by language over at most ``max_rows`` rows, drawn by a hash of the text."""
+    """Feature frequencies by language over a random sample of at most ``max_rows`` rows."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for rows in batches:
-            for lang, own in rows.groupby("lang"):
-                _, bucket = features(pa.array(own["text"], pa.string()))
-                sums[lang] = sums.get(lang, 0) + np.bincount(bucket, minlength=1 << BUCKET_BITS)
-        yield pd.DataFrame({"lang": list(sums), "counts": [s.astype(np.float32).tobytes() for s in sums.values()]})
-
-    drawn = (
-        labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-        .where("lang is not null and text != ''")
-        .orderBy(F.xxhash64("text"), "lang")
-        .limit(max_rows)
-    )
-    rows = sorted(drawn.coalesce(1).mapInPandas(count, "lang string, counts binary").collect())
+        for batch in batches:
+            for part in slices(batch, "text", SLICE_BYTES):
+                text, bucket = features(part.column("text"))
+                langs = np.array(part.column("lang").to_pylist(), object)
+                for lang in set(langs):
+                    own = bucket[(langs == lang)[text]]
+                    sums[lang] = sums.get(lang, 0) + np.bincount(own, minlength=1 << BUCKET_BITS)
+        counts = pa.array([s.astype(np.float32).tobytes() for s in sums.values()], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), counts], ["lang", "counts"])
+
+    usable = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
+    share = min(1.0, 1.2 * max_rows / max(usable.count(), 1))
+    drawn = usable.sample(share, seed=3).where("text != ''").orderBy(F.xxhash64("text"), "lang").limit(max_rows)
+    rows = sorted(drawn.coalesce(1).mapInArrow(count, "lang string, counts binary").collect())
     if not rows:
         return TextModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32))
     counts = np.stack([np.frombuffer(r["counts"], np.float32) for r in rows], axis=1) + 0.1
@@ -80,7 +80,7 @@ def text_evidence(rows: DataFrame, model: TextModel) -> DataFrame:
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 found = shared.value.log_likelihoods(part.column("text"))
                 bounds = np.arange(part.num_rows + 1, dtype=np.int32) * found.shape[1]
                 lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(found.ravel()))

@@ -37,6 +37,7 @@ DIMENSIONS = 8
 NGRAMS = (3, 4, 5)
 EMPTY_FEATURES = 30  # zero vectors in every average
 THRESHOLD = 0.3  # lowest score of a document worth keeping
+SLICE_BYTES = 1 << 20  # Features take about a hundred times the memory of their text.
 _WHITE_SPACE = np.array([9, 10, 11, 12, 13, 32], np.uint32)
 _FACTOR = np.uint32(2654435761)
 
@@ -99,12 +100,13 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 6, rate: float = 0.
     random = np.random.default_rng(seed)
     vectors = random.uniform(-0.1, 0.1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
     outputs, bias = np.zeros((DIMENSIONS, 2), np.float32), np.zeros(2, np.float32)
-    text, bucket = features(texts)
-    bucket = bucket[np.argsort(text, kind="stable")]
     documents = []
-    for own in np.split(bucket, np.cumsum(np.bincount(text, minlength=len(labels)))[:-1]):
-        ids, times = np.unique(own, return_counts=True)
-        documents.append((ids, (times / (times.sum() + EMPTY_FEATURES)).astype(np.float32)))
+    for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text", SLICE_BYTES):
+        text, bucket = features(part.column("text"))
+        bucket = bucket[np.argsort(text, kind="stable")]
+        for own in np.split(bucket, np.cumsum(np.bincount(text, minlength=part.num_rows))[:-1]):
+            ids, times = np.unique(own, return_counts=True)
+            documents.append((ids, (times / (times.sum() + EMPTY_FEATURES)).astype(np.float32)))
     steps, done = epochs * len(documents), 0
     for _ in range(epochs):
         for i in random.permutation(len(documents)):
@@ -173,7 +175,7 @@ def score_quality(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 scores = pa.array(shared.value.scores(part.column("text")), pa.float64())
                 yield pa.RecordBatch.from_arrays([part.column("id"), scores], ["id", "score"])
 
@@ -190,7 +192,7 @@ def drop_low_quality(
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text_col):
+            for part in slices(batch, text_col, SLICE_BYTES):
                 yield part.filter(pa.array(shared.value.scores(part.column(text_col)) >= threshold))
 
     return docs.mapInArrow(keep, docs.schema)
