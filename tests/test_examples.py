@@ -281,19 +281,6 @@ def test_rmse_is_nan_free_for_single_rows(spark):
     assert m[0] == 1.0 and not math.isnan(m[1])
 
 
-@pytest.mark.parametrize("cap", [100, 2])
-def test_label_lookup_agrees_with_the_row_udf(spark, cap):
-    from vintner.functions.parsing import label_cleaner
-
-    made_up = [("RED",), (" red",), ("white ",), ("Rosé",), ("rosé",), (None,), ("",)]
-    df = spark.createDataFrame(made_up, "c string")
-    cleaner = label_cleaner(df, "c", max_values=cap)
-    got = df.select(cleaner(F.col("c")).alias("a"), clean_label("c").alias("b")).collect()
-    assert all(r["a"] == r["b"] for r in got)
-    plan = df.select(cleaner(F.col("c")))._jdf.queryExecution().executedPlan().toString()
-    assert ("Python" in plan) == (cap == 2)
-
-
 def test_shuffle_partitions_follow_the_input_size():
     from vintner.session import shuffle_partitions_for
 
@@ -340,3 +327,45 @@ def test_release_gate_changes_nothing_when_the_audit_fails(spark):
     assert (row["candidate_version"], row["passed"], row["winner"], row["n"]) == (2, False, None, None)
     after = {(r["version"], r["stage"]) for r in read_path(spark, f"{ws}/model_versions").collect()}
     assert after == {(1, "Production"), (2, "None")}
+
+
+def test_a_line_break_after_a_number_makes_it_text(spark):
+    df = spark.createDataFrame([("7.4\n",), ("7.4",)], "c string")
+    assert [r[0] for r in df.select(number("c")).collect()] == [None, 7.4]
+
+
+@pytest.mark.parametrize("value", [5.1, 7.3])
+def test_constant_values_count_as_constant_in_any_partitioning(spark, value):
+    from vintner.functions.metrics import r2
+    from vintner.operators.features import Encoded, fit_scaler
+
+    df = spark.range(0, 700, numPartitions=7).select(F.lit(value).alias("x"), F.lit(value + 1).alias("p"))
+    features = Encoded(("x",), (F.col("x"),))
+    assert fit_scaler(df.select("x"), features).first()["scale"] == 1.0
+    assert df.select(r2("x", "p")).first()[0] == 0.0
+    assert df.select(r2("x", "x")).first()[0] == 1.0
+
+
+def test_a_null_tag_is_not_the_required_value(spark):
+    from vintner.functions.maps import wrong_keys
+
+    df = spark.createDataFrame(
+        [({"a": None}, {"a": "1"}), ({"a": "1"}, {"a": None}), ({"a": None}, {"a": None}), ({}, {"a": "1"})],
+        "actual map<string,string>, required map<string,string>",
+    )
+    assert [r[0] for r in df.select(wrong_keys("actual", "required")).collect()] == [["a"], ["a"], [], []]
+
+
+@pytest.mark.parametrize(
+    "staging, production, has_production, winner",
+    [
+        (0.5, 0.6, True, "Staging"),
+        (0.6, 0.6, True, "Production"),
+        (0.7, 0.6, True, "Production"),
+        (None, None, True, "Production"),
+        (0.5, None, True, "Production"),
+        (0.5, None, False, "Staging"),
+    ],
+)
+def test_a_candidate_without_a_metric_never_replaces_production(staging, production, has_production, winner):
+    assert R.gate_winner(staging, production, has_production, False) == winner

@@ -52,12 +52,7 @@ def wrong_keys(actual: str | Column, required: str | Column) -> Column:
     return F.array_sort(
         F.filter(
             F.map_keys(r),
-            lambda k: F.try_element_at(a, k).isNotNull()
-            & (F.try_element_at(a, k) != F.try_element_at(r, k)),
+            lambda k: F.array_contains(F.map_keys(a), k)
+            & ~F.try_element_at(a, k).eqNullSafe(F.try_element_at(r, k)),
         )
     )
-
-
-def text_value(m: str | Column, key: str) -> Column:
-    """Value of ``key`` in a map column, NULL when absent (never an error)."""
-    return F.try_element_at(_col(m), F.lit(key))

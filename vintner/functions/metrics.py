@@ -29,8 +29,9 @@ def mae(label: str | Column, prediction: str | Column) -> Column:
 def r2(label: str | Column, prediction: str | Column) -> Column:
     """Coefficient of determination ``1 - SSE/SST``; may be negative.
 
-    A constant label (SST = 0) gives 1 for a perfect fit and 0 otherwise; fewer
-    than two rows give NULL.
+    A constant label gives 1 for a perfect fit and 0 otherwise; fewer than two
+    rows give NULL. Constancy is read from the smallest and largest label, since
+    the variance of merged partitions can be a rounding error above 0.
     """
     y = _col(label).cast("double")
     d = y - _col(prediction).cast("double")
@@ -39,6 +40,6 @@ def r2(label: str | Column, prediction: str | Column) -> Column:
     sst = F.var_pop(y) * n
     return (
         F.when(n < 2, F.lit(None).cast("double"))
-        .when(sst == 0, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+        .when(F.min(y) == F.max(y), F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
         .otherwise(F.lit(1.0) - sse / sst)
     )

@@ -4,25 +4,23 @@ Raw lab drops carry every measurement as text, with decimal commas, padding,
 junk markers and empty strings mixed in. These helpers turn such text into
 typed values with JVM-side expressions, so they stay inside whole-stage code
 generation. Label cleaning needs Unicode normalisation, which Spark SQL
-lacks; it is done once per distinct value and applied as a literal lookup.
+lacks; an Arrow-batched function does it once per distinct value of a batch.
 """
 
 from __future__ import annotations
 
 import functools
-import unicodedata
-from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A measurement is a plain decimal: optional sign, digits, optional '.digits',
 # optional exponent. Anything else ('7,4', 'NA', 'nan', '?', '') is not a number.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # A quality score is an integer written as digits, optionally followed by '.0'.
-QUALITY_PATTERN = r"^[0-9]+(\.0)?$"
+QUALITY_PATTERN = r"^[0-9]+(\.0)?\z"
 
 QUALITY_MIN = 3
 QUALITY_MAX = 9
@@ -75,9 +73,10 @@ def _nfc_label_udf():
     def clean(values: pd.Series) -> pd.Series:
         import unicodedata as ud
 
-        return values.map(
-            lambda v: None if not isinstance(v, str) else ud.normalize("NFC", v.strip(" ").lower())
-        )
+        cleaned = {
+            v: ud.normalize("NFC", v.strip(" ").lower()) for v in values.unique() if isinstance(v, str)
+        }
+        return values.map(lambda v: cleaned.get(v))
 
     return F.pandas_udf(clean, "string")
 
@@ -86,32 +85,8 @@ def clean_label(c: str | Column) -> Column:
     """Trim spaces, lower-case and NFC-normalise a categorical text label.
 
     Spark SQL has no Unicode normalisation function, so this is an
-    Arrow-batched pandas UDF applied row by row. ``label_cleaner`` avoids the
-    Python worker when the column has few distinct values.
+    Arrow-batched pandas UDF. Only the label column travels to Python, and
+    each distinct value of a batch is cleaned once.
     """
     return _nfc_label_udf()(_col(c))
 
-
-def label_text(v: str | None) -> str | None:
-    """One label value trimmed of spaces, lower-cased and NFC-normalised."""
-    return None if v is None else unicodedata.normalize("NFC", v.strip(" ").lower())
-
-
-# Above this many distinct raw values a label column is cleaned row by row.
-MAX_LABEL_VALUES = 10_000
-
-
-def label_cleaner(source: DataFrame, column: str, max_values: int = MAX_LABEL_VALUES) -> Callable[[Column], Column]:
-    """A function cleaning label columns whose raw values come from ``source[column]``.
-
-    Categorical labels have few distinct raw values. They are collected (one
-    partially aggregated scan of one column, capped at ``max_values``),
-    cleaned on the driver, and applied as a literal map lookup, which stays
-    in the JVM. Beyond the cap the pandas UDF cleans row by row.
-    """
-    raw = [r[0] for r in source.select(F.col(f"`{column}`").cast("string")).distinct().limit(max_values + 1).collect()]
-    if len(raw) > max_values:
-        return clean_label
-    pairs = [x for v in raw if v is not None for x in (F.lit(v), F.lit(label_text(v)))]
-    mapping = F.create_map(*pairs).cast("map<string,string>")
-    return lambda c: F.try_element_at(mapping, _col(c).cast("string"))

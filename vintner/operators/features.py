@@ -151,7 +151,7 @@ def fit_scaler(df: DataFrame, features: Encoded) -> DataFrame:
     aggs = []
     for i, x in enumerate(features.columns):
         x = x.cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
+        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.when(F.min(x) == F.max(x), 1.0).otherwise(F.stddev_pop(x)).alias(f"s{i}")]
     one = df.agg(*aggs)
     entries = F.explode(
         F.array(
@@ -161,7 +161,7 @@ def fit_scaler(df: DataFrame, features: Encoded) -> DataFrame:
                     F.lit(i + 1).alias("position"),
                     F.col(f"n{i}").alias("n"),
                     F.col(f"m{i}").alias("mean"),
-                    F.when(F.col(f"s{i}") == 0, F.lit(1.0)).otherwise(F.col(f"s{i}")).alias("scale"),
+                    F.col(f"s{i}").alias("scale"),
                 )
                 for i, f in enumerate(features.names)
             ]

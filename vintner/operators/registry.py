@@ -21,6 +21,7 @@ assumed to have a single writer.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from math import isnan
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -156,28 +157,13 @@ def _apply_pins(top: DataFrame, versions: DataFrame, pins: Mapping[str, int] | N
     return joined.select(*cols)
 
 
-# Above this many distinct run ids a lookup joins the runs table instead of
-# filtering it with a literal id list.
-MAX_LOOKUP_IDS = 10_000
-
-
 def runs_for(runs: DataFrame, wanted: DataFrame, columns: tuple[str, ...] = ("run_id", "model")) -> DataFrame:
-    """The rows of ``runs`` whose ``run_id`` appears in ``wanted``.
+    """The rows of ``runs`` whose ``run_id`` appears in ``wanted``, with only ``columns``.
 
-    ``wanted`` is usually tiny (one run per model and stage). Its distinct
-    ids are collected, up to ``MAX_LOOKUP_IDS``, and become a literal IN
-    filter that reaches the runs scan, so the runs table is pruned at the
-    source and never shuffled. Beyond the cap the caller's join does the
-    lookup on the whole table.
+    ``wanted`` is usually tiny (one run per model and stage), which Spark then
+    sends to every task instead of shuffling the runs.
     """
-    ids = [
-        r[0]
-        for r in wanted.select("run_id").where(F.col("run_id").isNotNull()).distinct().limit(MAX_LOOKUP_IDS + 1).collect()
-    ]
-    picked = runs.select(*columns)
-    if len(ids) <= MAX_LOOKUP_IDS:
-        picked = picked.filter(F.col("run_id").isin(ids))
-    return picked
+    return runs.select(*columns).join(wanted.select("run_id").distinct(), "run_id", "left_semi")
 
 
 def resolve_versions(
@@ -442,6 +428,16 @@ def run_history(runs: DataFrame, metric: str = DEFAULT_METRIC) -> DataFrame:
     )
 
 
+def gate_winner(staging: float | None, production: float | None, has_production: bool, higher_is_better: bool) -> str:
+    """'Staging' or 'Production' for a candidate: only a first deployment may lack a metric."""
+    if not has_production:
+        return STAGE_STAGING
+    if any(m is None or isnan(m) for m in (staging, production)):
+        return STAGE_PRODUCTION
+    better = staging > production if higher_is_better else staging < production
+    return STAGE_STAGING if better else STAGE_PRODUCTION
+
+
 def winner_column(staging: Column, production: Column, higher_is_better: bool = False) -> Column:
     """'Staging' or 'Production' for one comparison; ties keep Production."""
     better = staging > production if higher_is_better else staging < production

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintner.functions.parsing import (
-    label_cleaner,
+    clean_label,
     is_number,
     number,
     quality_is_missing,
@@ -97,7 +97,6 @@ def typed_silver(valid: DataFrame, labels: DataFrame | None = None, keep: tuple[
     rows themselves); its distinct values define the colour cleaning.
     ``keep`` columns are carried through after the silver columns.
     """
-    clean_colour = label_cleaner(valid if labels is None else labels, "colour")
     measures = [number(_q(m)).alias(m) for m in MEASUREMENTS]
     return valid.select(
         _q(SAMPLE_ID),
@@ -105,7 +104,7 @@ def typed_silver(valid: DataFrame, labels: DataFrame | None = None, keep: tuple[
         _q("lab"),
         _q("sampled_at"),
         _q(RECEIVED_AT),
-        clean_colour(_q("colour")).alias("colour"),
+        clean_label(_q("colour")).alias("colour"),
         *measures,
         (number(_q("fixed_acidity")) + number(_q("volatile_acidity"))).alias("total_acidity"),
         quality_score(_q(LABEL)).alias(LABEL),
@@ -150,7 +149,6 @@ def scoring_silver(raw: DataFrame) -> DataFrame:
     The label may be missing or junk; it is carried as text and not judged.
     """
     latest = latest_records(raw)
-    clean_colour = label_cleaner(raw, "colour")
     ok = F.lit(True)
     for m in MEASUREMENTS:
         ok = ok & is_number(_q(m))
@@ -161,7 +159,7 @@ def scoring_silver(raw: DataFrame) -> DataFrame:
         _q("lab"),
         _q("sampled_at"),
         _q(RECEIVED_AT),
-        clean_colour(_q("colour")).alias("colour"),
+        clean_label(_q("colour")).alias("colour"),
         *[number(_q(m)).alias(m) for m in MEASUREMENTS],
         (number(_q("fixed_acidity")) + number(_q("volatile_acidity"))).alias("total_acidity"),
         _q(LABEL).alias("quality_text"),

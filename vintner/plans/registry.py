@@ -305,9 +305,7 @@ def run_release_gate(
         metrics["rmse_production"] = m["rmse_production"]
     append_run(spark, RunRecord.comparison(f"/Shared/{name}/comparison", metrics), f"{ws}/runs")
 
-    winner = spark.range(1).select(
-        R.winner_column(F.lit(m["rmse_staging"]).cast("double"), F.lit(m["rmse_production"]).cast("double"), higher_is_better)
-    ).first()[0]
+    winner = R.gate_winner(m["rmse_staging"], m["rmse_production"], prod is not None, higher_is_better)
     final = staged
     if winner == R.STAGE_STAGING:
         final = staged.select(

@@ -26,7 +26,7 @@ def read_drops(
     """A stream of the drop files arriving in ``source``."""
     reader = spark.readStream.format(fmt).schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("sep", RAW_SEPARATOR)
+        reader = reader.option("header", "true").option("sep", RAW_SEPARATOR).option("enforceSchema", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(source)
