@@ -25,7 +25,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +36,7 @@ DIMENSIONS = 8
 NGRAMS = (3, 4, 5)
 EMPTY_FEATURES = 30  # zero vectors in every average
 THRESHOLD = 0.3  # lowest score of a document worth keeping
-SLICE_BYTES = 1 << 20  # Features take about a hundred times the memory of their text.
+SLICE_BYTES = 1 << 19  # Features take about a hundred times the memory of their text.
 _WHITE_SPACE = np.array([9, 10, 11, 12, 13, 32], np.uint32)
 _FACTOR = np.uint32(2654435761)
 
@@ -129,16 +128,18 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 6, rate: float = 0.
 def fit_quality_model(labelled: DataFrame, text_col: str = "text", label_col: str = "quality") -> QualityModel:
     """Fit on every row of ``labelled``, which the caller bounds, in one task."""
 
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches)) if (batches := list(batches)) else pd.DataFrame({"text": [], "label": []})
-        rows = rows.sort_values(["label", "text"])
-        m = train(pa.array(rows["text"], pa.string()), rows["label"].to_numpy(np.int64))
-        yield pd.DataFrame({"part": [a.astype(np.float32).tobytes() for a in (m.vectors, m.outputs, m.bias)]})
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [b for b in batches if b.num_rows]
+        if found:
+            rows = pa.Table.from_batches(found).sort_by([("label", "ascending"), ("text", "ascending")]).combine_chunks()
+            m = train(rows["text"].chunk(0), rows["label"].to_numpy())
+            parts = [a.astype(np.float32).tobytes() for a in (m.vectors, m.outputs, m.bias)]
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], ["part"])
 
     rows = labelled.select(
         F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label")
     ).where("label in (0, 1)")
-    parts = [r["part"] for r in rows.coalesce(1).mapInPandas(fit, "part binary").collect()]
+    parts = [r["part"] for r in rows.coalesce(1).mapInArrow(fit, "part binary").collect()]
     if not parts:
         parts = [np.zeros(n, np.float32).tobytes() for n in (DIMENSIONS << BUCKET_BITS, DIMENSIONS * 2, 2)]
     vectors, outputs, bias = (np.frombuffer(p, np.float32) for p in parts)
