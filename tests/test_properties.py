@@ -12,7 +12,7 @@ from vintner.operators import silver as S
 from vintner.operators import splits as SP
 from vintner.operators.scoring import predict_linear, predict_udf
 from vintner.operators.training import fit_elastic_net
-from vintner.operators.upsert import SilverStore, upsert_silver
+from vintner.operators.upsert import SilverStore
 from vintner.plans import layers as L
 from vintner.plans import modeling as M
 from vintner.session import new_workspace
@@ -120,13 +120,17 @@ def test_promotion_leaves_one_production_per_winner(spark, tiny):
 def test_upsert_equals_cleaning_everything_whatever_the_cut(spark, tiny, cut):
     raw = L.raw_drop(spark, tiny)
     before = F.col("received_at") < F.to_timestamp(F.lit(cut))
-    store = SilverStore(new_workspace(spark, "upsert-test"), buckets=8)
-    store.replace(S.clean_silver(raw.filter(before)))
-    upsert_silver(store, raw.filter(~before))
-    merged = _rows(store.read_silver(spark), "sample_id")
+    store = SilverStore(new_workspace(spark, "upsert-test"))
+    assert store.read_silver(spark).count() == 0
+    store.merge(raw.filter(before), "existing")
+    store.merge(raw.filter(~before), "drop")
+    merged, rejected = _rows(store.read_silver(spark), "sample_id"), store.read_quarantine(spark).count()
     assert merged == _rows(S.clean_silver(raw), "sample_id")
-    upsert_silver(store, raw.filter(~before))
-    assert _rows(store.read_silver(spark), "sample_id") == merged
+    # The same batch again, as after a crash, and the same drop under another name.
+    for batch in ("drop", "again"):
+        store.merge(raw.filter(~before), batch)
+        assert _rows(store.read_silver(spark), "sample_id") == merged
+        assert store.read_quarantine(spark).count() == rejected
 
 
 def test_upsert_removes_a_sample_whose_new_record_is_invalid(spark):
@@ -137,10 +141,13 @@ def test_upsert_removes_a_sample_whose_new_record_is_invalid(spark):
         "received_at", F.to_timestamp(F.lit("2025-01-01"))
     )
     later = first.withColumn("received_at", F.to_timestamp(F.lit("2025-02-01"))).withColumn("quality", F.lit("?"))
-    store = SilverStore(new_workspace(spark, "upsert-remove"), buckets=4)
-    store.replace(S.clean_silver(first))
+    store = SilverStore(new_workspace(spark, "upsert-remove"))
+    store.merge(first, "1")
     assert store.read_silver(spark).count() == 1
-    upsert_silver(store, later)
+    store.merge(later, "2")
+    assert store.read_silver(spark).count() == 0
+    # A late delivery of an older record does not bring the sample back.
+    store.merge(first, "3")
     assert store.read_silver(spark).count() == 0
     assert store.read_quarantine(spark).filter("reason = 'bad_quality'").count() == 1
 
@@ -167,17 +174,23 @@ def test_grid_from_one_pass_matches_single_fits(spark, tiny):
         assert fitted.model.intercept == pytest.approx(single.model.intercept, abs=1e-7)
 
 
-def test_wide_grids_fall_back_to_per_setting_fits(spark, tiny, monkeypatch):
-    from vintner.operators import training as T
+def test_grid_handles_large_labels_and_constant_columns(spark, tiny):
+    from vintner.operators.training import fit_grid
 
-    gold = L.gold_rows(spark, tiny)
-    train = SP.train_test_split(gold, "sample_id").filter("not is_test")
-    grid = [(0.1, 0.25), (0.75, 0.0)]
-    narrow = T.fit_grid(train, S.GOLD_FEATURES, "quality", grid)
-    monkeypatch.setattr(T, "MOMENTS_MAX_FEATURES", 4)
-    wide = T.fit_grid(train, S.GOLD_FEATURES, "quality", grid)
-    for a, b in zip(narrow, wide):
-        assert list(a.model.coefficients) == pytest.approx(list(b.model.coefficients), abs=1e-8)
+    gold = L.gold_rows(spark, tiny).repartition(7)
+    train = gold.withColumn("alcohol", F.lit(7.3)).withColumn("quality", F.col("quality") * 100)
+    fitted = fit_grid(train, S.GOLD_FEATURES, "quality", [(0.1, 0.25)])[0]
+    single = fit_elastic_net(train, S.GOLD_FEATURES, "quality", 0.1, 0.25)
+    assert dict(zip(fitted.model.features, fitted.model.coefficients))["alcohol"] == 0.0
+    assert list(fitted.model.coefficients) == pytest.approx(list(single.model.coefficients), abs=1e-5)
+
+
+def test_gold_rows_agree_with_silver_on_tied_records_and_skip_other_columns(spark, tiny, capsys):
+    raw = L.raw_drop(spark, tiny)
+    tied = raw.unionByName(raw.withColumn("quality", F.lit("7")).withColumn("producer", F.lit("another")))
+    assert _rows(S.clean_gold(tied), "sample_id") == _rows(S.gold_features(S.clean_silver(tied)), "sample_id")
+    S.clean_gold(raw).explain()
+    assert "note" not in capsys.readouterr().out
 
 
 def test_grid_refuses_missing_values(spark):

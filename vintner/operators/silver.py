@@ -11,7 +11,7 @@ task, and the tie-break between equal timestamps is deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintner.functions.parsing import (
@@ -45,6 +45,9 @@ GOLD_FEATURES = MEASUREMENTS + ["total_acidity"]
 
 LABEL = "quality"
 
+# The columns that validation and gold rows need.
+JUDGED_COLUMNS = [SAMPLE_ID, RECEIVED_AT, *MEASUREMENTS, LABEL]
+
 SILVER_COLUMNS = (
     [SAMPLE_ID, "producer", "lab", "sampled_at", RECEIVED_AT, "colour"]
     + GOLD_FEATURES
@@ -66,9 +69,11 @@ def latest_records(df: DataFrame, key: str = SAMPLE_ID, order: str = RECEIVED_AT
 
     Identical repeats count once. Between differing records with the same
     greatest ``order`` value the largest record (by column values) is taken,
-    so reruns agree.
+    so reruns agree. Measurements, quality and lab are compared first: a job
+    that reads only those picks the same record as one that reads all columns.
     """
-    others = [c for c in df.columns if c not in (key, order)]
+    first = [c for c in (*MEASUREMENTS, LABEL, "lab") if c in df.columns]
+    others = first + [c for c in df.columns if c not in (key, order, *first)]
     latest = df.groupBy(_q(key)).agg(
         F.max(F.struct(_q(order).alias(order), *[_q(c).alias(c) for c in others])).alias("_r")
     )
@@ -90,14 +95,14 @@ def with_validation(latest: DataFrame) -> DataFrame:
     return latest.withColumn("bad_column", bad_column).withColumn("reason", reason)
 
 
-def typed_silver(valid: DataFrame, labels: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed silver rows from valid latest records (raw text columns).
-
-    ``labels`` holds every raw colour the rows may carry (by default the
-    rows themselves); its distinct values define the colour cleaning.
-    ``keep`` columns are carried through after the silver columns.
-    """
+def typed_measurements() -> list[Column]:
+    """The measurements of a raw record as numbers, then total acidity."""
     measures = [number(_q(m)).alias(m) for m in MEASUREMENTS]
+    return [*measures, (number(_q("fixed_acidity")) + number(_q("volatile_acidity"))).alias("total_acidity")]
+
+
+def typed_silver(valid: DataFrame) -> DataFrame:
+    """Typed silver rows from valid latest records (raw text columns)."""
     return valid.select(
         _q(SAMPLE_ID),
         _q("producer"),
@@ -105,11 +110,9 @@ def typed_silver(valid: DataFrame, labels: DataFrame | None = None, keep: tuple[
         _q("sampled_at"),
         _q(RECEIVED_AT),
         clean_label(_q("colour")).alias("colour"),
-        *measures,
-        (number(_q("fixed_acidity")) + number(_q("volatile_acidity"))).alias("total_acidity"),
+        *typed_measurements(),
         quality_score(_q(LABEL)).alias(LABEL),
         _q("note"),
-        *[_q(c) for c in keep],
     )
 
 
@@ -118,8 +121,8 @@ def assess_latest(raw: DataFrame) -> DataFrame:
     return with_validation(latest_records(raw))
 
 
-def silver_from_assessed(assessed: DataFrame, labels: DataFrame | None = None) -> DataFrame:
-    return typed_silver(assessed.filter(F.col("reason").isNull()), assessed if labels is None else labels)
+def silver_from_assessed(assessed: DataFrame) -> DataFrame:
+    return typed_silver(assessed.filter(F.col("reason").isNull()))
 
 
 def quarantine_from_assessed(assessed: DataFrame) -> DataFrame:
@@ -130,12 +133,12 @@ def quarantine_from_assessed(assessed: DataFrame) -> DataFrame:
 
 def clean_silver(raw: DataFrame) -> DataFrame:
     """Silver rows: latest record per sample, kept when valid, typed."""
-    return silver_from_assessed(assess_latest(raw), labels=raw)
+    return silver_from_assessed(assess_latest(raw))
 
 
 def quarantine_rejected(raw: DataFrame) -> DataFrame:
     """Samples whose latest record fails validation, with the first reason."""
-    return quarantine_from_assessed(assess_latest(raw))
+    return quarantine_from_assessed(assess_latest(raw.select(*JUDGED_COLUMNS)))
 
 
 def gold_features(silver: DataFrame) -> DataFrame:
@@ -143,6 +146,12 @@ def gold_features(silver: DataFrame) -> DataFrame:
     return silver.select(SAMPLE_ID, *GOLD_FEATURES, LABEL)
 
 
+def clean_gold(raw: DataFrame) -> DataFrame:
+    """Gold training rows straight from raw records, without the columns they don't need."""
+    valid = assess_latest(raw.select(*JUDGED_COLUMNS)).filter(F.col("reason").isNull())
+    return valid.select(SAMPLE_ID, *typed_measurements(), quality_score(_q(LABEL)).alias(LABEL))
+
+
 def scoring_silver(raw: DataFrame) -> DataFrame:
     """Scoring-mode silver: latest record kept when its measurements parse.
 
@@ -160,8 +169,7 @@ def scoring_silver(raw: DataFrame) -> DataFrame:
         _q("sampled_at"),
         _q(RECEIVED_AT),
         clean_label(_q("colour")).alias("colour"),
-        *[number(_q(m)).alias(m) for m in MEASUREMENTS],
-        (number(_q("fixed_acidity")) + number(_q("volatile_acidity"))).alias("total_acidity"),
+        *typed_measurements(),
         _q(LABEL).alias("quality_text"),
         _q("note"),
     )

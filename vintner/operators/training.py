@@ -17,8 +17,8 @@ converted instead::
 where sigma is the population deviation of the training labels for the
 ``normal`` solver and the sample deviation for ``l-bfgs``. The ``normal``
 solver makes one distributed pass building the p-by-p normal equations, so
-the driver only ever holds p^2 numbers; beyond 4,096 features ``l-bfgs``
-takes over.
+the driver only ever holds p^2 numbers. MLlib refuses it beyond 4,096
+features; callers with wider models ask for ``l-bfgs``.
 """
 
 from __future__ import annotations
@@ -39,7 +39,6 @@ from vintner.functions.metrics import mae, r2, rmse
 
 DEFAULT_ALPHA = 0.75
 DEFAULT_L1_RATIO = 0.25
-NORMAL_SOLVER_MAX_FEATURES = 4096
 
 
 def _q(name: str):
@@ -114,9 +113,9 @@ def fit_assembled(
     l1_ratio: float = DEFAULT_L1_RATIO,
     max_iter: int = 1000,
     tol: float = 1e-12,
+    solver: str = "normal",
 ) -> FittedModel:
     """Fit one penalty setting on already assembled rows."""
-    solver = "normal" if len(td.features) <= NORMAL_SOLVER_MAX_FEATURES else "l-bfgs"
     sigma = td.label_std_pop if solver == "normal" else td.label_std_samp
     reg, enet = mllib_penalties(alpha, l1_ratio, sigma)
     lr = LinearRegression(
@@ -143,9 +142,10 @@ def fit_elastic_net(
     l1_ratio: float = DEFAULT_L1_RATIO,
     max_iter: int = 1000,
     tol: float = 1e-12,
+    solver: str = "normal",
 ) -> FittedModel:
     """Fit the elastic net on unscaled features; see the module notes."""
-    return fit_assembled(assemble(df, features, label), alpha, l1_ratio, max_iter, tol)
+    return fit_assembled(assemble(df, features, label), alpha, l1_ratio, max_iter, tol, solver)
 
 
 def evaluate(df: DataFrame, model: LinearModel, label: str) -> DataFrame:
@@ -178,38 +178,34 @@ def evaluate_many(df: DataFrame, models: Sequence[LinearModel], label: str) -> l
     ]
 
 
-# -- many penalty settings from one pass over the data ---------------------
+# -- many penalty settings from two passes over the data --------------------
 
 
 @dataclass(frozen=True)
 class Moments:
-    """Means and population covariances of features and label: all a fit needs.
-
-    ``p^2`` numbers from two vectorised passes on the JVM: MLlib's
-    ``Summarizer`` (count, means, variances) and ``Correlation`` (the Pearson
-    matrix), both aggregated in a tree, so only the p-by-p result reaches the
-    driver. The first pass also counts rows holding a NULL or NaN, which are
-    refused, never dropped.
-    """
+    """Count, means, population deviations and correlations of features and label."""
 
     n: int
-    x_mean: np.ndarray
-    y_mean: float
-    cov_xx: np.ndarray
-    cov_xy: np.ndarray
+    mean: np.ndarray
+    deviation: np.ndarray
+    correlation: np.ndarray
 
 
 def moments(df: DataFrame, features: Sequence[str], label: str) -> Moments:
-    p = len(features)
-    cols = [_q(f).cast("double").alias(f"_m{i}") for i, f in enumerate(features)]
-    base = df.select(*cols, _q(label).cast("double").alias("_y"))
-    names = [f"_m{i}" for i in range(p)] + ["_y"]
+    """Statistics of the features and, last, the label.
+
+    MLlib's ``Summarizer`` and ``Correlation`` aggregate them in a tree, so
+    only the p-by-p result reaches the driver. Rows holding a NULL or NaN are
+    refused, never dropped.
+    """
+    names = [f"_m{i}" for i in range(len(features))] + ["_y"]
+    base = df.select(*[_q(c).cast("double").alias(n) for c, n in zip([*features, label], names)])
     bad = F.lit(False)
     for c in names:
         bad = bad | F.col(c).isNull() | F.isnan(c)
     vectors = VectorAssembler(inputCols=names, outputCol="_v", handleInvalid="keep").transform(base)
     row = vectors.agg(
-        Summarizer.metrics("count", "mean", "variance").summary(F.col("_v")).alias("s"),
+        Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("_v")).alias("s"),
         F.count_if(bad).alias("bad"),
     ).first()
     if row["bad"]:
@@ -217,55 +213,19 @@ def moments(df: DataFrame, features: Sequence[str], label: str) -> Moments:
     n = int(row["s"]["count"]) if row["s"] is not None else 0
     if not n:
         raise ValueError("no training rows")
-    mean = row["s"]["mean"].toArray()
-    sd = np.sqrt(np.clip(row["s"]["variance"].toArray(), 0.0, None) * (n - 1) / n) if n > 1 else np.zeros(p + 1)
-    corr = Correlation.corr(vectors.select("_v"), "_v").first()[0].toArray()
-    # A constant column has no correlation (NaN); its covariances are zero.
-    cov = np.where(np.outer(sd, sd) > 0, np.nan_to_num(corr) * np.outer(sd, sd), 0.0)
-    return Moments(n, mean[:p], float(mean[p]), cov[:p, :p], cov[:p, p])
-
-
-def solve_from_moments(
-    m: Moments, alpha: float, l1_ratio: float, tol: float = 1e-14, max_sweeps: int = 20_000
-) -> tuple[np.ndarray, float] | None:
-    """The elastic-net optimum from the covariance form of the objective.
-
-    Without an L1 term (ridge, ``l1_ratio = 0``) the optimum solves
-    ``(C + l2 I) w = c`` exactly. Otherwise coordinate descent runs on
-    standardised coordinates (``z = sd * w``), so features of very different
-    scales converge alike. Returns ``(weights, intercept)``, or None when it
-    has not converged within ``max_sweeps``.
-    """
-    l1, l2 = alpha * l1_ratio, alpha * (1.0 - l1_ratio)
-    if l1 == 0.0 and l2 > 0.0:
-        w = np.linalg.solve(m.cov_xx + l2 * np.eye(len(m.cov_xy)), m.cov_xy)
-        return w, float(m.y_mean - m.x_mean @ w)
-    sd = np.sqrt(np.clip(np.diag(m.cov_xx), 0.0, None))
-    live = sd > 0
-    p = len(sd)
-    z = np.zeros(p)
-    s = np.where(live, sd, 1.0)
-    r = m.cov_xx / np.outer(s, s)
-    q = m.cov_xy / s
-    for _ in range(max_sweeps):
-        biggest = 0.0
-        for j in range(p):
-            if not live[j]:
-                continue
-            rho = q[j] - r[j] @ z + r[j, j] * z[j]
-            new = np.sign(rho) * max(abs(rho) - l1 / s[j], 0.0) / (r[j, j] + l2 / (s[j] * s[j]))
-            biggest = max(biggest, abs(new - z[j]))
-            z[j] = new
-        if biggest < tol:
-            w = np.where(live, z / s, 0.0)
-            return w, float(m.y_mean - m.x_mean @ w)
-    return None
-
-
-# Up to this many features the grid is solved from covariance statistics,
-# whose p-by-p matrix (8 MiB at 1,024) is held on the driver; wider models
-# are fitted by MLlib, per setting, on one cached assembly.
-MOMENTS_MAX_FEATURES = 1024
+    # Merged partitions leave rounding in a constant column's variance, so its range decides.
+    constant = row["s"]["min"].toArray() == row["s"]["max"].toArray()
+    variance = np.clip(row["s"]["variance"].toArray(), 0.0, None) * (n - 1) / n
+    correlation = Correlation.corr(vectors.select("_v"), "_v").first()[0].toArray()
+    correlation[constant, :] = correlation[:, constant] = 0.0
+    return Moments(n, row["s"]["mean"].toArray(), np.where(constant, 0.0, np.sqrt(variance)), correlation)
+
+
+def rows_with_moments(m: Moments) -> np.ndarray:
+    """Two rows per column that have mean 0 and the deviations and correlations of ``m``."""
+    values, vectors = np.linalg.eigh(m.correlation)
+    half = (vectors * np.sqrt(np.clip(values, 0.0, None) * len(values))).T * m.deviation
+    return np.concatenate([half, -half])
 
 
 def fit_grid(
@@ -274,29 +234,18 @@ def fit_grid(
     label: str,
     grid: Sequence[tuple[float, float]],
 ) -> list[FittedModel]:
-    """One fitted model per ``(alpha, l1_ratio)``.
+    """One fitted model per ``(alpha, l1_ratio)``, from two passes over ``df``.
 
-    Up to ``MOMENTS_MAX_FEATURES`` features, every setting is solved from
-    one pass of covariance statistics; a setting whose solve does not
-    converge, and every setting of a wider model, is fitted with MLlib on
-    the assembled rows, cached once for the whole grid.
+    The optimum depends on the data only through its means and covariances.
+    MLlib therefore fits every setting on a few rows that have the same ones.
     """
-    if len(features) > MOMENTS_MAX_FEATURES:
-        td = assemble(df, features, label)
-        td.data.persist()
-        try:
-            return [fit_assembled(td, a, r) for a, r in grid]
-        finally:
-            td.data.unpersist()
     m = moments(df, features, label)
-    td = None
-    out = []
-    for a, r in grid:
-        solved = solve_from_moments(m, a, r)
-        if solved is None:
-            td = td or assemble(df, features, label)
-            out.append(fit_assembled(td, a, r))
-            continue
-        w, b = solved
-        out.append(FittedModel(LinearModel(tuple(features), tuple(float(v) for v in w), b), m.n, a, r))
-    return out
+    columns = ", ".join(f"`{c}` double" for c in [*features, "_y"])
+    stand_in = df.sparkSession.createDataFrame(rows_with_moments(m).tolist(), columns).coalesce(1)
+    td = assemble(stand_in, features, "_y")
+    fits = []
+    for alpha, l1_ratio in grid:
+        weights = fit_assembled(td, alpha, l1_ratio).model.coefficients
+        intercept = float(m.mean[-1] - m.mean[:-1] @ np.array(weights))
+        fits.append(FittedModel(LinearModel(tuple(features), weights, intercept), m.n, alpha, l1_ratio))
+    return fits

@@ -1,25 +1,15 @@
 """Keyed upserts into the silver table without a transactional table format.
 
-The silver store is one path table of sample states, partitioned by
-``_bucket = pmod(xxhash64(sample_id), buckets)``: per sample, the latest
-record applied to it, typed, with ``_valid`` telling whether it passed
-validation. An invalid latest record is kept as a tombstone (its sample has
-no silver row) so that later, older records cannot bring an earlier
-version back. ``read_silver`` returns the valid states as silver rows.
-
-Merging a drop rewrites only the buckets the drop touches, through dynamic
-partition overwrite; every other bucket's files stay as they are. The
-touched bucket ids (at most the bucket count) are a literal partition
-filter, so only those buckets are read. Within them, stored states and the
-drop's latest records are reduced to one winner per sample by a keyed
-``max(struct(...))``: the drop's record, or with ``only_if_newer`` the one
-received last (the stored one on a tie).
-
-The merged states are written to the shared work folder before the
-overwrite, so the job never reads the files it is replacing. Every touched
-bucket also gets one marker row (all columns NULL but the bucket), so a
-bucket is replaced even when nothing is left in it. Re-running a merge, or
-replaying a micro-batch, leaves the same table.
+The silver store is one append-only table of assessed sample records. Every
+drop adds the latest record it holds per sample, with its verdict, in a folder
+named for the drop's batch id. Nothing stored earlier is read or rewritten, so
+a merge costs in proportion to the drop.
+
+Silver and quarantine are both views of that table: silver holds each sample's
+latest record where it is valid, quarantine every rejected record. One write
+therefore serves both, drops may arrive in any order, and an invalid latest
+record hides the sample's earlier ones. Merging a batch again replaces only
+that batch's folder, so a replay after a crash leaves the same table.
 """
 
 from __future__ import annotations
@@ -28,164 +18,36 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vintner.operators import silver as S
-from vintner.session import materialize
-from vintner.sources.files import DEFAULT_FORMAT
-
-BUCKET = "_bucket"
-VALID = "_valid"
-DEFAULT_BUCKETS = 64
-
-# Where a candidate state comes from: the store (0) or the new drop (1).
-_FROM_DROP = "_from_drop"
-
-
-def bucket_of(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+from vintner.operators.bronze import RAW_DROP_SCHEMA
+from vintner.sources.files import DEFAULT_FORMAT, overwrite_path, read_path
 
-
-def _silver_ddl() -> str:
-    types = {
-        "sample_id": "string",
-        "producer": "string",
-        "lab": "string",
-        "sampled_at": "timestamp",
-        "received_at": "timestamp",
-        "colour": "string",
-        "quality": "int",
-        "note": "string",
-    }
-    return ", ".join(f"`{c}` {types.get(c, 'double')}" for c in S.SILVER_COLUMNS)
-
-
-STATE_COLUMNS = [*S.SILVER_COLUMNS, VALID, BUCKET]
+BATCH = "batch_id"
 
 
 @dataclass(frozen=True)
 class SilverStore:
-    """A bucketed table of sample states, and the quarantine table beside it."""
+    """Assessed sample records, one folder per merged drop."""
 
     root: str
-    buckets: int = DEFAULT_BUCKETS
     fmt: str = DEFAULT_FORMAT
 
-    @property
-    def silver(self) -> str:
-        return f"{self.root}/silver"
+    def merge(self, drop: DataFrame, batch_id: str) -> None:
+        """Store the latest record per sample of ``drop``, in place of the batch's earlier attempt."""
+        overwrite_path(S.assess_latest(drop), f"{self.root}/{BATCH}={batch_id}", self.fmt)
 
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
-
-    def read_states(self, spark: SparkSession) -> DataFrame:
-        """Every sample's latest applied record, valid or not, with its bucket."""
+    def read_records(self, spark: SparkSession) -> DataFrame:
+        """Every stored record with its verdict; none before the first merge."""
         try:
-            df = spark.read.format(self.fmt).load(self.silver)
+            return read_path(spark, self.root, self.fmt).drop(BATCH)
         except AnalysisException:
-            df = spark.createDataFrame([], f"{_silver_ddl()}, {VALID} boolean, {BUCKET} int")
-        return df.filter(F.col(S.SAMPLE_ID).isNotNull()).select(*STATE_COLUMNS)
+            return S.with_validation(spark.createDataFrame([], RAW_DROP_SCHEMA))
 
     def read_silver(self, spark: SparkSession) -> DataFrame:
-        """The silver rows: samples whose latest applied record is valid."""
-        return self.read_states(spark).filter(F.col(VALID)).select(*S.SILVER_COLUMNS)
+        """The silver rows: samples whose latest record is valid."""
+        return S.silver_from_assessed(S.latest_records(self.read_records(spark)))
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.format(self.fmt).load(self.quarantine)
-
-    def write_buckets(self, states: DataFrame) -> None:
-        """Replace the buckets present in ``states``; each bucket is written by one task."""
-        (
-            states.repartition(BUCKET)
-            .write.format(self.fmt)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .save(self.silver)
-        )
-
-    def replace(self, silver: DataFrame) -> None:
-        """Replace the whole store with ``silver`` rows, all valid."""
-        rows = silver.select(*S.SILVER_COLUMNS).select(
-            "*", F.lit(True).alias(VALID), bucket_of(S.SAMPLE_ID, self.buckets).alias(BUCKET)
-        )
-        rows.repartition(BUCKET).write.format(self.fmt).mode("overwrite").partitionBy(BUCKET).save(self.silver)
-
-
-def _with_markers(rows: DataFrame, touched_ids: list[int]) -> DataFrame:
-    """``rows`` plus one all-NULL marker row per touched bucket."""
-    spark = rows.sparkSession
-    touched = spark.createDataFrame([(b,) for b in touched_ids], f"{BUCKET} int")
-    markers = touched.select(*[F.lit(None).cast(t).alias(c) for c, t in rows.dtypes if c != BUCKET], BUCKET)
-    return rows.unionByName(markers)
-
-
-def _winners(candidates: DataFrame, only_if_newer: bool) -> DataFrame:
-    """One state per sample: the drop's, or with ``only_if_newer`` the latest received."""
-    if only_if_newer:
-        # Later receipt wins; on a tie the stored state stays.
-        rank = [F.col(S.RECEIVED_AT).alias("_k1"), (F.lit(1) - F.col(_FROM_DROP)).alias("_k2")]
-    else:
-        rank = [F.col(_FROM_DROP).alias("_k1"), F.col(S.RECEIVED_AT).alias("_k2")]
-    others = [c for c in candidates.columns if c != S.SAMPLE_ID]
-    best = candidates.groupBy(S.SAMPLE_ID).agg(
-        F.max(F.struct(*rank, *[F.col(f"`{c}`").alias(c) for c in others])).alias("_w")
-    )
-    return best.select(S.SAMPLE_ID, *[F.col(f"_w.`{c}`").alias(c) for c in others])
-
-
-def upsert_silver(
-    store: SilverStore,
-    drop: DataFrame,
-    only_if_newer: bool = False,
-    batch_id: int | None = None,
-) -> DataFrame:
-    """Merge a raw drop into the silver store by ``sample_id``.
-
-    Each sample's latest record in the drop replaces its stored state; with
-    ``only_if_newer`` only when it was received later than the record
-    already applied (valid or not). Rejected records that take effect are
-    appended to the quarantine table; with a ``batch_id`` they replace that
-    batch's earlier quarantine rows instead, so a replayed batch adds nothing
-    twice. Returns the drop's latest records with their verdicts.
-    """
-    spark = drop.sparkSession
-    assessed = materialize(
-        S.assess_latest(drop).withColumn(BUCKET, bucket_of(S.SAMPLE_ID, store.buckets)), "changes"
-    )
-    # At most ``store.buckets`` small ints: a literal partition filter, so
-    # only the touched buckets' files are read and rewritten.
-    touched_ids = sorted(r[0] for r in assessed.select(BUCKET).distinct().collect())
-    if not touched_ids:
-        return assessed.drop(BUCKET)
-
-    incoming = S.typed_silver(assessed, assessed, keep=(BUCKET, "reason")).select(
-        *S.SILVER_COLUMNS, F.col("reason").isNull().alias(VALID), BUCKET, F.lit(1).alias(_FROM_DROP)
-    )
-    stored = (
-        store.read_states(spark)
-        .filter(F.col(BUCKET).isin(touched_ids))
-        .select(*STATE_COLUMNS, F.lit(0).alias(_FROM_DROP))
-    )
-    merged = materialize(_winners(stored.unionByName(incoming), only_if_newer), "merged")
-    store.write_buckets(_with_markers(merged.drop(_FROM_DROP), touched_ids))
-
-    applied_rejects = merged.filter((F.col(_FROM_DROP) == 1) & ~F.col(VALID)).select(S.SAMPLE_ID)
-    rejected = (
-        S.quarantine_from_assessed(assessed.drop(BUCKET))
-        .join(applied_rejects, S.SAMPLE_ID, "left_semi")
-        .withColumn("quarantined_at", F.current_timestamp())
-    )
-    if batch_id is None:
-        rejected.write.format(store.fmt).mode("append").save(store.quarantine)
-    else:
-        (
-            rejected.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-            .write.format(store.fmt)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .save(store.quarantine)
-        )
-    return assessed.drop(BUCKET)
+        """Each rejected record once, with the first reason."""
+        return S.quarantine_from_assessed(self.read_records(spark)).distinct()

@@ -60,7 +60,7 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     records per (lab, reason); a window over that small result gives each
     lab's total. A lab with no rejects has no row.
     """
-    assessed = S.assess_latest(raw_drop(spark, tables_dir)).select(
+    assessed = S.assess_latest(raw_drop(spark, tables_dir).select(*S.JUDGED_COLUMNS, "lab")).select(
         F.upper(F.trim("lab")).alias("lab"), "reason"
     )
     counts = assessed.groupBy("lab", "reason").agg(F.count(F.lit(1)).alias("n"))
@@ -174,8 +174,7 @@ def quarantine_rejected_samples(spark: SparkSession, tables_dir: str, workspace:
 def build_gold_features(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Replace the gold training table from the raw drop and return it."""
     paths = LayerPaths(workspace or new_workspace(spark, "gold"))
-    silver = S.clean_silver(raw_drop(spark, tables_dir))
-    return write_gold(silver, paths)
+    return write_gold(S.clean_gold(raw_drop(spark, tables_dir)), paths)
 
 
 def build_training_layers(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
@@ -194,7 +193,7 @@ def gold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     Jobs that train or split read the gold rows several times; writing
     them once computes them once and cuts the lineage back to the raw drop.
     """
-    return materialize(S.gold_features(S.clean_silver(raw_drop(spark, tables_dir))), "gold")
+    return materialize(S.clean_gold(raw_drop(spark, tables_dir)), "gold")
 
 
 # -- result SQL (DuckDB, tables as views) -------------------------------

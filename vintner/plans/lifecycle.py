@@ -35,12 +35,10 @@ STAGES = ("layers", "selection", "training", "scoring")
 SUMMARY_SCHEMA = "step int, stage string, rows bigint, detail string"
 
 
-def _versions_with(versions: DataFrame, new_row: DataFrame) -> DataFrame:
-    """The version table plus a newly registered version."""
-    added = new_row.drop("metrics").select(
-        "*", F.current_timestamp().alias("created_at"), F.lit(None).cast("string").alias("description")
-    )
-    return versions.unionByName(added, allowMissingColumns=True)
+def required_tags(policies: DataFrame, model_name: str) -> dict[str, str]:
+    """The tags a model's policy requires; the configured defaults where it has none."""
+    policy = policies.filter(F.col("model_name") == F.lit(model_name)).select("required_tags").first()
+    return dict(policy["required_tags"] or {}) if policy is not None else dict(M.DEFAULT_TAGS)
 
 
 def _runs_with(runs: DataFrame, new_runs: DataFrame) -> DataFrame:
@@ -63,7 +61,7 @@ def full_model_lifecycle(
     tables_dir: str,
     stages: Iterable[str] = STAGES,
     model_name: str = M.DEFAULT_MODEL_NAME,
-    tags: Mapping[str, str] = M.DEFAULT_TAGS,
+    tags: Mapping[str, str] | None = None,
     workspace: str | None = None,
 ) -> DataFrame:
     """Run the chosen stages in order; one summary row per stage that ran.
@@ -71,7 +69,8 @@ def full_model_lifecycle(
     ``layers`` writes bronze, silver and gold from the raw drop. ``selection``
     searches the penalty grid on the gold rows. ``training`` trains with the
     selected penalties (the configured defaults when selection is off),
-    registers the next version of ``model_name`` and tags it. ``scoring``
+    registers the next version of ``model_name`` and gives it ``tags`` (by
+    default those its model's policy requires). ``scoring``
     scores every incoming sample with the newly registered version, or with
     the model's newest 'None' version when training is off.
     """
@@ -100,11 +99,13 @@ def full_model_lifecycle(
         )
     versions, runs = t.read("model_versions"), t.read("tracking_runs")
     if "training" in chosen:
+        if tags is None:
+            tags = required_tags(t.read("tag_policies"), model_name)
         reg = M.train_and_register(
             spark, gold, versions, model_name, M.DEFAULT_EXPERIMENT, tags, alpha, l1_ratio, f"{ws}/training"
         )
         version = int(reg.version_row.first()["version"])
-        versions = _versions_with(versions, reg.version_row)
+        versions = reg.versions
         runs = _runs_with(runs, reg.run.record.to_frame(spark))
         summary.append(
             (len(summary) + 1, "training", reg.run.record.n_train, f"{model_name} v{version} run {reg.run.record.run_id}")
@@ -142,8 +143,7 @@ def retrain_and_release(
     ws = workspace or new_workspace(spark, "retrain-release")
     t = TableSet(spark, tables_dir)
     versions, runs, policies = t.read("model_versions"), t.read("tracking_runs"), t.read("tag_policies")
-    policy = policies.filter(F.col("model_name") == F.lit(model_name)).select("required_tags").first()
-    tags = dict(policy["required_tags"]) if policy is not None else dict(M.DEFAULT_TAGS)
+    tags = required_tags(policies, model_name)
     gold = build_layers(raw_drop(spark, tables_dir), f"{ws}/layers", "training")
     reg = M.train_and_register(
         spark, gold, versions, model_name, M.DEFAULT_EXPERIMENT, tags, alpha, l1_ratio, f"{ws}/training"
@@ -151,7 +151,7 @@ def retrain_and_release(
     new_version = int(reg.version_row.first()["version"])
     gate = run_release_gate(
         spark,
-        _versions_with(versions, reg.version_row),
+        reg.versions,
         policies,
         _runs_with(runs, reg.run.record.to_frame(spark)),
         t.read("holdout_samples"),

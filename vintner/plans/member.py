@@ -120,7 +120,6 @@ def train_member_spend_model(
     )
     train = wide.filter(~F.col("is_test"))
     test = wide.filter(F.col("is_test"))
-    # fit_grid picks the covariance-statistics pass for narrow models, MLlib otherwise.
     positional = fit_grid(train, slots, TARGET, [(alpha, l1_ratio)])[0]
     m = evaluate(test, positional.model, TARGET).first()
     fitted = replace(

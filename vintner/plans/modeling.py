@@ -31,6 +31,7 @@ from vintner.operators.transforms import select_features_label as _select_featur
 from vintner.plans import sqltext as Q
 from vintner.plans.layers import GOLD_SQL, gold_rows
 from vintner.plans.runs import RunRecord, append_run, append_runs
+from vintner.plans.versions import append_versions, version_table
 from vintner.session import new_workspace
 from vintner.sources.tables import TableSet
 
@@ -144,6 +145,7 @@ def register_run(
 class Registered:
     run: TrainingRun
     version_row: DataFrame
+    versions: DataFrame  # the version table with the new row
 
 
 def train_and_register(
@@ -159,15 +161,16 @@ def train_and_register(
 ) -> Registered:
     """Train on ``gold``, log the run, register the next version of ``model_name`` with ``tags``.
 
-    The run is appended to ``{workspace}/runs`` and the version row (stage
-    'None') to ``{workspace}/model_versions``; a single writer is assumed.
+    The run is appended to ``{workspace}/runs``. The version row (stage
+    'None') is appended to ``{workspace}/model_versions``, which begins as a
+    copy of ``versions`` and gives the next number.
     """
     ws = workspace or new_workspace(spark, "train-register")
     run = run_training(gold, experiment, alpha, l1_ratio)
     append_run(spark, run.record, f"{ws}/runs")
-    new = register_run(spark, versions, model_name, run, tags)
-    new.drop("metrics").write.mode("append").parquet(f"{ws}/model_versions")
-    return Registered(run, new)
+    table = version_table(versions, ws)
+    new = register_run(spark, table, model_name, run, tags)
+    return Registered(run, new, append_versions(table, new, ws))
 
 
 def train_register_model(
@@ -198,10 +201,8 @@ def search_on_gold(
 ) -> DataFrame:
     """Fit every (alpha, l1_ratio) on one shared split of ``gold``; mark the best by RMSE.
 
-    One distributed pass over the training rows computes the feature and
-    label means and covariances (``p^2`` numbers); every candidate is solved
-    from them on the driver, so the grid costs one pass however large it
-    is. All candidates are then scored on the test rows in a single scan.
+    The training rows are read twice, for their means and covariances,
+    however large the grid (see ``fit_grid``). All candidates are then scored on the test rows in a single scan.
     Each candidate is logged as a run and the best parameters are saved.
     Exact RMSE ties go to the larger alpha, then the larger l1_ratio.
     """

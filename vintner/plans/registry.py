@@ -18,7 +18,8 @@ from vintner.functions.metrics import rmse
 from vintner.operators import registry as R
 from vintner.plans import sqltext as Q
 from vintner.plans.runs import RunRecord, append_run
-from vintner.session import new_workspace
+from vintner.plans.versions import append_versions, version_table
+from vintner.session import materialize, new_workspace
 from vintner.sources.files import overwrite_path, read_path
 from vintner.sources.tables import TableSet
 
@@ -59,37 +60,29 @@ def resolve_model_version(spark: SparkSession, tables_dir: str, pins: Mapping[st
     return R.resolve_versions(t.read("model_versions"), t.read("tracking_runs"), pins)
 
 
-def _append_versions(spark: SparkSession, versions: DataFrame, new: DataFrame, workspace: str) -> DataFrame:
-    """Write the version table with ``new`` appended; return the new rows as stored.
-
-    The table read is never overwritten: the extended table is written to
-    ``{workspace}/model_versions``. A single writer is assumed.
-    """
-    overwrite_path(new, f"{workspace}/new_versions")
-    stored = read_path(spark, f"{workspace}/new_versions")
-    extended = versions.unionByName(
-        stored.select(*[c for c in stored.columns if c in versions.columns]), allowMissingColumns=True
-    )
-    overwrite_path(extended, f"{workspace}/model_versions")
-    return stored
-
-
 def assign_versions(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Register each experiment's best run as the next version of its model."""
+    ws = workspace or new_workspace(spark, "assign")
     t = TableSet(spark, tables_dir)
-    versions = t.read("model_versions")
+    versions = version_table(t.read("model_versions"), ws)
     new = R.assign_versions(R.best_runs(t.read("tracking_runs")), versions).select(
         "model_name", "version", "run_id", "stage", "tags"
     )
-    return _append_versions(spark, versions, new, workspace or new_workspace(spark, "assign"))
+    stored = materialize(new, "new-versions")
+    append_versions(versions, stored, ws)
+    return stored
 
 
 def register_best_model(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Best runs as new versions carrying their model's required tags."""
+    ws = workspace or new_workspace(spark, "register")
     t = TableSet(spark, tables_dir)
-    versions = t.read("model_versions")
-    new = R.register_best_models(t.read("tracking_runs"), versions, t.read("tag_policies"))
-    return _append_versions(spark, versions, new, workspace or new_workspace(spark, "register"))
+    versions = version_table(t.read("model_versions"), ws)
+    stored = materialize(
+        R.register_best_models(t.read("tracking_runs"), versions, t.read("tag_policies")), "new-versions"
+    )
+    append_versions(versions, stored, ws)
+    return stored
 
 
 def merge_tags(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:

@@ -54,11 +54,11 @@ def typed_measurements(prefix: str = "") -> str:
     return ",\n       ".join(cols)
 
 
-# Columns of a raw record after its id and receipt time, in table order.
-RAW_OTHER_COLUMNS = ("producer", "lab", "sampled_at", "colour", *MEASUREMENTS, "quality", "note")
+# Columns of a raw record after its id and receipt time, in the order of the tie-break.
+RAW_OTHER_COLUMNS = (*MEASUREMENTS, "quality", "lab", "producer", "sampled_at", "colour", "note")
 
 # Latest record per sample: the greatest received_at. Differing records that
-# share it are ordered by their other columns in table order, NULL lowest,
+# share it are ordered by their other columns in the order above, NULL lowest,
 # and the greatest is taken: the tie-break of the jobs' max(struct(...)).
 LATEST_RAW = (
     "(SELECT * FROM lab_samples_raw\n QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY received_at DESC, "

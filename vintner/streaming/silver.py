@@ -1,19 +1,19 @@
-"""Continuous silver upserts: each sample reflects its newest applied record.
-
-Every micro-batch is merged into the bucketed silver table by ``sample_id``
-(see ``vintner.operators.upsert``). A record takes effect only when it is
-newer than the one already applied for its sample, valid or not, so records
-may arrive in any order. Replaying a micro-batch after a failure changes
-nothing: the silver merge is keyed, the applied-record table is keyed, and
-quarantine rows are written per batch id, replacing any earlier attempt.
+"""Continuous silver upserts: each sample reflects its newest record.
+
+Every micro-batch is merged into the silver store by ``sample_id`` (see
+``vintner.operators.upsert``), so records may arrive in any order. A batch is
+stored under the stream's checkpoint and the batch's number: replaying it
+after a failure replaces what the failed attempt left.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vintner.operators.bronze import RAW_DROP_SCHEMA
-from vintner.operators.upsert import SilverStore, upsert_silver
+from vintner.operators.upsert import SilverStore
 from vintner.streaming.bronze import read_drops
 from vintner.streaming.runner import run
 
@@ -30,9 +30,11 @@ def stream_upsert_silver(
 ) -> DataFrame:
     """Merge the drops that arrived since the last run into silver; return silver."""
     drops = read_drops(spark, source, fmt, schema, max_files_per_trigger)
+    # Streams number their batches from 0, so the checkpoint tells them apart.
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_silver(store, batch, only_if_newer=True, batch_id=batch_id)
+        store.merge(batch, f"{stream}-{batch_id}")
 
     writer = drops.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     run(writer, processing_time)
