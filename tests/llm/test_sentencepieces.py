@@ -38,6 +38,7 @@ def test_documents_survive_the_round_trip(spark, library, tables):
     for i, text in enumerate(ODD_TEXTS):
         assert got[i].token_ids == library.encode(text or "")
         assert got[i].decoded == (text or "")
+    assert sorted(encode_texts(documents(spark), tables, with_decoded=True).collect()) == sorted(got.values())
 
 
 def test_ids_that_do_not_spell_text_decode_as_in_the_library(library, tables):

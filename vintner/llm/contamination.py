@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintner.llm.phrase_index import PhraseIndex
-from vintner.llm.text_bytes import flat_bytes, hash_words, slices, words
+from vintner.llm.text_bytes import flat_bytes, hash_words, map_batches, slices, words
 
 WINDOW = 13
 BLOCK_BYTES = 16 << 20
@@ -160,7 +160,7 @@ def find_passages(
     )
     schema = f"id {id_type}, text string, n_words long, hit_spans array<struct<first:int,last:int>>, item_ids array<long>"
     for phrases in benchmark_blocks(benchmark, item_col, item_text_col, block_bytes):
-        found = found.mapInArrow(_search_with(docs.sparkSession.sparkContext.broadcast(phrases)), schema)
+        found = map_batches(found, _search_with(docs.sparkSession.sparkContext.broadcast(phrases)), schema)
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
     return found.select(F.col("id").alias(id_col), "n_words", n_hit.alias("n_hit"), "hit_spans", "item_ids")
 

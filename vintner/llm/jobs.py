@@ -67,7 +67,7 @@ def encode_and_decode_documents(
     """Token ids of every document and the text they decode to, as counts and digests."""
     documents = TableSet(spark, tables_dir).documents if documents is None else documents
     tables = sentencepieces.PieceTables.load(piece_model_path())
-    decoded = sentencepieces.decode_texts(sentencepieces.encode_texts(documents, tables), tables)
+    decoded = sentencepieces.encode_texts(documents, tables, with_decoded=True)
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintner.llm.quality_model import BUCKET_BITS, SLICE_BYTES, features
-from vintner.llm.text_bytes import slices
+from vintner.llm.text_bytes import map_batches, slices
 from vintner.session import materialize
 
 PRIOR_ROWS = 20.0  # how many rows a wider group's rates are worth
@@ -87,7 +87,7 @@ def text_evidence(rows: DataFrame, model: TextModel) -> DataFrame:
                 yield part.select([f.name for f in rest]).append_column("evidence", lists)
 
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest)
-    return rows.mapInArrow(weigh, f"{types}, evidence array<double>")
+    return map_batches(rows, weigh, f"{types}, evidence array<double>")
 
 
 def as_probabilities(logs: Column) -> Column:

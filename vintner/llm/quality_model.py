@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vintner.llm.text_bytes import code_points, slices
+from vintner.llm.text_bytes import code_points, map_batches, slices
 
 BUCKET_BITS = 16
 DIMENSIONS = 8
@@ -182,7 +182,7 @@ def score_quality(
 
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(score, f"id {id_type}, score double").withColumnRenamed("id", id_col)
+    return map_batches(rows, score, f"id {id_type}, score double").withColumnRenamed("id", id_col)
 
 
 def drop_low_quality(
@@ -196,7 +196,7 @@ def drop_low_quality(
             for part in slices(batch, text_col, SLICE_BYTES):
                 yield part.filter(pa.array(shared.value.scores(part.column(text_col)) >= threshold))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_batches(docs, keep, docs.schema)
 
 
 def held_out(id_column: Column) -> Column:

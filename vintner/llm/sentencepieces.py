@@ -30,7 +30,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintner.llm.text_bytes import flat_bytes, slices
+from vintner.llm.text_bytes import flat_bytes, map_batches, slices
 
 SPACE = "▁"
 _NO_RANK = np.iinfo(np.int32).max
@@ -193,20 +193,23 @@ def _replace_byte(error: UnicodeDecodeError) -> tuple[str, int]:
     return "�", error.start + 1
 
 
-def encode_texts(docs: DataFrame, tables: PieceTables, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id and ``token_ids`` of every document."""
+def encode_texts(
+    docs: DataFrame, tables: PieceTables, id_col: str = "doc_id", text_col: str = "text", with_decoded: bool = False
+) -> DataFrame:
+    """The id and ``token_ids`` of every document, on request also ``decoded``, the text that they spell."""
     shared = docs.sparkSession.sparkContext.broadcast(tables)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), shared.value.encode(part.column("text"))], ["id", "token_ids"]
-                )
+                ids = shared.value.encode(part.column("text"))
+                found = pa.RecordBatch.from_arrays([part.column("id"), ids], ["id", "token_ids"])
+                yield found.append_column("decoded", shared.value.decode(ids)) if with_decoded else found
 
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(encode, f"id {id_type}, token_ids array<int>").withColumnRenamed("id", id_col)
+    schema = f"id {id_type}, token_ids array<int>" + (", decoded string" if with_decoded else "")
+    return map_batches(rows, encode, schema).withColumnRenamed("id", id_col)
 
 
 def decode_texts(encoded: DataFrame, tables: PieceTables) -> DataFrame:
@@ -215,9 +218,7 @@ def decode_texts(encoded: DataFrame, tables: PieceTables) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a in range(0, batch.num_rows, 1000):
-                part = batch.slice(a, 1000)
-                yield part.append_column("decoded", shared.value.decode(part.column("token_ids")))
+            yield batch.append_column("decoded", shared.value.decode(batch.column("token_ids")))
 
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decode, f"{types}, decoded string")
+    return map_batches(encoded, decode, f"{types}, decoded string")

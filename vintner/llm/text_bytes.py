@@ -8,18 +8,42 @@ by cutting batches by size; a single longer text is a slice of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
+ROWS_PER_BATCH = 1000
+_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 _STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_STEP, -1, 1 << 64)
 
 
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
+) -> DataFrame:
+    """``mapInArrow`` for rows with whole texts.
+
+    Spark holds several copies of each batch outside the JVM's heap, so the
+    session's batches are lowered to ``ROWS_PER_BATCH`` rows, and tasks return
+    the memory that Arrow keeps for reuse.
+    """
+    conf = rows.sparkSession.conf
+    if not 0 < int(conf.get(_ROWS_SETTING)) <= ROWS_PER_BATCH:
+        conf.set(_ROWS_SETTING, str(ROWS_PER_BATCH))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """``batch`` cut into runs of rows whose texts hold about ``max_bytes``."""
     if batch.num_rows == 0:
