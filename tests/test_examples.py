@@ -132,7 +132,7 @@ def test_vocabulary_keeps_case_distinct_values(spark):
 ])
 def test_scaler_uses_population_deviation(spark, values, mean, scale, scaled):
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    enc = FE.Encoded(("x",), (F.col("x"),))
+    enc = FE.Encoded(("x",), F.array(F.col("x")))
     stats = FE.fit_scaler(df, enc)
     row = stats.first()
     assert row["mean"] == pytest.approx(mean) and row["scale"] == pytest.approx(scale, abs=1e-6)
@@ -340,7 +340,7 @@ def test_constant_values_count_as_constant_in_any_partitioning(spark, value):
     from vintner.operators.features import Encoded, fit_scaler
 
     df = spark.range(0, 700, numPartitions=7).select(F.lit(value).alias("x"), F.lit(value + 1).alias("p"))
-    features = Encoded(("x",), (F.col("x"),))
+    features = Encoded(("x",), F.array(F.col("x")))
     assert fit_scaler(df.select("x"), features).first()["scale"] == 1.0
     assert df.select(r2("x", "p")).first()[0] == 0.0
     assert df.select(r2("x", "x")).first()[0] == 1.0

@@ -23,6 +23,7 @@ CASES = {
     "quarantine_summary": (L.quarantine_summary, L.QUARANTINE_SUMMARY_SQL),
     "build_gold_features": (L.build_gold_features, L.GOLD_SQL),
     "build_training_layers": (L.build_training_layers, L.GOLD_SQL),
+    "build_layers_with_own_steps": (L.build_layers_with_own_steps, L.OWN_STEPS_GOLD_SQL),
     "build_scoring_layers": (L.build_scoring_layers, L.SCORING_GOLD_SQL),
     "save_table_overwrite": (ST.save_table_overwrite, ST.HOLDOUT_ROWS_SQL),
     "take_sample": (SC.take_sample, SC.FIRST_HOLDOUT_ROWS_SQL),

@@ -86,6 +86,25 @@ def prediction_column(model: LinearModel, available: Sequence[str]) -> Column:
     return expr
 
 
+def struct_prediction(model: Column, columns: Sequence[str], source: str | None = None) -> Column:
+    """The prediction of a model held in a column of ``MODEL_SCHEMA``, for rows with different models.
+
+    Summed in the order of the model's features, like ``prediction_column``.
+    NULL when the model is, or when a feature is NULL or not among ``columns``,
+    the numeric columns to predict from. ``source`` is the alias of their rows.
+    """
+    prefix = f"{source}." if source else ""
+    values = {c: F.col(f"{prefix}`{c}`").cast("double") for c in columns}
+    for name, parts in DERIVED_FEATURES.items():
+        if name not in values and all(p in values for p in parts):
+            values[name] = sum((values[p] for p in parts[1:]), values[parts[0]])
+    entries = [x for name, v in values.items() for x in (F.lit(name), v)]
+    terms = F.zip_with(
+        model["features"], model["coefficients"], lambda f, w: w * F.try_element_at(F.create_map(*entries), f)
+    )
+    return F.aggregate(terms, model["intercept"], lambda total, term: total + term)
+
+
 def prediction_udf(model: LinearModel, result_type: str = "double"):
     """A pandas UDF applying ``model`` to its feature columns, in model order.
 

@@ -2,7 +2,8 @@
 
 One-hot encoding and scaling are split into a fit step that produces a small
 state table (the vocabulary; the per-feature mean and scale) and an apply step
-that inlines that state as literals in one ``select``. The state is computed
+that holds that state as literal arrays in one ``select``, so the plan does not
+widen with the number of categories. The state is computed
 by distributed aggregation and is bounded by the number of features, never by
 the number of rows, so only it reaches the driver. Freezing the vocabulary at
 fit time keeps the encoded columns identical between training and new data:
@@ -11,7 +12,8 @@ an unseen value encodes as all zeros and adds no column.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,23 +22,22 @@ from pyspark.sql import functions as F
 from vintner.operators.splits import DEFAULT_SEED, DEFAULT_TEST_FRACTION, train_test_split
 from vintner.operators.transforms import select_id_target_features
 
-# Above this many distinct values a column is not treated as categorical:
-# encoding it would make an unreasonably wide plan.
-DEFAULT_MAX_CATEGORIES = 1000
-
 
 def _q(name: str):
     return F.col(f"`{name}`")
 
 
+def _literal(value: list, type_: str) -> Column:
+    """A list as one literal, which keeps plans small however long it is."""
+    return F.from_json(F.lit(json.dumps(value)), type_)
+
+
 def categorical_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """String columns, in table order, except ``exclude``."""
     return [c for c, t in df.dtypes if t == "string" and c not in exclude]
 
 
-def category_vocabulary(
-    df: DataFrame, columns: Sequence[str], max_categories: int = DEFAULT_MAX_CATEGORIES
-) -> DataFrame:
+def category_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, value, position, indicator, n_rows)`` per distinct non-NULL value.
 
     Positions rank values within a column in ascending byte order. The count
@@ -73,48 +74,39 @@ class Vocabulary:
     values: dict[str, tuple[str, ...]]
 
     @classmethod
-    def collect(cls, vocab: DataFrame, columns: Sequence[str], max_categories: int = DEFAULT_MAX_CATEGORIES) -> Vocabulary:
+    def collect(cls, vocab: DataFrame, columns: Sequence[str]) -> Vocabulary:
         rows = vocab.select("column_name", "value", "position").collect()
         by_col: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
         for r in rows:
             if r["column_name"] in by_col:
                 by_col[r["column_name"]].append((r["position"], r["value"]))
-        values = {}
-        for c, items in by_col.items():
-            if len(items) > max_categories:
-                raise ValueError(
-                    f"column {c!r} has {len(items)} distinct values, above the cap of {max_categories}"
-                )
-            values[c] = tuple(v for _, v in sorted(items))
-        return cls(tuple(columns), values)
+        return cls(tuple(columns), {c: tuple(v for _, v in sorted(items)) for c, items in by_col.items()})
 
     def indicator_names(self) -> list[str]:
         return [f"{c}_{v}" for c in self.columns for v in self.values[c]]
 
-    def indicator_columns(self) -> list[Column]:
-        """One 0/1 expression per vocabulary value; NULL or unseen gives 0.0."""
-        return [
-            F.when(_q(c).cast("string") == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0))
-            for c in self.columns
-            for v in self.values[c]
-        ]
+    def indicators(self, column: str) -> Column:
+        """A 0/1 array with one entry per value of ``column``; NULL or unseen gives zeros."""
+        values = _literal(list(self.values[column]), "array<string>")
+        given = _q(column).cast("string")
+        return F.transform(values, lambda v: F.when(given == v, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
 @dataclass(frozen=True)
 class Encoded:
-    """Ordered encoded features as ``(name, expression)`` pairs.
+    """Ordered encoded features: their names, and one array column of their values.
 
     Indicator names are built from data values, so two of them may differ
     only in case ('preferred_colour_Red', 'preferred_colour_red'). Spark
     resolves column names case-insensitively by default, so encoded features
-    are carried as expressions and addressed by position, never by name.
+    are addressed by position, never by name.
     """
 
     names: tuple[str, ...]
-    columns: tuple[Column, ...]
+    values: Column
 
     def as_array(self) -> Column:
-        return F.array(*[c.cast("double") for c in self.columns]).cast("array<double>")
+        return self.values
 
 
 def encode(df: DataFrame, vocabulary: Vocabulary, exclude: Sequence[str] = ()) -> Encoded:
@@ -126,48 +118,33 @@ def encode(df: DataFrame, vocabulary: Vocabulary, exclude: Sequence[str] = ()) -
     names = kept + vocabulary.indicator_names()
     if len(set(names)) != len(names):
         raise ValueError("an indicator name collides with an existing column")
-    return Encoded(tuple(names), tuple([_q(c).cast("double") for c in kept] + vocabulary.indicator_columns()))
-
-
-def one_hot_encode(df: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ()) -> DataFrame:
-    """``keep`` columns, then ``features`` (encoded values) and ``feature_names``."""
-    enc = encode(df, vocabulary, exclude=keep)
-    return df.select(
-        *[_q(c) for c in keep],
-        enc.as_array().alias("features"),
-        F.array(*[F.lit(n) for n in enc.names]).cast("array<string>").alias("feature_names"),
-    )
+    numbers = F.array(*[_q(c).cast("double") for c in kept]).cast("array<double>")
+    return Encoded(tuple(names), F.concat(numbers, *[vocabulary.indicators(c) for c in vocabulary.columns]))
 
 
 def fit_scaler(df: DataFrame, features: Encoded) -> DataFrame:
-    """``(feature, position, n, mean, scale)`` in one aggregation pass.
+    """``(feature, position, n, mean, scale)``, aggregated by position in one pass.
 
     ``scale`` is the population standard deviation, or 1.0 for a constant
-    feature; a feature without values has NULL mean and scale. All features
-    are aggregated together, so the pass shuffles one row per task.
+    feature; a feature without values has NULL mean and scale. Each task
+    shuffles one row per feature.
     """
     if not features.names:
         raise ValueError("no features to scale")
-    aggs = []
-    for i, x in enumerate(features.columns):
-        x = x.cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.when(F.min(x) == F.max(x), 1.0).otherwise(F.stddev_pop(x)).alias(f"s{i}")]
-    one = df.agg(*aggs)
-    entries = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(f).alias("feature"),
-                    F.lit(i + 1).alias("position"),
-                    F.col(f"n{i}").alias("n"),
-                    F.col(f"m{i}").alias("mean"),
-                    F.col(f"s{i}").alias("scale"),
-                )
-                for i, f in enumerate(features.names)
-            ]
+    x = F.col("x")
+    fitted = (
+        df.select(F.posexplode(features.as_array()).alias("i", "x"))
+        .groupBy("i")
+        .agg(
+            F.count(x).alias("n"),
+            F.avg(x).alias("mean"),
+            F.when(F.min(x) == F.max(x), 1.0).otherwise(F.stddev_pop(x)).alias("scale"),
         )
     )
-    return one.select(entries.alias("e")).select("e.*")
+    named = df.sparkSession.createDataFrame(list(enumerate(features.names)), "i int, feature string")
+    return named.join(fitted, "i", "left").select(
+        "feature", (F.col("i") + 1).alias("position"), F.coalesce("n", F.lit(0)).alias("n"), "mean", "scale"
+    )
 
 
 @dataclass(frozen=True)
@@ -185,27 +162,29 @@ class ScalerState:
             tuple(r["scale"] for r in rows),
         )
 
-    def scaled(self, features: Encoded) -> list[Column]:
-        """``(x - mean) / scale`` per feature, matched to the statistics by name."""
-        by_name = dict(zip(features.names, features.columns))
-        missing = [f for f in self.features if f not in by_name]
+    def scaled(self, features: Encoded) -> Column:
+        """``(x - mean) / scale`` per feature in the order of the statistics, matched by name.
+
+        The encoded values are read from the column ``_encoded``.
+        """
+        place = {name: i for i, name in enumerate(features.names)}
+        missing = [f for f in self.features if f not in place]
         if missing:
             raise ValueError(f"the statistics name features the input lacks: {missing}")
-        cols = []
-        for f, m, s in zip(self.features, self.means, self.scales):
-            if m is None or s is None:
-                cols.append(F.lit(None).cast("double"))
-            else:
-                cols.append((by_name[f].cast("double") - F.lit(float(m))) / F.lit(float(s)))
-        return cols
+        state = _literal(
+            [{"i": place[f], "mean": m, "scale": s} for f, m, s in zip(self.features, self.means, self.scales)],
+            "array<struct<i:int,mean:double,scale:double>>",
+        )
+        return F.transform(state, lambda s: (F.get(F.col("_encoded"), s["i"]) - s["mean"]) / s["scale"])
 
 
 def apply_scaler(df: DataFrame, features: Encoded, state: ScalerState, keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` columns, then ``features`` = scaled values in position order and their names."""
-    return df.select(
+    encoded = df.select(*[_q(c) for c in keep], features.as_array().alias("_encoded"))
+    return encoded.select(
         *[_q(c) for c in keep],
-        F.array(*state.scaled(features)).cast("array<double>").alias("features"),
-        F.array(*[F.lit(f) for f in state.features]).cast("array<string>").alias("feature_names"),
+        state.scaled(features).alias("features"),
+        _literal(list(state.features), "array<string>").alias("feature_names"),
     )
 
 
@@ -223,23 +202,25 @@ def prepare_features(
     target: str = "target",
     seed: int = DEFAULT_SEED,
     test_fraction: float = DEFAULT_TEST_FRACTION,
-    max_categories: int = DEFAULT_MAX_CATEGORIES,
+    store: Callable[[DataFrame, str], DataFrame] = lambda table, name: table,
 ) -> PreparedFeatures:
     """Fit vocabulary and scaler on training rows; encode and scale every row.
 
     Rows are split by the seeded hash of ``id_col``. Returns the prepared rows
     ``(id, target, is_test, features, feature_names)`` and the fitted state
-    tables, which callers store to apply the same encoding to new data.
+    tables. ``store`` takes each of these with its name (``vocabulary``,
+    ``scaler``) and returns the table to read it from: a caller that writes them
+    computes them once and can apply the same encoding to new data.
     """
     base = select_id_target_features(df, id_col, target)
     split = train_test_split(base, id_col, seed, test_fraction).drop("h")
     feature_cols = [c for c in base.columns if c not in (id_col, target)]
     cats = categorical_columns(base.select(*feature_cols))
     train = split.filter(~F.col("is_test"))
-    vocab_df = category_vocabulary(train, cats, max_categories)
-    vocab = Vocabulary.collect(vocab_df, cats, max_categories)
+    vocab_df = store(category_vocabulary(train, cats), "vocabulary")
+    vocab = Vocabulary.collect(vocab_df, cats)
     encoded = encode(split, vocab, exclude=(id_col, target, "is_test"))
-    stats_df = fit_scaler(train, encoded)
+    stats_df = store(fit_scaler(train, encoded), "scaler")
     state = ScalerState.collect(stats_df)
     rows = apply_scaler(split, encoded, state, keep=[id_col, target, "is_test"])
     return PreparedFeatures(rows, vocab_df, stats_df, tuple(encoded.names))

@@ -9,6 +9,7 @@ executor recomputes at most one layer.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +24,13 @@ from vintner.sources.tables import TableSet
 
 RAW_TABLE = "lab_samples_raw"
 
+# A user's own step: a table in, a table out.
+Step = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(table: DataFrame) -> DataFrame:
+    return table
+
 
 def raw_drop(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """The raw lab drop of a folder of tables, read as a raw file."""
@@ -107,7 +115,9 @@ def write_bronze(raw: DataFrame, paths: LayerPaths, fmt: str = DEFAULT_FORMAT) -
     return read_path(raw.sparkSession, paths.bronze, fmt)
 
 
-def write_silver(source: DataFrame, paths: LayerPaths, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+def write_silver(
+    source: DataFrame, paths: LayerPaths, fmt: str = DEFAULT_FORMAT, clean: Step = unchanged
+) -> DataFrame:
     """Replace silver and append rejected samples to the quarantine table.
 
     The latest-record assessment is written once to the layer folder, so
@@ -115,7 +125,7 @@ def write_silver(source: DataFrame, paths: LayerPaths, fmt: str = DEFAULT_FORMAT
     shuffles of the raw records.
     """
     assessed = materialize(S.assess_latest(source), "assessed", paths.workspace)
-    overwrite_path(S.silver_from_assessed(assessed), paths.silver, fmt)
+    overwrite_path(clean(S.silver_from_assessed(assessed)), paths.silver, fmt)
     append_table(
         S.quarantine_from_assessed(assessed).withColumn("quarantined_at", F.current_timestamp()),
         paths.quarantine,
@@ -124,27 +134,39 @@ def write_silver(source: DataFrame, paths: LayerPaths, fmt: str = DEFAULT_FORMAT
     return read_path(source.sparkSession, paths.silver, fmt)
 
 
-def write_gold(silver: DataFrame, paths: LayerPaths, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    overwrite_path(S.gold_features(silver), paths.gold, fmt)
+def write_gold(
+    silver: DataFrame, paths: LayerPaths, fmt: str = DEFAULT_FORMAT, add_features: Step = unchanged
+) -> DataFrame:
+    overwrite_path(add_features(S.gold_features(silver)), paths.gold, fmt)
     return read_path(silver.sparkSession, paths.gold, fmt)
 
 
-def build_layers(raw: DataFrame, workspace: str, mode: str = "training", fmt: str = DEFAULT_FORMAT) -> DataFrame:
+def build_layers(
+    raw: DataFrame,
+    workspace: str,
+    mode: str = "training",
+    fmt: str = DEFAULT_FORMAT,
+    clean: Step = unchanged,
+    add_features: Step = unchanged,
+) -> DataFrame:
     """Write bronze, silver and gold in order and return the gold rows.
 
     ``mode='training'`` keeps samples with valid measurements and quality;
     ``mode='scoring'`` keeps samples whose measurements parse, whatever the
-    label. Any failure stops the job before later layers are written.
+    label. ``clean`` turns the typed silver rows into the silver table, and
+    ``add_features`` the gold rows into the gold table; both may drop rows and
+    add, change or drop columns. Any failure stops the job before later layers
+    are written.
     """
     paths = LayerPaths(workspace)
     bronze = write_bronze(raw, paths, fmt)
     if mode == "training":
-        silver = write_silver(bronze, paths, fmt)
-        return write_gold(silver, paths, fmt)
+        silver = write_silver(bronze, paths, fmt, clean)
+        return write_gold(silver, paths, fmt, add_features)
     if mode == "scoring":
-        overwrite_path(S.scoring_silver(bronze), paths.silver, fmt)
+        overwrite_path(clean(S.scoring_silver(bronze)), paths.silver, fmt)
         silver = read_path(raw.sparkSession, paths.silver, fmt)
-        overwrite_path(S.scoring_gold(silver), paths.gold, fmt)
+        overwrite_path(add_features(S.scoring_gold(silver)), paths.gold, fmt)
         return read_path(raw.sparkSession, paths.gold, fmt)
     raise ValueError(f"mode must be 'training' or 'scoring', got {mode!r}")
 
@@ -182,6 +204,28 @@ def build_training_layers(spark: SparkSession, tables_dir: str, workspace: str |
     return build_layers(raw_drop(spark, tables_dir), workspace or new_workspace(spark, "train-layers"), "training")
 
 
+def keep_plausible_density(silver: DataFrame) -> DataFrame:
+    """Silver samples with a density that wine can have."""
+    return silver.filter(F.col("density").between(0.9, 1.1))
+
+
+def add_bound_sulfur_dioxide(gold: DataFrame) -> DataFrame:
+    """Gold rows with the sulfur dioxide that is not free."""
+    return gold.withColumn("bound_sulfur_dioxide", F.col("total_sulfur_dioxide") - F.col("free_sulfur_dioxide"))
+
+
+def build_layers_with_own_steps(
+    spark: SparkSession,
+    tables_dir: str,
+    clean: Step = keep_plausible_density,
+    add_features: Step = add_bound_sulfur_dioxide,
+    workspace: str | None = None,
+) -> DataFrame:
+    """Bronze, silver and gold in training mode with a cleaning and a feature step of the user's."""
+    ws = workspace or new_workspace(spark, "own-layers")
+    return build_layers(raw_drop(spark, tables_dir), ws, clean=clean, add_features=add_features)
+
+
 def build_scoring_layers(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Bronze, silver and gold in scoring mode; returns the feature rows."""
     return build_layers(raw_drop(spark, tables_dir), workspace or new_workspace(spark, "score-layers"), "scoring")
@@ -233,6 +277,9 @@ FROM (
 GOLD_SQL = f"""SELECT sample_id, {', '.join(Q.MEASUREMENTS)}, total_acidity, quality
 FROM ({SILVER_SQL})"""
 
+OWN_STEPS_GOLD_SQL = f"""SELECT *, total_sulfur_dioxide - free_sulfur_dioxide AS bound_sulfur_dioxide
+FROM ({GOLD_SQL}) WHERE density BETWEEN 0.9 AND 1.1"""
+
 SCORING_GOLD_SQL = f"""SELECT sample_id,
        {Q.typed_measurements()}
 FROM {Q.LATEST_RAW}

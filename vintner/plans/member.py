@@ -85,11 +85,11 @@ def prepare_features(spark: SparkSession, tables_dir: str, workspace: str | None
     The vocabulary and statistics are stored next to the prepared rows so
     new data can be encoded the same way.
     """
-    ws = workspace or new_workspace(spark, "prepare")
-    prepared = FE.prepare_features(members(spark, tables_dir), ID_COL, TARGET)
-    overwrite_path(prepared.vocabulary, f"{ws}/vocabulary")
-    overwrite_path(prepared.statistics, f"{ws}/scaler")
-    return prepared.rows
+    return _prepare(members(spark, tables_dir), workspace or new_workspace(spark, "prepare")).rows
+
+
+def _prepare(df: DataFrame, ws: str) -> FE.PreparedFeatures:
+    return FE.prepare_features(df, ID_COL, TARGET, store=lambda table, name: _store(table, f"{ws}/{name}"))
 
 
 def train_member_spend_model(
@@ -99,14 +99,27 @@ def train_member_spend_model(
     l1_ratio: float = DEFAULT_L1_RATIO,
     experiment: str = "/Shared/member-spend/train",
     workspace: str | None = None,
+) -> DataFrame:
+    """Fit an elastic net of spend on all members (see ``fit_spend_model``)."""
+    ws = workspace or new_workspace(spark, "member-model")
+    return fit_spend_model(members(spark, tables_dir), ws, alpha, l1_ratio, experiment)
+
+
+def fit_spend_model(
+    df: DataFrame,
+    ws: str,
+    alpha: float = DEFAULT_ALPHA,
+    l1_ratio: float = DEFAULT_L1_RATIO,
+    experiment: str = "/Shared/member-spend/train",
 ) -> DataFrame:
     """Fit an elastic net of member spend on prepared features; held-out metrics.
 
     Rows with a NULL feature are left out of fitting and evaluation. The
-    run (params, metrics, model) is appended to the runs table.
+    vocabulary, the scaler statistics and the run (params, metrics, model) are
+    stored under ``ws``, where ``score_new_members`` finds them.
     """
-    ws = workspace or new_workspace(spark, "member-model")
-    prepared = FE.prepare_features(members(spark, tables_dir), ID_COL, TARGET)
+    spark = df.sparkSession
+    prepared = _prepare(df, ws)
     names = list(prepared.feature_names)
     # Encoded names may differ only in case, which Spark's case-insensitive
     # resolution cannot tell apart: fit on positional columns, then label the
@@ -145,6 +158,24 @@ def train_member_spend_model(
     )
 
 
+def score_new_members(new: DataFrame, ws: str) -> DataFrame:
+    """Prepare and score new members with the state that ``fit_spend_model`` stored under ``ws``.
+
+    Nothing is refitted. A category that the vocabulary lacks gives zeros and
+    adds no feature. A NULL number stays NULL, and so does its member's prediction.
+    """
+    vocabulary, statistics, runs = (read_path(new.sparkSession, f"{ws}/{t}") for t in ("vocabulary", "scaler", "runs"))
+    model = LinearModel.from_row(runs.orderBy(F.desc("start_time")).select("model").first()["model"])
+    state = FE.ScalerState.collect(statistics)
+    if model.features != state.features:
+        raise ValueError("the stored model and statistics have different features")
+    categories = FE.categorical_columns(new, exclude=(ID_COL, TARGET))
+    encoded = FE.encode(new, FE.Vocabulary.collect(vocabulary, categories), exclude=(ID_COL, TARGET))
+    prepared = FE.apply_scaler(new, encoded, state, keep=[ID_COL])
+    terms = F.zip_with("features", model.as_column()["coefficients"], lambda x, w: w * x)
+    return prepared.withColumn("prediction", F.aggregate(terms, F.lit(model.intercept), lambda total, t: total + t))
+
+
 # -- result SQL (DuckDB, tables as views) -------------------------------
 
 ID_TARGET_FEATURES_SQL = """SELECT email_uid, target, tenure_months, orders_12m, avg_order_value,
