@@ -6,6 +6,10 @@ text again, and its turns are compared with the source. Turns that come back
 changed hold something the format reads as its own; they are escaped and the
 conversation is rendered again, until it comes back identical.
 
+The parser takes every ``<|im_start|>`` and ``<|im_end|>`` for a mark, wherever
+it stands, as a tokenizer does. So the rendered text holds one pair of marks for
+each turn and no others.
+
 Escaping puts a backslash between ``<`` and ``|``. Text that already has
 backslashes there gets one more, and parsing takes one away.
 
@@ -25,7 +29,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
-TURN = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.DOTALL)
+NO_MARK = r"<(?!\|im_(?:start|end)\|>)"
+TURN = re.compile(
+    rf"<\|im_start\|>([^<\n]*+(?:{NO_MARK}[^<\n]*+)*+)\n([^<]*+(?:{NO_MARK}[^<]*+)*+)<\|im_end\|>\n"
+)
 LEARNED_ROLE = "assistant"
 
 Turns = list[tuple[str, str]]
