@@ -125,7 +125,8 @@ def identify_page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         host.alias("host"),
     )
     model = language.fit_text_model(t.documents)
-    return language.identify_languages(rows, model, new_workspace(spark, "languages")).withColumnRenamed("id", "page_id")
+    found = language.identify_languages(rows, model, new_workspace(spark, "languages"))
+    return found.select(F.col("id").alias("page_id"), "language", "probability")
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

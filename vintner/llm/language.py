@@ -12,7 +12,13 @@ text, and its probabilities are added up per declared language, suffix and
 host. Only short rows without texts are shuffled, and sums are formed before
 the shuffle, so a host with a third of all rows is no burden.
 
-Defined results: a null or empty text is judged by the other evidence alone. A
+The probabilities only weigh the known languages against each other. Whether a
+text is in one of them at all is a question of its own: ``familiar`` is false
+where a background that has all features equally often explains the text clearly
+better than any known language, as with other languages and strings of symbols.
+
+Defined results: a null or empty text is judged by the other evidence alone and
+counts as familiar. A
 missing declaration, suffix or host is a value like any other. Without any
 training text the language is null and its probability 0. Rows are returned
 once each, repeated ones alike. Other columns are neither read nor returned.
@@ -35,6 +41,10 @@ from vintner.session import materialize
 PRIOR_ROWS = 20.0  # how many rows a wider group's rates are worth
 # Neighbouring features repeat each other, so each counts for less than a whole.
 TEXT_WEIGHT = 0.2
+# By how much the background must win per feature. Text in capitals is rare in samples and loses by up to half of one.
+CLEARLY = 0.5
+# And by how much more over the whole text, since a word or two decide nothing.
+IN_ALL = 20.0
 
 
 @dataclass(frozen=True)
@@ -42,10 +52,15 @@ class TextModel:
     languages: list[str]
     log_chance: np.ndarray  # one row per feature bucket, one column per language
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
+    def weigh(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's log likelihood by language, and whether it may be in one of them."""
         text, bucket = features(texts)
         columns = [np.bincount(text, self.log_chance[bucket, k], len(texts)) for k in range(len(self.languages))]
-        return TEXT_WEIGHT * np.stack(columns, axis=1) if columns else np.zeros((len(texts), 0))
+        if not columns:
+            return np.zeros((len(texts), 0)), np.ones(len(texts), bool)
+        found = np.stack(columns, axis=1)
+        least = -(BUCKET_BITS * np.log(2) + CLEARLY) * np.bincount(text, minlength=len(texts))
+        return TEXT_WEIGHT * found, found.max(axis=1) >= least - IN_ALL
 
 
 def fit_text_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_rows: int = 4000) -> TextModel:
@@ -74,20 +89,21 @@ def fit_text_model(labelled: DataFrame, text_col: str = "text", lang_col: str =
 
 
 def text_evidence(rows: DataFrame, model: TextModel) -> DataFrame:
-    """``rows`` with ``evidence``, the log likelihood of each language, in place of ``text``."""
+    """``rows`` with ``evidence``, the log likelihood of each language, and ``familiar`` in place of ``text``."""
     shared = rows.sparkSession.sparkContext.broadcast(model)
     rest = [f for f in rows.schema if f.name != "text"]
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
-                found = shared.value.log_likelihoods(part.column("text"))
+                found, familiar = shared.value.weigh(part.column("text"))
                 bounds = np.arange(part.num_rows + 1, dtype=np.int32) * found.shape[1]
                 lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(found.ravel()))
-                yield part.select([f.name for f in rest]).append_column("evidence", lists)
+                kept = part.select([f.name for f in rest]).append_column("evidence", lists)
+                yield kept.append_column("familiar", pa.array(familiar))
 
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest)
-    return map_batches(rows, weigh, f"{types}, evidence array<double>")
+    return map_batches(rows, weigh, f"{types}, evidence array<double>, familiar boolean")
 
 
 def as_probabilities(logs: Column) -> Column:
@@ -112,11 +128,15 @@ def smoothed(own: Column, wider: Column) -> Column:
 
 
 def identify_languages(rows: DataFrame, model: TextModel, work: str) -> DataFrame:
-    """``id``, ``language`` and ``probability`` for rows of ``id``, ``text``, ``declared``, ``suffix`` and ``host``."""
+    """``id``, ``language``, ``probability`` and ``familiar``.
+
+    ``rows`` have ``id``, ``text``, ``declared``, ``suffix`` and ``host``.
+    """
     n = len(model.languages)
     known = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("declared", "suffix", "host")]
     if not n:
-        return rows.select("id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"))
+        nothing = [F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability")]
+        return rows.select("id", *nothing, F.lit(True).alias("familiar"))
     weighed = text_evidence(rows.select("id", "text", *known), model)
     weighed = materialize(weighed.withColumn("p", as_probabilities(F.col("evidence"))), "evidence", work)
 
@@ -141,9 +161,12 @@ def identify_languages(rows: DataFrame, model: TextModel, work: str) -> DataFram
         + F.log(F.get("says", k) + small)
         - F.log(F.get(everywhere, k) + small),
     )
-    judged = joined.select("id", as_probabilities(logs).alias("p"))
+    judged = joined.select("id", as_probabilities(logs).alias("p"), "familiar")
     names = F.array(*[F.lit(x) for x in model.languages])
     best = F.array_max("p")
     return judged.select(
-        "id", F.get(names, F.array_position("p", best).cast("int") - 1).alias("language"), best.alias("probability")
+        "id",
+        F.get(names, F.array_position("p", best).cast("int") - 1).alias("language"),
+        best.alias("probability"),
+        "familiar",
     )
