@@ -18,9 +18,12 @@ from vintner.llm import (
     language,
     line_rules,
     main_text,
+    manifest,
     near_duplicates,
+    near_vectors,
     quality_model,
     sentencepieces,
+    source_divergence,
     warc,
 )
 from vintner.llm.host_reputation import Rule
@@ -176,3 +179,33 @@ def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = TableSet(spark, tables_dir).pages
     found = main_text.extract_main_text(pages, main_text.fit_labeller(pages))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def check_against_manifest(documents: DataFrame) -> DataFrame:
+    """Fold every document, with its text as received, up to the root of the documents' manifest.
+
+    ``text`` is what the manifest was made of, ``received_text`` what came back.
+    """
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    rows = documents.select(
+        "doc_id",
+        "lang",
+        manifest.digest_of([*fields, F.col("text")]).alias("leaf"),
+        manifest.digest_of([*fields, F.col("received_text")]).alias("received"),
+    )
+    proven = manifest.prove_rows(rows, leaf="leaf", tree="lang", order="doc_id")
+    folded = manifest.folded_root(F.col("received"), F.col("siblings"))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("siblings")).alias("proof_sha256"),
+        folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def link_similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of embeddings of one label with a cosine of 0.98 or more."""
+    return near_vectors.link_near_vectors(TableSet(spark, tables_dir).embeddings, threshold=0.98)
+
+
+def audit_source_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the vocabulary of each source lies from others of its language, and its most telling terms."""
+    return source_divergence.audit_sources(TableSet(spark, tables_dir).documents)
