@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+import pytest
+
 from tests.llm.rows import ODD_TEXTS, documents
 from vintner.llm import quality_model as q
 
@@ -54,3 +57,11 @@ def test_the_sample_is_bounded_even_when_an_id_repeats(spark):
     docs, labels = labelled(spark, 50, 5)
     repeated = docs.selectExpr("cast(1 as long) as doc_id", "text")
     assert q.sample_labelled(repeated, labels, max_rows=7).count() == 7
+
+
+def test_a_score_depends_on_its_own_text_only(spark):
+    docs, labels = labelled(spark, 100, 6)
+    model = q.fit_on_tables(docs, labels)
+    text = "ka kalo mi"
+    alone = model.scores(pa.array([text]))[0]
+    assert (model.scores(pa.array(["lomi ka", text, None, "mi"]))[1]) == pytest.approx(alone, abs=1e-12)

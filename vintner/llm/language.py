@@ -31,7 +31,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintner.llm.quality_model import BUCKET_BITS, SLICE_BYTES, features
@@ -63,8 +63,13 @@ class TextModel:
         return TEXT_WEIGHT * found, found.max(axis=1) >= least - IN_ALL
 
 
-def fit_text_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_rows: int = 4000) -> TextModel:
-    """Feature frequencies by language over a random sample of at most ``max_rows`` rows."""
+def fit_text_model(
+    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows_per_language: int = 1000
+) -> TextModel:
+    """Feature frequencies by language, from a random sample of at most ``rows_per_language`` rows of each.
+
+    Rare languages are drawn from as fully as common ones, so none is unknown to the model.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -78,13 +83,19 @@ def fit_text_model(labelled: DataFrame, text_col: str = "text", lang_col: str =
         counts = pa.array([s.astype(np.float32).tobytes() for s in sums.values()], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), counts], ["lang", "counts"])
 
-    usable = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
-    share = min(1.0, 1.2 * max_rows / max(usable.count(), 1))
-    drawn = usable.sample(share, seed=3).where("text != ''").orderBy(F.xxhash64("text"), "lang").limit(max_rows)
-    rows = sorted(drawn.coalesce(1).mapInArrow(count, "lang string, counts binary").collect())
+    usable = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
+        "lang is not null and text != ''"
+    )
+    shares = {r["lang"]: min(1.0, 1.2 * rows_per_language / r["count"]) for r in usable.groupBy("lang").count().collect()}
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
+    drawn = usable.sampleBy("lang", shares, seed=3).withColumn("place", place).where(F.col("place") <= rows_per_language)
+    rows = sorted(map_batches(drawn.select("text", "lang"), count, "lang string, counts binary").collect())
     if not rows:
         return TextModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32))
-    counts = np.stack([np.frombuffer(r["counts"], np.float32) for r in rows], axis=1) + 0.1
+    counts = np.stack([np.frombuffer(r["counts"], np.float32) for r in rows], axis=1)
+    # At most a tenth of what was seen is lent to unseen features, or else a language
+    # with few samples would make all features alike and claim texts in unknown languages.
+    counts = counts + 0.1 * np.minimum(1, counts.mean(axis=0))
     return TextModel([r["lang"] for r in rows], np.log(counts / counts.sum(axis=0)))
 
 

@@ -87,7 +87,8 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     summed = np.concatenate((np.zeros(1, np.uint32), np.cumsum(points * points * _FACTOR, dtype=np.uint32)))
     word = (summed[end] - summed[begin]) * np.uint32(0xC2B2AE35) + points[begin] + (end - begin).astype(np.uint32)
     add(begin, word)
-    again = begin[1:][word[1:] == word[:-1]]
+    own_text = np.searchsorted(starts, begin, side="right")
+    again = begin[1:][(word[1:] == word[:-1]) & (own_text[1:] == own_text[:-1])]
     add(again, np.full(len(again), 1, np.uint32))
 
     text = np.searchsorted(starts, np.concatenate(position), side="right") - 1
