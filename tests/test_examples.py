@@ -365,6 +365,8 @@ def test_a_null_tag_is_not_the_required_value(spark):
         (None, None, True, "Production"),
         (0.5, None, True, "Production"),
         (0.5, None, False, "Staging"),
+        (0.5, float("nan"), True, "Staging"),
+        (float("nan"), float("nan"), True, "Production"),
     ],
 )
 def test_a_candidate_without_a_metric_never_replaces_production(staging, production, has_production, winner):

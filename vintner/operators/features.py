@@ -16,9 +16,10 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vintner.operators.ranking import with_running_total
 from vintner.operators.splits import DEFAULT_SEED, DEFAULT_TEST_FRACTION, train_test_split
 from vintner.operators.transforms import select_id_target_features
 
@@ -42,7 +43,7 @@ def category_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Positions rank values within a column in ascending byte order. The count
     is a keyed aggregation with map-side combining, so a hot value costs no
-    more than a rare one.
+    more than a rare one. No task ranks a whole column.
     """
     if not columns:
         raise ValueError("no categorical columns given")
@@ -56,11 +57,10 @@ def category_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
-    w = Window.partitionBy("column_name").orderBy("value")
-    return counts.select(
+    return with_running_total(counts, ["column_name"], ["value"]).select(
         "column_name",
         "value",
-        F.row_number().over(w).cast("int").alias("position"),
+        (F.col("before") + 1).cast("int").alias("position"),
         F.concat(F.col("column_name"), F.lit("_"), F.col("value")).alias("indicator"),
         "n_rows",
     )
@@ -122,6 +122,31 @@ def encode(df: DataFrame, vocabulary: Vocabulary, exclude: Sequence[str] = ()) -
     return Encoded(tuple(names), F.concat(numbers, *[vocabulary.indicators(c) for c in vocabulary.columns]))
 
 
+def encode_sparse(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str], exclude: Sequence[str] = ()) -> DataFrame:
+    """``exclude`` columns and the non-zero features of each row, for columns with very many values.
+
+    ``indices`` (ascending, from 0) and ``values`` use the feature order of
+    ``encode``. The vocabulary stays a table: each column is joined with its
+    values, and only their numbers (one per column) reach the driver. A NULL or
+    unseen value has no index; a NULL number is kept as NULL.
+    """
+    sizes = {r["column_name"]: r["n"] for r in vocabulary.groupBy("column_name").agg(F.count("*").alias("n")).collect()}
+    numbers = [c for c in df.columns if c not in columns and c not in exclude]
+    rows, entries, start = df, [], len(numbers)
+    for i, c in enumerate(numbers):
+        entries.append(F.struct(F.lit(i).alias("i"), _q(c).cast("double").alias("x")))
+    for k, c in enumerate(columns):
+        known = vocabulary.where(F.col("column_name") == c).select(
+            F.col("value").alias(f"_value{k}"), (F.col("position") + (start - 1)).alias(f"_at{k}")
+        )
+        rows = rows.join(known, _q(c).cast("string") == F.col(f"_value{k}"), "left")
+        entries.append(F.struct(F.col(f"_at{k}").alias("i"), F.lit(1.0).alias("x")))
+        start += sizes.get(c, 0)
+    used = F.filter(F.array(*entries), lambda e: e["i"].isNotNull() & (e["x"].isNull() | (e["x"] != 0)))
+    found = rows.select(*[_q(c) for c in exclude], used.alias("_used"))
+    return found.select(*[_q(c) for c in exclude], F.col("_used.i").alias("indices"), F.col("_used.x").alias("values"))
+
+
 def fit_scaler(df: DataFrame, features: Encoded) -> DataFrame:
     """``(feature, position, n, mean, scale)``, aggregated by position in one pass.
 

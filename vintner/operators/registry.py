@@ -429,13 +429,16 @@ def run_history(runs: DataFrame, metric: str = DEFAULT_METRIC) -> DataFrame:
 
 
 def gate_winner(staging: float | None, production: float | None, has_production: bool, higher_is_better: bool) -> str:
-    """'Staging' or 'Production' for a candidate: only a first deployment may lack a metric."""
+    """'Staging' or 'Production' for a candidate: only a first deployment may lack a metric.
+
+    A NaN Production value is worse than any number; a missing one keeps Production.
+    """
     if not has_production:
         return STAGE_STAGING
-    if any(m is None or isnan(m) for m in (staging, production)):
+    if staging is None or isnan(staging) or production is None:
         return STAGE_PRODUCTION
     better = staging > production if higher_is_better else staging < production
-    return STAGE_STAGING if better else STAGE_PRODUCTION
+    return STAGE_STAGING if better or isnan(production) else STAGE_PRODUCTION
 
 
 def winner_column(staging: Column, production: Column, higher_is_better: bool = False) -> Column:

@@ -24,14 +24,17 @@ features; callers with wider models ask for ``l-bfgs``.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintner.functions.linear import LinearModel, prediction_column
@@ -39,6 +42,7 @@ from vintner.functions.metrics import mae, r2, rmse
 
 DEFAULT_ALPHA = 0.75
 DEFAULT_L1_RATIO = 0.25
+FITS_AT_ONCE = 8
 
 
 def _q(name: str):
@@ -228,24 +232,45 @@ def rows_with_moments(m: Moments) -> np.ndarray:
     return np.concatenate([half, -half])
 
 
-def fit_grid(
-    df: DataFrame,
-    features: Sequence[str],
-    label: str,
-    grid: Sequence[tuple[float, float]],
+def run_together(spark: SparkSession, tasks: Sequence[Callable]) -> list:
+    """The results of small Spark jobs that run side by side."""
+    if len(tasks) < 2:
+        return [task() for task in tasks]
+    # Each task needs a copy of the session's properties of its own.
+    own = [inheritable_thread_target(spark)(task) for task in tasks]
+    with ThreadPool(min(FITS_AT_ONCE, len(own))) as pool:
+        return pool.map(lambda task: task(), own, chunksize=1)
+
+
+def fit_from_moments(
+    spark: SparkSession, m: Moments, features: Sequence[str], grid: Sequence[tuple[float, float]]
 ) -> list[FittedModel]:
-    """One fitted model per ``(alpha, l1_ratio)``, from two passes over ``df``.
+    """One fitted model per ``(alpha, l1_ratio)`` for data with the moments ``m``.
 
     The optimum depends on the data only through its means and covariances.
     MLlib therefore fits every setting on a few rows that have the same ones.
+    Such a fit is nearly all waiting, so several run side by side.
     """
-    m = moments(df, features, label)
     columns = ", ".join(f"`{c}` double" for c in [*features, "_y"])
-    stand_in = df.sparkSession.createDataFrame(rows_with_moments(m).tolist(), columns).coalesce(1)
+    stand_in = spark.createDataFrame(rows_with_moments(m).tolist(), columns).coalesce(1)
     td = assemble(stand_in, features, "_y")
-    fits = []
-    for alpha, l1_ratio in grid:
-        weights = fit_assembled(td, alpha, l1_ratio).model.coefficients
+    td = replace(td, data=td.data.cache())
+
+    def fit(penalties: tuple[float, float]) -> FittedModel:
+        weights = fit_assembled(td, *penalties).model.coefficients
         intercept = float(m.mean[-1] - m.mean[:-1] @ np.array(weights))
-        fits.append(FittedModel(LinearModel(tuple(features), weights, intercept), m.n, alpha, l1_ratio))
+        return FittedModel(LinearModel(tuple(features), weights, intercept), m.n, *penalties)
+
+    fits = run_together(spark, [partial(fit, penalties) for penalties in grid])
+    td.data.unpersist()
     return fits
+
+
+def fit_grid(
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    grid: Sequence[tuple[float, float]],
+) -> list[FittedModel]:
+    """One fitted model per ``(alpha, l1_ratio)``, from two passes over ``df``."""
+    return fit_from_moments(df.sparkSession, moments(df, features, label), features, grid)

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintner.functions.linear import LinearModel, prediction_column
-from vintner.functions.metrics import rmse
 from vintner.operators import registry as R
+from vintner.operators.monitoring import DEFAULT_METRICS, Metric
 from vintner.plans import sqltext as Q
 from vintner.plans.runs import RunRecord, append_run
 from vintner.plans.versions import append_versions, version_table
@@ -186,8 +186,10 @@ def compare_on_holdout(
     has_champion: bool,
     label: str = "quality",
     sample_size: int | None = None,
+    metric: str = "rmse",
+    how: Metric = DEFAULT_METRICS["rmse"],
 ) -> DataFrame:
-    """``(n, rmse_staging, rmse_production)`` on the same rows, in one scan.
+    """``(n, <metric>_staging, <metric>_production)`` on the same rows, in one scan.
 
     Rows with a NULL label or a NULL prediction from either model are
     skipped; a version whose model is missing predicts NULL everywhere.
@@ -206,8 +208,8 @@ def compare_on_holdout(
         keep = keep & F.col("_p").isNotNull()
     return scored.filter(keep).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
-        rmse("_y", "_s").alias("rmse_staging"),
-        (rmse("_y", "_p") if has_champion else none).alias("rmse_production"),
+        how.aggregate("_y", "_s").alias(f"{metric}_staging"),
+        (how.aggregate("_y", "_p") if has_champion else none).alias(f"{metric}_production"),
     )
 
 
@@ -250,10 +252,11 @@ def compare_models(
     )
 
 
-GATE_SCHEMA = (
-    "model_name string, candidate_version int, passed boolean, production_version int, n bigint, "
-    "rmse_staging double, rmse_production double, winner string"
-)
+def gate_schema(metric: str) -> str:
+    return (
+        "model_name string, candidate_version int, passed boolean, production_version int, n bigint, "
+        f"`{metric}_staging` double, `{metric}_production` double, winner string"
+    )
 
 
 def run_release_gate(
@@ -264,21 +267,26 @@ def run_release_gate(
     holdout: DataFrame,
     model_name: str | None = None,
     workspace: str | None = None,
-    higher_is_better: bool = False,
+    metric: str = "rmse",
+    how: Metric | None = None,
+    candidate: int | None = None,
 ) -> DataFrame:
     """Audit, stage, compare, decide and transition one model's candidate.
 
+    The candidate is the highest version in stage 'None', or the pinned one.
+    ``metric`` names a default metric, or the caller's own given as ``how``.
     The new version table is written to ``{workspace}/model_versions``.
     """
     ws = workspace or new_workspace(spark, "release-gate")
+    how = how or DEFAULT_METRICS[metric]
     name = model_name or default_audit_model(versions)
-    audit = audit_model(versions, policies, name).first()
+    audit = audit_model(versions, policies, name, candidate).first()
     if audit is None:
         raise LookupError(f"model {name!r} has no version in stage 'None'")
     cand = int(audit["version"])
     if not audit["passed"]:
         overwrite_path(versions, f"{ws}/model_versions")
-        return spark.createDataFrame([(name, cand, False, None, None, None, None, None)], GATE_SCHEMA)
+        return spark.createDataFrame([(name, cand, False, None, None, None, None, None)], gate_schema(metric))
 
     mine = F.col("model_name") == F.lit(name)
     staged = versions.select(
@@ -291,14 +299,18 @@ def run_release_gate(
     )
     cand_run = versions.filter(mine & (F.col("version") == F.lit(cand))).select("run_id").first()["run_id"]
     challenger = _model_or_none(runs.filter(F.col("run_id") == F.lit(cand_run)).select("model").first())
-    prod = R.resolve_versions(versions.filter(mine), runs, stage=R.STAGE_PRODUCTION).first()
-    m = compare_on_holdout(holdout, challenger, _model_or_none(prod), prod is not None).first()
-    metrics = {"rmse_staging": m["rmse_staging"]}
+    others = versions.filter(mine & (F.col("version") != cand))
+    prod = R.resolve_versions(others, runs, stage=R.STAGE_PRODUCTION).first()
+    m = compare_on_holdout(
+        holdout, challenger, _model_or_none(prod), prod is not None, metric=metric, how=how
+    ).first()
+    challenge, champion = m[f"{metric}_staging"], m[f"{metric}_production"]
+    metrics = {f"{metric}_staging": challenge}
     if prod is not None:
-        metrics["rmse_production"] = m["rmse_production"]
+        metrics[f"{metric}_production"] = champion
     append_run(spark, RunRecord.comparison(f"/Shared/{name}/comparison", metrics), f"{ws}/runs")
 
-    winner = R.gate_winner(m["rmse_staging"], m["rmse_production"], prod is not None, higher_is_better)
+    winner = R.gate_winner(challenge, champion, prod is not None, how.higher_is_better)
     final = staged
     if winner == R.STAGE_STAGING:
         final = staged.select(
@@ -321,16 +333,24 @@ def run_release_gate(
                 True,
                 prod["version"] if prod is not None else None,
                 m["n"],
-                m["rmse_staging"],
-                m["rmse_production"],
+                challenge,
+                champion,
                 winner,
             )
         ],
-        GATE_SCHEMA,
+        gate_schema(metric),
     )
 
 
-def release_gate(spark: SparkSession, tables_dir: str, model_name: str | None = None, workspace: str | None = None) -> DataFrame:
+def release_gate(
+    spark: SparkSession,
+    tables_dir: str,
+    model_name: str | None = None,
+    workspace: str | None = None,
+    metric: str = "rmse",
+    how: Metric | None = None,
+    candidate: int | None = None,
+) -> DataFrame:
     """One model's release gate over the registry tables of a folder."""
     t = TableSet(spark, tables_dir)
     return run_release_gate(
@@ -341,6 +361,9 @@ def release_gate(spark: SparkSession, tables_dir: str, model_name: str | None =
         t.read("holdout_samples"),
         model_name,
         workspace,
+        metric,
+        how,
+        candidate,
     )
 
 

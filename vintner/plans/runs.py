@@ -69,8 +69,8 @@ class RunRecord:
             n_test=0,
         )
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        row = (
+    def as_row(self) -> tuple:
+        return (
             self.experiment,
             self.run_id,
             self.start_time,
@@ -80,21 +80,18 @@ class RunRecord:
             self.n_train,
             self.n_test,
         )
-        return spark.createDataFrame([row], RUN_SCHEMA)
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame([self.as_row()], RUN_SCHEMA)
 
 
 def append_run(spark: SparkSession, record: RunRecord, path: str, fmt: str = "parquet") -> DataFrame:
     """Append one run row to the runs table at ``path``; returns the row."""
-    df = record.to_frame(spark)
-    df.write.format(fmt).mode("append").save(path)
-    return df
+    return append_runs(spark, [record], path, fmt)
 
 
 def append_runs(spark: SparkSession, records: list[RunRecord], path: str, fmt: str = "parquet") -> DataFrame:
     """Append several run rows in one write; returns them."""
-    rows = [r.to_frame(spark) for r in records]
-    df = rows[0]
-    for r in rows[1:]:
-        df = df.unionByName(r)
+    df = spark.createDataFrame([r.as_row() for r in records], RUN_SCHEMA)
     df.coalesce(1).write.format(fmt).mode("append").save(path)
     return df
