@@ -9,11 +9,14 @@ No page comes with labels. The labeller learns from the pages whose markup
 says where content is (``article``, ``main``) and where it is not (``nav``,
 ``footer``, ``form`` and the like, or a class name such as "ad"). In half of the
 training pages those names are hidden, so it also learns from words, lengths
-and neighbours. It is fitted on a bounded sample in one task; every page is
-then read whole in one pass, without a shuffle.
+and neighbours. It is fitted on a bounded sample in one task (``max_pages`` pages,
+and ``max_windows`` runs of at most 200 blocks from them); every page is then read
+whole in one pass, without a shuffle.
 
 Defined results: null and empty pages, and pages without content, have an
-empty text. Unclosed and misplaced tags end with the tag around them. Repeated
+empty text. Where no page's markup tells anything, all blocks count as content.
+Very long pages are read whole: pages are labelled in batches of a bounded number
+of blocks, and a page beyond it is a batch of its own. Unclosed and misplaced tags end with the tag around them. Repeated
 rows are read alike. Other columns are neither read nor returned.
 """
 
@@ -55,6 +58,9 @@ OTHER_NAMES = re.compile(
 SPACE = re.compile(r"\s+")
 
 BUCKETS, INPUT, HIDDEN = 4096, 16, 16
+WINDOW_BLOCKS = 200
+BATCH_BLOCKS = 1 << 14  # padded ones included
+CACHED_WORDS = 200_000
 MEASURES = 4
 
 
@@ -116,7 +122,7 @@ def bucket(feature: str) -> int:
 
 
 def block_features(block: Block, hide_names: bool, cache: dict) -> tuple[list[int], list[float]]:
-    """Hashed features of the tag path and the first and last words, and a few measures of the text."""
+    """Hashed features of the tag path and of all distinct words, and a few measures of the text."""
     key = (block.path, hide_names)
     if key not in cache:
         tags = [p.partition(".")[0] for p in block.path]
@@ -126,7 +132,15 @@ def block_features(block: Block, hide_names: bool, cache: dict) -> tuple[list[in
             shown += [f"name {n}" for p in block.path for n in p.partition(".")[2].lower().split()]
         cache[key] = [bucket(f) for f in shown]
     words = block.text.split(" ")
-    own = [bucket("word " + w.lower()) for w in (words if len(words) <= 8 else words[:4] + words[-4:])]
+    if len(cache) > CACHED_WORDS:
+        cache.clear()
+        return block_features(block, hide_names, cache)
+    own = []
+    for word in dict.fromkeys(words):  # A repeated word would drown the others.
+        found = cache.get(word)
+        if found is None:
+            found = cache[word] = bucket("word " + word.lower())
+        own.append(found)
     ends = float(block.text[-1] in ".!?…\"”")
     measures = [np.log1p(len(words)) / 5, ends, min(block.text.count(",") / len(words), 0.2), float("©" in block.text)]
     return cache[key] + own, measures
@@ -162,8 +176,8 @@ class Labeller:
     def weights(self) -> list[np.ndarray]:
         return [self.vectors, *self.inputs, *self.recurrent, *self.gates, self.output, self.bias]
 
-    def forward(self, pages: PaddedPages) -> tuple[np.ndarray, list]:
-        """The chance of content for every block (page, position), and what training needs again."""
+    def forward(self, pages: PaddedPages, training: bool = False) -> tuple[np.ndarray, list]:
+        """The chance of content for every block (page, position), and what ``training`` needs again."""
         x, mask = pages.inputs(self.vectors), pages.mask
         n, length = mask.shape
         hidden, kept = np.zeros((n, length, 2 * HIDDEN), np.float32), []
@@ -177,7 +191,8 @@ class Labeller:
                 g = np.tanh(z[:, 3 * HIDDEN :])
                 m = mask[:, t, None]
                 new_c = m * (f * c + i * g)  # Padding leaves the state empty.
-                steps.append((t, h, c, i, f, o, g, new_c))
+                if training:
+                    steps.append((t, h, c, i, f, o, g, new_c))
                 c = new_c
                 h = m * o * np.tanh(c)
                 hidden[:, t, d * HIDDEN : (d + 1) * HIDDEN] = h
@@ -186,7 +201,7 @@ class Labeller:
 
     def gradients(self, pages: PaddedPages, wanted: np.ndarray, known: np.ndarray) -> list[np.ndarray]:
         """Gradients of the mean log loss over the known blocks, in the order of ``weights``."""
-        chance, (x, hidden, kept) = self.forward(pages)
+        chance, (x, hidden, kept) = self.forward(pages, training=True)
         error = ((chance - wanted) * known / max(known.sum(), 1))[:, :, None].astype(np.float32)
         to_hidden = error @ self.output.T
         to_x = np.zeros_like(x)
@@ -254,10 +269,30 @@ class PaddedPages:
         return out
 
 
-def train(pages: list[str], epochs: int = 6, batch: int = 16, rate: float = 0.02, seed: int = 5) -> Labeller:
+def telling_windows(pages: list[str], most: int, random: np.random.Generator) -> list[list[Block]]:
+    """At most ``most`` runs of blocks, of which some are labelled by their markup."""
+    kept, seen = [], 0
+    for page in pages:
+        blocks = blocks_of(page)
+        for a in range(0, len(blocks), WINDOW_BLOCKS):
+            window = blocks[a : a + WINDOW_BLOCKS]
+            if all(b.label is None for b in window):
+                continue
+            # Each window has the same chance to stay, and no more than ``most`` are ever held.
+            seen += 1
+            place = len(kept) if len(kept) < most else int(random.integers(seen))
+            kept[place : place + 1] = [window] if place < most else []
+    return kept
+
+
+def train(
+    pages: list[str], epochs: int = 6, batch: int = 16, rate: float = 0.02, seed: int = 5, max_windows: int = 2000
+) -> Labeller:
     """Fit by Adam on the pages' own markup; every second pass hides the names that give it away."""
     model, random = Labeller.fresh(seed), np.random.default_rng(seed)
-    parsed = [b for b in (blocks_of(p) for p in pages) if 0 < len(b) <= 400 and any(x.label is not None for x in b)]
+    parsed = telling_windows(pages, max_windows, random)
+    if not parsed:
+        model.output[:], model.bias[:] = 0, 1
     weights = model.weights()
     mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     step = 0
@@ -279,36 +314,41 @@ def train(pages: list[str], epochs: int = 6, batch: int = 16, rate: float = 0.02
     return model
 
 
-def main_texts(pages: list[str], model: Labeller, at_once: int = 64) -> list[str]:
+def main_texts(pages: list[str], model: Labeller) -> list[str]:
     """The content blocks of each page, one per line."""
     parsed, texts, cache = [blocks_of(p) for p in pages], [""] * len(pages), {}
     # Pages of like length share a batch, so little of it is padding.
-    order = sorted(range(len(pages)), key=lambda i: len(parsed[i]))
-    for a in range(0, len(order), at_once):
-        own = order[a : a + at_once]
-        if not parsed[own[-1]]:
-            continue
+    order = sorted((i for i in range(len(pages)) if parsed[i]), key=lambda i: len(parsed[i]))
+    while order:
+        own = [order.pop()]
+        while order and (len(own) + 1) * len(parsed[own[0]]) <= BATCH_BLOCKS:
+            own.append(order.pop())
         chance, _ = model.forward(PaddedPages([parsed[i] for i in own], cache=cache))
         for i, row in zip(own, chance):
             texts[i] = "\n".join(b.text for b, p in zip(parsed[i], row) if p >= 0.5)
     return texts
 
 
-def fit_labeller(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", max_pages: int = 600) -> Labeller:
-    """Fit on at most ``max_pages`` pages, drawn by a hash of their id, in one task."""
+def fit_labeller(
+    pages: DataFrame, id_col: str = "page_id", html_col: str = "html", max_pages: int = 600, max_windows: int = 2000
+) -> Labeller:
+    """Fit on at most ``max_pages`` pages, drawn by a hash of their id, in one task.
+
+    Ids are drawn first, so that only the pages drawn are ever sent anywhere.
+    """
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = sorted(h for rows in batches for h in rows["html"])
-        yield pd.DataFrame({"part": [w.astype(np.float32).tobytes() for w in train(found).weights()]})
-
-    drawn = (
-        pages.select(F.xxhash64(F.col(id_col)).alias("lot"), F.col(html_col).alias("html"))
-        .where("html != '' and length(html) < 100000")
-        .orderBy("lot", F.xxhash64("html"))
-        .limit(max_pages)
-    )
+        yield pd.DataFrame({"part": [w.astype(np.float32).tobytes() for w in train(found, max_windows=max_windows).weights()]})
+
+    lots = pages.where(F.col(html_col) != "").select(F.xxhash64(F.col(id_col)).alias("lot"))
+    drawn = F.broadcast(lots.orderBy("lot").limit(max_pages).distinct())  # at most max_pages numbers
+    rows = pages.select(F.xxhash64(F.col(id_col)).alias("lot"), F.col(html_col).alias("html")).where("html != ''")
+    rows = rows.join(drawn, "lot").orderBy("lot", F.xxhash64("html")).limit(max_pages)
     model = Labeller.fresh(0)
-    parts = [r["part"] for r in drawn.select("html").coalesce(1).mapInPandas(fit, "part binary").collect()]
+    parts = [r["part"] for r in rows.select("html").coalesce(1).mapInPandas(fit, "part binary").collect()]
+    if not parts:
+        return train([])
     for weight, part in zip(model.weights(), parts):
         weight[...] = np.frombuffer(part, np.float32).reshape(weight.shape)
     return model
