@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import base64
 import random
+import string
+import time
 
 import pyarrow as pa
 import pytest
@@ -49,3 +52,18 @@ def test_ids_that_do_not_spell_text_decode_as_in_the_library(library, tables):
 
 def test_an_empty_table_gives_no_rows(spark, tables):
     assert decode_texts(encode_texts(documents(spark, []), tables), tables).count() == 0
+
+
+def test_long_texts_without_spaces_take_no_longer_than_others():
+    path = piece_model_path()
+    tables, library = PieceTables.load(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    rng = random.Random(3)
+    letters = "".join(rng.choices(string.ascii_lowercase, k=200_000))
+    encoded = base64.b64encode(rng.randbytes(150_000)).decode()
+    joined = "".join(rng.choices("the river rose in spring and lower fields stood under water".split(), k=20_000))
+    texts = [letters, encoded, joined, "中文文本没有空格" * 5000, "ab" * 40_000, "x" + "=" * 50_000, "a  b" * 50]
+    texts += [left + " " * n + right for n in (15, 16, 17, 32, 33, 70, 50_001) for left in ("", "a") for right in ("", "b", "\n")]
+    began = time.monotonic()
+    got = tables.encode(pa.array(texts)).to_pylist()
+    assert time.monotonic() - began < 60
+    assert got == library.encode(texts)

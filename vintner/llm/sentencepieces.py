@@ -10,10 +10,16 @@ A round merges every place where a word's best pair occurs, unless the merged
 piece could take part in a still better pair; then only the leftmost place is
 merged. Either way the result is that of merging one pair at a time.
 
+A long word without spaces (an encoded file, a text in a script that has none) is
+also cut between any two characters that no piece holds side by side, since no
+merge can cross there, and a long run of spaces after each of the longest pieces
+of spaces. Otherwise each of their many merges could take a round.
+
 Characters without a piece become their UTF-8 bytes. Models must be of the
 BPE kind with byte fallback, a leading space and no other normalisation.
 
 Defined results: null and empty texts have no ids and decode to an empty text.
+Very long texts are encoded whole, as a slice of their own.
 Repeated rows are encoded alike. Other columns are neither read nor returned.
 """
 
@@ -33,6 +39,7 @@ from pyspark.sql import functions as F
 from vintner.llm.text_bytes import flat_bytes, map_batches, slices
 
 SPACE = "▁"
+LONG_WORD = 64  # bytes
 _NO_RANK = np.iinfo(np.int32).max
 
 
@@ -45,6 +52,8 @@ class PieceTables:
     rank: np.ndarray  # of each piece; lower merges first
     alone: np.ndarray  # whether a piece never takes part in a better merge than its own
     character: np.ndarray  # piece of each code point, or -1
+    touching: np.ndarray  # sorted pairs of code points that some piece holds side by side
+    space_run: int  # the piece of so many spaces that long runs are made of, from the left; 0 if there is none
     byte: np.ndarray  # piece of each byte
     texts: list[bytes]  # what each piece decodes to
     spaced: np.ndarray  # whether a piece starts with the space that a text's first piece loses
@@ -78,6 +87,13 @@ class PieceTables:
             if len(piece) == 1:
                 character[ord(piece)] = i
         character[ord(" ")] = character[ord(SPACE)]
+        spelled = [p.replace(SPACE, " ") for p in ids]
+        touching = np.unique([ord(a) << 21 | ord(b) for p in spelled for a, b in zip(p, p[1:])]).astype(np.int64)
+        space_run = max((len(p) for p in ids if not p.strip(SPACE)), default=0)
+        ends = [model.encode("a" + " " * n + "b")[1:] for n in range(1, 4 * space_run + 1)]
+        full = ids.get(SPACE * space_run)
+        if any(a[:1] != [full] or a[1:] != b for a, b in zip(ends[space_run:], ends)):
+            space_run = 0
         byte = np.zeros(256, np.int32)
         texts = [b"" if model.is_control(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         for i in range(n):
@@ -87,7 +103,7 @@ class PieceTables:
             elif model.is_unknown(i):
                 texts[i] = " ⁇ ".encode()
         spaced = np.array([p.startswith(SPACE) for p in pieces])
-        return cls(pair, pair_merged, rank, alone, character, byte, texts, spaced)
+        return cls(pair, pair_merged, rank, alone, character, touching, space_run, byte, texts, spaced)
 
     def encode_words(self, flat: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The piece ids of every word, word by word, and where each word's ids begin."""
@@ -154,6 +170,22 @@ class PieceTables:
         ids[ids < 0] = self.byte[flat[where[ids < 0]]]
         return ids, np.concatenate((first, [len(ids)]))[np.searchsorted(start, at)]
 
+    def _cut_long_words(self, flat: np.ndarray, begins: np.ndarray) -> None:
+        """Let a word begin wherever no merge can cross, within words longer than ``LONG_WORD``."""
+        cut = np.flatnonzero(begins)
+        sizes = np.diff(np.append(cut, len(flat)))
+        if not (sizes > LONG_WORD).any():
+            return
+        points = np.frombuffer(flat.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.int64)
+        start = np.flatnonzero((flat & 0xC0) != 0x80)
+        inner = np.flatnonzero(np.repeat(sizes > LONG_WORD, sizes)[start] & ~begins[start])
+        pairs = points[inner - 1] << 21 | points[inner]
+        found = np.minimum(np.searchsorted(self.touching, pairs), len(self.touching) - 1)
+        begins[start[inner[self.touching[found] != pairs]]] = True
+        if self.space_run:
+            place = np.arange(len(flat)) - np.repeat(cut, sizes)
+            begins |= (flat == 32) & (place % self.space_run == 0)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of each text."""
         texts = pc.replace_substring(pc.fill_null(texts.cast(pa.string()), ""), SPACE, " ")
@@ -164,6 +196,7 @@ class PieceTables:
         space = flat == 32
         begins = space & ~np.concatenate(([False], space[:-1]))
         begins[at[:-1][at[:-1] < len(flat)]] = True
+        self._cut_long_words(flat, begins)
         cut = np.flatnonzero(begins)
         spans = np.append(cut, len(flat)).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cut), pa.py_buffer(spans), pa.py_buffer(flat)).dictionary_encode()
