@@ -166,3 +166,29 @@ pairs AS (
   LEFT JOIN c ON c.feature = m.feature AND c.month = m.month AND c.bin = bins.bin)
 SELECT feature, month, n, n_missing, CASE WHEN n > 0 THEN sum((c - b) * ln(c / b)) END AS psi
 FROM pairs GROUP BY feature, month, n, n_missing"""
+
+_NUMBERS = ", ".join(f"{Q.number(m)} AS {m}" for m in Q.MEASUREMENTS)
+
+# Identical records count once, and every value is compared with the eight weeks before its own.
+LAB_SHIFTS_SQL = f"""WITH named AS (
+  SELECT lab, measurement, week, value
+  FROM (SELECT upper(trim(lab)) AS lab, CAST(date_trunc('week', received_at) AS DATE) AS week, {_NUMBERS}
+        FROM (SELECT DISTINCT * FROM lab_samples_raw) WHERE received_at IS NOT NULL)
+  UNPIVOT (value FOR measurement IN ({", ".join(Q.MEASUREMENTS)}))),
+counts AS (SELECT lab, measurement, week, value, count(*) AS n FROM named GROUP BY ALL),
+both_sides AS (
+  SELECT lab, measurement, CAST(week + k * INTERVAL 7 DAY AS DATE) AS week, value,
+         sum(CASE WHEN k = 0 THEN n ELSE 0 END) AS own, sum(CASE WHEN k > 0 THEN n ELSE 0 END) AS past
+  FROM counts, range(0, 9) r(k) GROUP BY ALL),
+shares AS (
+  SELECT lab, measurement, week,
+         sum(own) OVER (PARTITION BY lab, measurement, week ORDER BY value) AS own_upto,
+         sum(past) OVER (PARTITION BY lab, measurement, week ORDER BY value) AS past_upto,
+         sum(own) OVER (PARTITION BY lab, measurement, week) AS n,
+         sum(past) OVER (PARTITION BY lab, measurement, week) AS baseline_n
+  FROM both_sides),
+found AS (
+  SELECT lab, measurement, week, CAST(n AS BIGINT) AS n, CAST(baseline_n AS BIGINT) AS baseline_n,
+         max(abs(own_upto / n - past_upto / baseline_n)) AS distance
+  FROM shares WHERE n > 0 AND baseline_n > 0 GROUP BY ALL)
+SELECT *, distance > 1.95 * sqrt(1 / n + 1 / baseline_n) AS alert FROM found"""
