@@ -49,6 +49,14 @@ def test_failing_lines_go_and_documents_that_lose_too_much_are_rejected(spark):
     assert not any(got[i].base_failed for i in range(5))
 
 
+def test_notices_and_sentence_marks_of_several_languages_are_known(spark):
+    notices = ["TOUS DROITS RÉSERVÉS.", "Unsere Datenschutzerklärung.", "Política de cookies.", "All rights reserved."]
+    arabic = "\n".join(line.removesuffix(".") + "؟" for line in article(12).split("\n"))
+    texts = [article(12) + "\n" + notice for notice in notices] + [arabic]
+    got = {r.doc_id: r for r in clean_lines(documents(spark, texts)).collect()}
+    assert [got[i].clean_text for i in range(5)] == [article(12)] * 4 + [arabic]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert clean_lines(documents(spark, [])).count() == 0
 

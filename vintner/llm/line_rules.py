@@ -27,15 +27,22 @@ SYMBOLS = "[#*$%&|<>]"
 WORDS_PER_WINDOW = 3
 
 # A sentence mark that ends a word, quotes and brackets aside.
-SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*(\s|$)"""
+SENTENCE_END = r"""[.!?…。！？؟۔।։።]["'”’»)\]]*(\s|$)"""
 SEPARATORS = "[|»›•·]"
 SYMBOLS_AND_SHOUTS = "[#*$%&|<>!]"
 # Lines without two of these marks need no counting.
 MARKS_TWICE = "[#*$%&|<>!»›•·].*[#*$%&|<>!»›•·]"
+# Notices in English, French, German and Spanish.
 BOILERPLATE = (
-    r"(?i)all rights reserved|licen[sc]ed under|released under the|terms of (use|service)|privacy policy|"
+    r"(?iu)all rights reserved|licen[sc]ed under|released under the|terms of (use|service)|privacy policy|"
     r"cookie (policy|settings)|(uses|accept|accept all) cookies|enable javascript|sign up for our newsletter|"
-    r"subscribe to our|©|\(c\) (19|20)\d\d"
+    r"subscribe to our|©|\(c\) (19|20)\d\d|"
+    r"tous droits réservés|politique de confidentialité|conditions (générales )?d['’]utilisation|mentions légales|"
+    r"(utilise des|accepter les) cookies|abonnez-vous à notre|"
+    r"alle rechte vorbehalten|datenschutzerklärung|nutzungsbedingungen|(verwendet|akzeptieren) cookies|"
+    r"cookies akzeptieren|abonnieren sie unseren|"
+    r"todos los derechos reservados|política de (privacidad|cookies)|condiciones de uso|aviso legal|"
+    r"(utiliza|aceptar) cookies|suscríbete a nuestr"
 )
 # A notice is a line of its own; a longer paragraph that mentions one is text.
 LONGEST_NOTICE = 300
