@@ -9,7 +9,8 @@ smoothed level by level.
 The text model is fitted on a bounded sample of labelled texts. The other
 probabilities are grouped sums over all rows: each row is first judged by its
 text, and its probabilities are added up per declared language, suffix and
-host. Only short rows without texts are shuffled, and sums are formed before
+host. What a row adds to its own groups is taken out again before they judge
+it. Only short rows without texts are shuffled, and sums are formed before
 the shuffle, so a host with a third of all rows is no burden.
 
 The probabilities only weigh the known languages against each other. Whether a
@@ -18,10 +19,11 @@ where a background that has all features equally often explains the text clearly
 better than any known language, as with other languages and strings of symbols.
 
 Defined results: a null or empty text is judged by the other evidence alone and
-counts as familiar. A
-missing declaration, suffix or host is a value like any other. Without any
-training text the language is null and its probability 0. Rows are returned
-once each, repeated ones alike. Other columns are neither read nor returned.
+counts as familiar. A missing declaration, suffix or host is a value like any
+other. Without any training text the language is null and its probability 0.
+Very long texts are read whole; their features take about 80 times the text's
+size. Rows are returned once each, repeated ones alike. Other columns are
+neither read nor returned.
 """
 
 from __future__ import annotations
@@ -132,10 +134,33 @@ def sums(rows: DataFrame, keys: list[str], n: int) -> DataFrame:
     return added.select(*keys, F.array(*[f"_{k}" for k in range(n)]).alias("p"))
 
 
-def smoothed(own: Column, wider: Column) -> Column:
-    """Rates of a group, leaning on the wider group's by ``PRIOR_ROWS`` rows."""
-    total = F.aggregate(own, F.lit(0.0), lambda a, b: a + b)
-    return F.zip_with(own, wider, lambda x, w: (x + PRIOR_ROWS * w) / (total + PRIOR_ROWS))
+def total_of(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+
+
+def others(group: Column, own: Column) -> Column:
+    """A group's sums without the row's own share, so that no text is heard twice."""
+    return F.zip_with(group, own, lambda x, y: F.greatest(x - y, F.lit(0.0)))
+
+
+def smoothed(found: Column, wider: Column, rows: float = PRIOR_ROWS) -> Column:
+    """Rates of a group, leaning on the wider group's by ``rows`` rows."""
+    return F.zip_with(found, wider, lambda x, w: (x + rows * w) / (total_of(found) + rows))
+
+
+def join_hosts(rows: DataFrame, hosts: DataFrame, n_rows: float) -> DataFrame:
+    """``rows`` with the columns of their host.
+
+    Hosts with over a thousandth of all rows, at most a thousand of them, are
+    sent to the rows, so that none of them fills a task of its own.
+    """
+    keys = ["suffix", "host"]
+    # A row's probabilities add up to one, so a host's add up to its number of rows.
+    is_large = 1000 * total_of(F.col("host_p")) > n_rows
+    large = hosts.where(is_large)
+    near = rows.join(F.broadcast(large), keys)
+    far = rows.join(F.broadcast(large.select(*keys)), keys, "left_anti").join(hosts.where(~is_large), keys)
+    return near.unionByName(far)
 
 
 def identify_languages(rows: DataFrame, model: TextModel, work: str) -> DataFrame:
@@ -151,28 +176,28 @@ def identify_languages(rows: DataFrame, model: TextModel, work: str) -> DataFram
     weighed = text_evidence(rows.select("id", "text", *known), model)
     weighed = materialize(weighed.withColumn("p", as_probabilities(F.col("evidence"))), "evidence", work)
 
-    hosts = sums(weighed, ["suffix", "host"], n)
+    hosts = materialize(sums(weighed, ["suffix", "host"], n), "hosts", work)
     suffixes = sums(hosts, ["suffix"], n)
-    declared = sums(weighed, ["declared"], n)
-    total = suffixes.agg(*[F.sum(F.col("p")[k]) for k in range(n)]).first()
-    rows_in_all = sum(x or 0.0 for x in total)
-    overall = [(x or 0.0) / rows_in_all if rows_in_all else 1 / n for x in total]
-    everywhere = F.array(*[F.lit(x) for x in overall])
+    declared = sums(weighed, ["declared"], n).withColumnRenamed("p", "declared_p")
+    total = [x or 0.0 for x in suffixes.agg(*[F.sum(F.col("p")[k]) for k in range(n)]).first()]
+    hosts = hosts.withColumnRenamed("p", "host_p").join(suffixes.withColumnRenamed("p", "suffix_p"), "suffix")
+    joined = join_hosts(weighed, hosts, sum(total)).join(declared, "declared")
+
+    def besides(group: Column | str) -> Column:
+        return others(F.col(group) if isinstance(group, str) else group, F.col("p"))
+
+    # One even row keeps every language possible.
+    even = F.array(*[F.lit(1 / n)] * n)
+    rates = joined.withColumn("overall", smoothed(besides(F.array(*[F.lit(x) for x in total])), even, 1.0))
+    rates = rates.withColumn("usual", smoothed(besides("suffix_p"), F.col("overall")))
+    rates = rates.withColumn("prior", smoothed(besides("host_p"), F.col("usual")))
     # The chance of a language given a declaration, over its chance in general, is what the declaration adds.
-    says = declared.select("declared", smoothed(F.col("p"), everywhere).alias("says"))
-    by_suffix = suffixes.select("suffix", smoothed(F.col("p"), everywhere).alias("usual"))
-    priors = hosts.join(by_suffix, "suffix").select("suffix", "host", smoothed(F.col("p"), F.col("usual")).alias("prior"))
-
-    small = 1e-6
-    joined = weighed.join(says, "declared").join(priors, ["suffix", "host"])
+    rates = rates.withColumn("says", smoothed(besides("declared_p"), F.col("overall")))
     logs = F.transform(
         F.col("evidence"),
-        lambda e, k: e
-        + F.log(F.get("prior", k) + small)
-        + F.log(F.get("says", k) + small)
-        - F.log(F.get(everywhere, k) + small),
+        lambda e, k: e + F.log(F.get("prior", k)) + F.log(F.get("says", k)) - F.log(F.get("overall", k)),
     )
-    judged = joined.select("id", as_probabilities(logs).alias("p"), "familiar")
+    judged = rates.select("id", as_probabilities(logs).alias("p"), "familiar")
     names = F.array(*[F.lit(x) for x in model.languages])
     best = F.array_max("p")
     return judged.select(
