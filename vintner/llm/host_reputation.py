@@ -6,8 +6,9 @@ their host turned out. Few pages say little, so each rate of good pages is
 shrunk towards the next wider group: hosts towards their registered domain,
 domains towards their suffix, suffixes towards the whole. How strongly is
 estimated from how much the groups of a level differ (an empirical Bayes
-beta-binomial prior). A host is blocked only when even the upper end of its
-posterior range stays below ``min_good_rate``.
+beta-binomial prior). A host is blocked only when its rate of good pages is
+almost surely below ``min_good_rate``: the posterior beta distribution has at
+least ``CERTAINTY`` of its mass there.
 
 Outcomes are counted per host before anything is shuffled, and pages carry
 only their address into the join, so a host with a third of all pages is a few
@@ -20,14 +21,20 @@ one by one. Other columns are neither read nor returned.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from math import lgamma
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintner.session import materialize
 
+CERTAINTY = 0.975
+
 # Second labels under which domains are registered, as in "co.uk".
 SHARED_SECOND_LABELS = ["ac", "co", "com", "edu", "gov", "net", "org"]
 
@@ -93,8 +100,35 @@ def prior_strength(groups: DataFrame) -> float:
     return min(max(spread / excess - 1, 1.0), 1000.0) if excess > 0 else 1000.0
 
 
-def host_records(outcomes: DataFrame, work: str, z: float = 2.0) -> DataFrame:
-    """Each host's posterior rate of good pages with the ends of its range.
+def beta_below(a: np.ndarray, b: np.ndarray, x: float) -> np.ndarray:
+    """The chance that a beta(a, b) variable is below ``x``, between 0 and 1.
+
+    The incomplete beta function as a continued fraction, evaluated from the
+    front. It converges fast below the mean; above it, the mirrored variable
+    is used.
+    """
+    mirrored = x > (a + 1) / (a + b + 2)
+    p, q = np.where(mirrored, b, a), np.where(mirrored, a, b)
+    y = np.where(mirrored, 1 - x, x)
+    gamma = np.vectorize(lgamma, otypes=[float])
+    front = np.exp(gamma(p + q) - gamma(p) - gamma(q) + p * np.log(y) + q * np.log1p(-y)) / p
+    # Ratios of successive numerators and denominators, whose product is the fraction.
+    upper, lower = np.ones_like(y), 1 / (1 - (p + q) * y / (p + 1))
+    value, m, change = lower.copy(), 0, np.zeros_like(y)
+    while np.any(np.abs(change - 1) > 1e-13):
+        m += 1
+        even = m * (q - m) * y / ((p + 2 * m - 1) * (p + 2 * m))
+        odd = -(p + m) * (p + q + m) * y / ((p + 2 * m) * (p + 2 * m + 1))
+        change = np.ones_like(y)
+        for term in (even, odd):
+            upper, lower = 1 + term / upper, 1 / (1 + term * lower)
+            change = change * upper * lower
+        value = value * change
+    return np.where(mirrored, 1 - front * value, front * value)
+
+
+def host_records(outcomes: DataFrame, work: str, min_good_rate: float = 0.5) -> DataFrame:
+    """Each host's posterior rate of good pages, and how surely it is below ``min_good_rate`` (``surely_bad``).
 
     ``outcomes`` has a ``host`` and a boolean ``good`` per labelled page. It is
     read once; counts per host are kept below ``work``.
@@ -118,12 +152,17 @@ def host_records(outcomes: DataFrame, work: str, z: float = 2.0) -> DataFrame:
         "domain", shrunk(domains, F.col("suffix_rate")).alias("domain_rate")
     )
     k = F.lit(prior_strength(hosts))
-    size = F.col("n") + k
-    rate = (F.col("good") + k * F.col("domain_rate")) / size
-    half = z * F.sqrt(rate * (1 - rate) / (size + 1))
-    return hosts.join(by_domain, "domain").select(
-        "host", F.col("n").alias("n_pages"), rate.alias("good_rate"),
-        F.greatest(rate - half, F.lit(0.0)).alias("low"), F.least(rate + half, F.lit(1.0)).alias("high"),
+
+    @F.pandas_udf("double")
+    def chance_below(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for good, bad in parts:
+            # A host of a group without any good or bad page has a distribution on the edge.
+            yield pd.Series(beta_below(good.to_numpy().clip(1e-9), bad.to_numpy().clip(1e-9), min_good_rate))
+
+    joined = hosts.join(by_domain, "domain")
+    a, b = F.col("good") + k * F.col("domain_rate"), F.col("n") - F.col("good") + k * (1 - F.col("domain_rate"))
+    return joined.select(
+        "host", F.col("n").alias("n_pages"), (a / (a + b)).alias("good_rate"), chance_below(a, b).alias("surely_bad")
     )
 
 
@@ -133,26 +172,18 @@ def judge_addresses(
     rules: list[Rule],
     id_col: str = "page_id",
     url_col: str = "url",
-    min_good_rate: float = 0.5,
+    certainty: float = CERTAINTY,
 ) -> DataFrame:
-    """The id, ``host``, ``path``, ``rule``, ``verdict``, ``good_rate`` and ``high`` of every page.
+    """The id, ``host``, ``path``, ``rule``, ``verdict``, ``good_rate`` and ``surely_bad`` of every page.
 
     Hosts without a record are allowed.
     """
     url = F.col(url_col)
     rows = pages.select(F.col(id_col), host_of(url).alias("host"), path_of(url).alias("path"))
-    joined = rows.join(records.select("host", "good_rate", "high"), "host", "left")
+    joined = rows.join(records.select("host", "good_rate", "surely_bad"), "host", "left")
     found = joined.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-    by_record = F.when(F.col("high") < min_good_rate, "block").otherwise("allow")
+    by_record = F.when(F.col("surely_bad") >= certainty, "block").otherwise("allow")
     return found.select(
         id_col, "host", "path", F.col("found.name").alias("rule"),
-        F.coalesce("found.action", by_record).alias("verdict"), "good_rate", "high",
+        F.coalesce("found.action", by_record).alias("verdict"), "good_rate", "surely_bad",
     )
-
-
-def looks_readable(html: Column, max_symbol_percent: int = 2) -> Column:
-    """Whether a page's text is mostly words: few stray symbols outside its markup. Null for empty pages."""
-    text = F.regexp_replace(html, r"<[^>]*>|&[a-z]+;", "")
-    symbols = F.size(F.split(text, r"[#*$%|]")) - 1
-    return F.when(F.length(text) > 0, 100 * symbols <= max_symbol_percent * F.length(text))
-

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintner.llm import (
@@ -114,15 +114,19 @@ def summarise_chats(conversations: DataFrame) -> DataFrame:
     )
 
 
+def visible_text(html: Column) -> Column:
+    """A page without its scripts, styles, tags and character references."""
+    return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<[^>]*>|&[a-z]+;", " ")
+
+
 def identify_page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every page from its text, markup, address suffix and host."""
     t = TableSet(spark, tables_dir)
     html = F.coalesce("html", F.lit(""))
-    body = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<[^>]*>|&[a-z]+;", " ")
     host = host_reputation.host_of(F.col("url"))
     rows = t.pages.select(
         F.col("page_id").alias("id"),
-        body.alias("text"),
+        visible_text(html).alias("text"),
         F.lower(F.regexp_extract(html, r"(?i)<html[^>]*\blang=[\"']?([a-z]+)", 1)).alias("declared"),
         host_reputation.suffix_of(host_reputation.domain_of(host)).alias("suffix"),
         host.alias("host"),
@@ -163,15 +167,20 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_page_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block every page by address rules and by how readable its host's pages are."""
-    pages = TableSet(spark, tables_dir).pages
-    outcomes = pages.select(
-        host_reputation.host_of(F.col("url")).alias("host"),
-        host_reputation.looks_readable(F.col("html")).alias("good"),
-    )
+    """Allow or block every page by address rules and by the quality of its host's pages.
+
+    A page turned out well if the quality model, fitted on the labelled documents, would keep its text.
+    """
+    t = TableSet(spark, tables_dir)
+    texts = t.pages.select(
+        host_reputation.host_of(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text")
+    ).where(F.col("text").rlike(r"\S"))
+    model = quality_model.fit_on_tables(t.documents, t.labels)
+    scored = quality_model.score_quality(texts, model, id_col="host")
+    outcomes = scored.select("host", (F.col("score") >= quality_model.THRESHOLD).alias("good"))
     records = host_reputation.host_records(outcomes, new_workspace(spark, "hosts"))
-    judged = host_reputation.judge_addresses(pages, records, ADDRESS_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "good_rate")
+    judged = host_reputation.judge_addresses(t.pages, records, ADDRESS_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "good_rate", "surely_bad")
 
 
 def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
