@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from vintner.operators import matching
 from vintner.operators.crossed import crossed_offsets
 from vintner.operators.matching import match_rows
 from vintner.operators.ranking import kth_smallest, medians, place_for_coverage, with_running_total
@@ -57,7 +58,17 @@ def test_offsets_solve_the_crossed_equations(spark):
     assert got["F"]["offset"] == 0 and sum(r["n"] for r in got.values()) == len(rows)
 
 
-def test_matches_are_those_of_all_pairs(spark):
+def test_columns_that_hardly_spread_make_no_cells(spark):
+    rng = np.random.default_rng(9)
+    rows = np.exp(rng.normal(0, [0.9, 0.6, 0.01, 0.02], (3000, 4))).tolist()
+    table = spark.createDataFrame([tuple(r) for r in rows], "p double, q double, r double, s double")
+    assert matching.grid_columns(table, table.columns, 0.2)[0] == ["p", "q"]
+
+
+@pytest.mark.parametrize("rows_per_block", [matching.ROWS_PER_BLOCK, 100, 1])
+def test_matches_are_those_of_all_pairs(spark, monkeypatch, rows_per_block):
+    monkeypatch.setattr(matching, "ROWS_PER_BLOCK", rows_per_block)
+    monkeypatch.setattr(matching, "ROWS_PER_CELL", min(rows_per_block, matching.ROWS_PER_CELL))
     rng = np.random.default_rng(6)
     base = np.exp(rng.normal(0, [0.8, 0.5, 0.3, 0.01], (60, 4)))
     rows = np.concatenate([base, *[base * rng.uniform(0.95, 1.05, base.shape) for _ in range(4)]])
