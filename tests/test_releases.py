@@ -6,11 +6,12 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vintner.functions.linear import MODEL_SCHEMA, LinearModel
 from vintner.functions.metrics import mae
 from vintner.operators.bootstrap import resampled_rmse
-from vintner.operators.monitoring import Metric
+from vintner.operators.monitoring import DEFAULT_METRICS, Metric, measure_each, measure_models
 from vintner.operators.silver import MEASUREMENTS
 from vintner.plans import releases
 from vintner.plans.registry import run_release_gate
@@ -71,6 +72,25 @@ def test_every_model_is_released_by_the_same_rule(spark, tables):
     assert read_path(spark, f"{ws}/runs").count() == 5
 
 
+def test_models_are_measured_without_predicting_each_row(spark):
+    rows = holdout(spark, 300)
+    models = [
+        LinearModel(("alcohol", "density"), (0.3, -20.0), 4.0), LinearModel(("total_acidity",), (0.2,), 1.0),
+        LinearModel(("fixed_acidity", "volatile_acidity"), (0.2, 0.2), 1.0), LinearModel(("colour",), (1.0,), 1.0),
+        LinearModel((), (), float("nan")),
+    ]
+    table = spark.range(1).select(F.explode(F.array(*[F.struct(F.lit(k).alias("k"), m.as_column().alias("model")) for k, m in enumerate(models)])).alias("m")).select("m.*")
+    rmse = DEFAULT_METRICS["rmse"]
+    _, want = measure_models(rows, dict(enumerate(models)), {"rmse": rmse})
+    n, got = measure_each(table, rows, rmse)
+    assert n == 300
+    got = {r["k"]: r["value"] for r in got.collect()}
+    assert [got[k] for k in range(3)] == pytest.approx([want[k]["rmse"] for k in range(3)], rel=1e-12)
+    assert got[1] == got[2] and got[3] is None and np.isnan(got[4])
+    with pytest.raises(Exception, match="incomplete"):
+        measure_each(table.withColumn("model", F.col("model").withField("coefficients", F.lit(None))), rows, rmse)[1].collect()
+
+
 def test_metric_and_candidates_are_the_users_choice(spark, tables):
     ws = new_workspace(spark, "own")
     most = Metric(mae, higher_is_better=True)

@@ -105,6 +105,32 @@ def struct_prediction(model: Column, columns: Sequence[str], source: str | None
     return F.aggregate(terms, model["intercept"], lambda total, term: total + term)
 
 
+def column_weights(model: Column, columns: Sequence[str]) -> list[Column]:
+    """What each of ``columns`` counts for in a model held in a column of ``MODEL_SCHEMA``.
+
+    A derived feature counts for its parts. All are NULL when the model is or when it
+    has a feature that ``columns`` do not give. An incomplete model fails the job.
+    """
+    gives = {c: [c] for c in columns}
+    for name, parts in DERIVED_FEATURES.items():
+        if name not in gives and all(p in gives for p in parts):
+            for p in parts:
+                gives[p].append(name)
+    known = sorted({name for names in gives.values() for name in names})
+    whole = F.size(model["features"]) == F.size(model["coefficients"])
+    checked = (
+        F.when(model.isNull(), F.lit(False))
+        .when(F.coalesce(whole, F.lit(False)) & model["intercept"].isNotNull(), F.forall(model["features"], lambda f: f.isin(known)))
+        .otherwise(F.raise_error(F.lit("the logged model is incomplete")).cast("boolean"))
+    )
+
+    def weight(names: list[str]) -> Column:
+        used = F.zip_with(model["features"], model["coefficients"], lambda f, w: F.when(f.isin(names), w).otherwise(F.lit(0.0)))
+        return F.when(checked, F.aggregate(used, F.lit(0.0), lambda total, w: total + w))
+
+    return [weight(gives[c]) for c in columns]
+
+
 def prediction_udf(model: LinearModel, result_type: str = "double"):
     """A pandas UDF applying ``model`` to its feature columns, in model order.
 

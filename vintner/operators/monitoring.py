@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vintner.functions.linear import LinearModel, prediction_column, struct_prediction
+from vintner.functions.linear import LinearModel, column_weights, prediction_column, struct_prediction
 from vintner.functions.metrics import mae, r2, rmse
 from vintner.functions.parsing import clean_label, quality_score
 from vintner.functions.times import month_of, utc_day
@@ -128,10 +128,15 @@ def feature_drift(baseline: DataFrame, current: DataFrame, day: str, n_bins: int
 
 @dataclass(frozen=True)
 class Metric:
-    """An aggregate of label and prediction columns, and which way is better."""
+    """An aggregate of label and prediction columns, and which way is better.
+
+    ``from_squares`` gives the same value from the mean squared error. With it, any
+    number of linear models are measured by the sums of one scan.
+    """
 
     aggregate: Callable[[str, str], Column]
     higher_is_better: bool = False
+    from_squares: Callable[[Column], Column] | None = None
 
     def beats(self, value: float | None, other: float | None) -> bool:
         """Whether ``value`` is strictly better; any value beats none."""
@@ -140,7 +145,7 @@ class Metric:
         return other is None or (value > other if self.higher_is_better else value < other)
 
 
-DEFAULT_METRICS = {"rmse": Metric(rmse), "mae": Metric(mae), "r2": Metric(r2, higher_is_better=True)}
+DEFAULT_METRICS = {"rmse": Metric(rmse, from_squares=F.sqrt), "mae": Metric(mae), "r2": Metric(r2, higher_is_better=True)}
 
 
 def measure_models(
@@ -163,3 +168,43 @@ def measure_models(
         .collect()
     )
     return (rows[0]["_n"] if rows else 0), {r["key"]: {name: r[name] for name in metrics} for r in rows}
+
+
+def mean_squared_error(model: Column, mean: Sequence[float], covariance: Mapping[tuple[int, int], float]) -> Column:
+    """The error of a model in a column of ``MODEL_SCHEMA``, on rows known by their means and covariances.
+
+    Both are those of ``MEASUREMENTS`` and then the label. NULL when a feature is not among them.
+    """
+    weights = F.array(*column_weights(model, MEASUREMENTS), F.lit(-1.0))
+
+    def error(w: Column) -> Column:
+        offset = sum((w[i] * F.lit(m) for i, m in enumerate(mean)), model["intercept"])
+        spread = sum((w[i] * w[j] * F.lit(c if i == j else 2 * c) for (i, j), c in covariance.items()), F.lit(0.0))
+        return offset * offset + F.greatest(spread, F.lit(0.0))
+
+    return F.transform(F.array(weights), error)[0]
+
+
+def measure_each(models: DataFrame, labelled: DataFrame, how: Metric, label: str = LABEL) -> tuple[int, DataFrame]:
+    """How many labelled rows were used, and ``models`` with the metric of its ``model`` column as ``value``.
+
+    Rows lacking the label or a measurement are skipped for every model. A metric made
+    of squared errors costs one pass over the rows and one over the models; any other
+    predicts every row with every model.
+    """
+    usable = labelled.dropna(subset=[label, *MEASUREMENTS])
+    if how.from_squares is None:
+        found = models.collect()
+        fitted = {k: LinearModel.from_row(r["model"]) for k, r in enumerate(found) if r["model"] is not None}
+        n, values = measure_models(labelled, fitted, {"value": how}, label)
+        schema = models.schema.add("value", "double")
+        return n, models.sparkSession.createDataFrame([(*r, values.get(k, {}).get("value")) for k, r in enumerate(found)], schema)
+    columns = [F.col(f"`{c}`").cast("double") for c in (*MEASUREMENTS, label)]
+    n, *mean = usable.agg(F.count("*"), *[F.avg(c) for c in columns]).first()
+    if not n:
+        return 0, models.withColumn("value", F.lit(None).cast("double"))
+    apart = [c - F.lit(m) for c, m in zip(columns, mean)]
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i + 1)]
+    covariance = dict(zip(pairs, usable.agg(*[F.avg(apart[i] * apart[j]) for i, j in pairs]).first()))
+    mse = mean_squared_error(F.col("model"), mean, covariance)
+    return n, models.withColumn("value", how.from_squares(mse))

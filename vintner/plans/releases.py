@@ -3,37 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from math import isnan
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintner.functions.linear import LinearModel, prediction_column
 from vintner.operators import registry as R
 from vintner.operators.bootstrap import resampled_rmse
-from vintner.operators.monitoring import DEFAULT_METRICS, Metric, measure_models
+from vintner.operators.monitoring import DEFAULT_METRICS, Metric, measure_each
 from vintner.operators.ranking import kth_smallest, place_for_coverage
 from vintner.operators.silver import LABEL
-from vintner.plans.runs import RunRecord, append_runs
+from vintner.plans.runs import append_comparisons
 from vintner.plans.scoring import default_model, resolve_version
 from vintner.session import materialize, new_workspace
 from vintner.sources.files import overwrite_path
 from vintner.sources.tables import TableSet
 
 
-def _model(struct) -> LinearModel | None:
-    return None if struct is None else LinearModel.from_row(struct)
+def _better(value: Column, other: Column, how: Metric) -> Column:
+    """Whether ``value`` is a number and ``other`` is missing, NaN or strictly worse."""
+    ahead = value > other if how.higher_is_better else value < other
+    return F.coalesce(~F.isnan(value) & value.isNotNull() & (other.isNull() | F.isnan(other) | ahead), F.lit(False))
 
 
-def _worse(value: float | None, other: float, how: Metric) -> bool:
-    """Whether ``value`` is missing, NaN or strictly worse than the number ``other``."""
-    return value is None or isnan(value) or how.beats(other, value)
-
-
-def _restage(versions: DataFrame, moves: list[tuple[str, int, str]]) -> DataFrame:
-    """``versions`` after ``(model_name, version, stage)`` moves; entering Production archives the model's others."""
-    table = versions.sparkSession.createDataFrame(moves, "model_name string, _moved int, _to string")
-    joined = versions.join(table, "model_name", "left")
+def _restage(versions: DataFrame, moves: DataFrame) -> DataFrame:
+    """``versions`` after moves ``(model_name, _moved, _to)``; entering Production archives the model's others."""
+    joined = versions.join(moves, "model_name", "left")
     stage = (
         F.when(F.col("version") == F.col("_moved"), F.col("_to"))
         .when((F.col("_to") == R.STAGE_PRODUCTION) & (F.col("stage") == R.STAGE_PRODUCTION), F.lit(R.STAGE_ARCHIVED))
@@ -52,8 +47,8 @@ def release_all_models(
 ) -> DataFrame:
     """Audit, stage, compare and promote every model's candidate in one job.
 
-    Candidates are the highest versions in stage 'None', or pinned ones. All models
-    are measured in one scan of the holdout set. The comparisons are logged to
+    Candidates are the highest versions in stage 'None', or pinned ones. The holdout set
+    is scanned for all models at once. The comparisons are logged to
     ``{workspace}/runs``, the new version table to ``{workspace}/model_versions``.
     """
     t = TableSet(spark, tables_dir)
@@ -78,32 +73,35 @@ def release_all_models(
     roles = candidates.select(passing.model_name, "version", "run_id", F.lit("candidate").alias("role")).unionByName(
         champions.withColumn("role", F.lit("champion"))
     )
-    found = roles.join(R.runs_for(runs, roles), "run_id", "left").select("model_name", "version", "role", "model").collect()
-    models = {k: m for k, r in enumerate(found) if (m := _model(r["model"])) is not None}
-    n, values = measure_models(t.read("holdout_samples"), models, {metric: how})
-    measured = {(r["model_name"], r["role"]): (r["version"], values.get(k, {}).get(metric)) for k, r in enumerate(found)}
-
-    rows, moves, logged = [], [], []
-    for name, version, passed in sorted(audited.collect()):
-        if not passed:
-            rows.append((name, version, False, None, None, None, None, None))
-            continue
-        value = measured[name, "candidate"][1]
-        champion, other = measured.get((name, "champion"), (None, None))
-        wins = value is not None and not isnan(value) and _worse(other, value, how)
-        winner = R.STAGE_STAGING if wins else None if champion is None else R.STAGE_PRODUCTION
-        rows.append((name, version, True, champion, n, value, other, winner))
-        moves.append((name, version, R.STAGE_PRODUCTION if wins else R.STAGE_STAGING))
-        shown = {f"{metric}_staging": value} | ({} if champion is None else {f"{metric}_production": other})
-        logged.append(RunRecord.comparison(f"/Shared/{name}/comparison", shown))
-    if logged:
-        append_runs(spark, logged, f"{ws}/runs")
-    overwrite_path(_restage(versions, moves), f"{ws}/model_versions")
-    return spark.createDataFrame(
-        rows,
-        "model_name string, candidate_version int, passed boolean, production_version int, n bigint, "
-        "candidate_value double, production_value double, winner string",
+    found = roles.join(R.runs_for(runs, roles), "run_id", "left").select("model_name", "version", "role", "model")
+    n, measured = measure_each(found, t.read("holdout_samples"), how)
+    measured = materialize(measured.drop("model").dropDuplicates(["model_name", "role"]), "measured", ws)
+    own, other = (
+        measured.where(F.col("role") == role).select("model_name", F.col("version").alias(f"{role}_version"), F.col("value").alias(role))
+        for role in ("candidate", "champion")
+    )
+    wins = _better(F.col("candidate"), F.col("champion"), how)
+    winner = F.when(wins, R.STAGE_STAGING).when(F.col("champion_version").isNotNull(), R.STAGE_PRODUCTION)
+    released = audited.join(own.drop("candidate_version"), "model_name", "left").join(other, "model_name", "left").select(
+        "model_name", F.col("version").cast("int").alias("candidate_version"), "passed",
+        F.col("champion_version").cast("int").alias("production_version"), F.when(F.col("passed"), F.lit(n)).cast("long").alias("n"),
+        F.col("candidate").alias("candidate_value"), F.col("champion").alias("production_value"),
+        F.when(F.col("passed"), winner).alias("winner"),
     )
+    released = materialize(released, "released", ws)
+    compared = released.where("passed")
+    if not compared.isEmpty():
+        shown = F.map_from_entries(F.filter(F.array(
+            F.struct(F.lit(f"{metric}_staging").alias("key"), F.col("candidate_value").alias("value")),
+            F.when(F.col("production_version").isNotNull(), F.struct(
+                F.lit(f"{metric}_production").alias("key"), F.col("production_value").alias("value")
+            )),
+        ), lambda entry: entry.isNotNull()))
+        append_comparisons(compared.select(F.concat(F.lit("/Shared/"), "model_name", F.lit("/comparison")), shown), f"{ws}/runs")
+    to = F.when(F.col("winner") == R.STAGE_STAGING, R.STAGE_PRODUCTION).otherwise(R.STAGE_STAGING)
+    moves = compared.select("model_name", F.col("candidate_version").alias("_moved"), to.alias("_to"))
+    overwrite_path(_restage(versions, moves), f"{ws}/model_versions")
+    return released
 
 
 def roll_back_regressions(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
@@ -130,27 +128,26 @@ def roll_back_regressions(spark: SparkSession, tables_dir: str, workspace: str |
         .agg(F.max(F.struct("taken_at", "version")).alias("last"))
         .select("model_name", F.col("last.version").alias("previous"))
     )
-    both = current.join(previous, "model_name", "left")
+    both = materialize(current.join(previous, "model_name", "left"), "both", ws)
     sides = both.select("model_name", F.explode(F.array("current", "previous")).alias("version")).join(
         own.drop("stage"), ["model_name", "version"]
     )
-    found = sides.join(R.runs_for(runs, sides), "run_id", "left").select("model_name", "version", "model").collect()
-    models = {k: m for k, r in enumerate(found) if (m := _model(r["model"])) is not None}
-    rmse = {"rmse": DEFAULT_METRICS["rmse"]}
-    n, values = measure_models(t.read("holdout_samples"), models, rmse)
-    measured = {(r["model_name"], r["version"]): values.get(k, {}).get("rmse") for k, r in enumerate(found)}
-    rows = []
-    for name, now, before in sorted(both.collect(), key=lambda r: r["model_name"]):
-        value, other = measured.get((name, now)), measured.get((name, before))
-        back = other is not None and not isnan(other) and _worse(value, other, rmse["rmse"])
-        rows.append((name, now, before, n, value, other, back))
-    moves = [(name, before, R.STAGE_PRODUCTION) for name, _, before, *_, back in rows if back]
-    overwrite_path(_restage(versions, moves), f"{ws}/model_versions")
-    return spark.createDataFrame(
-        rows,
-        "model_name string, current_version int, previous_version int, n bigint, rmse_current double, "
-        "rmse_previous double, rolled_back boolean",
+    found = sides.join(R.runs_for(runs, sides), "run_id", "left").select("model_name", "version", "model")
+    rmse = DEFAULT_METRICS["rmse"]
+    n, measured = measure_each(found, t.read("holdout_samples"), rmse)
+    measured = materialize(measured.drop("model").dropDuplicates(["model_name", "version"]), "measured", ws)
+    now, before = (measured.toDF("model_name", side, f"rmse_{side}") for side in ("current", "previous"))
+    judged = both.join(now, ["model_name", "current"], "left").join(before, ["model_name", "previous"], "left").select(
+        "model_name", F.col("current").cast("int").alias("current_version"), F.col("previous").cast("int").alias("previous_version"),
+        F.lit(n).cast("long").alias("n"), "rmse_current", "rmse_previous",
+        _better(F.col("rmse_previous"), F.col("rmse_current"), rmse).alias("rolled_back"),
     )
+    judged = materialize(judged, "judged", ws)
+    moves = judged.where("rolled_back").select(
+        "model_name", F.col("previous_version").alias("_moved"), F.lit(R.STAGE_PRODUCTION).alias("_to")
+    )
+    overwrite_path(_restage(versions, moves), f"{ws}/model_versions")
+    return judged
 
 
 def compare_with_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vintner.functions.linear import MODEL_SCHEMA
 from vintner.operators.training import FittedModel
 
 RUN_SCHEMA = (
@@ -95,3 +97,13 @@ def append_runs(spark: SparkSession, records: list[RunRecord], path: str, fmt: s
     df = spark.createDataFrame([r.as_row() for r in records], RUN_SCHEMA)
     df.coalesce(1).write.format(fmt).mode("append").save(path)
     return df
+
+
+def append_comparisons(compared: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Append one comparison run for each row ``(experiment, metrics)`` to the runs table at ``path``."""
+    runs = compared.toDF("experiment", "metrics").select(
+        "experiment", F.replace(F.uuid(), F.lit("-"), F.lit("")).alias("run_id"), F.current_timestamp().alias("start_time"),
+        F.create_map().cast("map<string,string>").alias("params"), "metrics",
+        F.lit(None).cast(MODEL_SCHEMA).alias("model"), F.lit(0).cast("long").alias("n_train"), F.lit(0).cast("long").alias("n_test"),
+    )
+    runs.write.format(fmt).mode("append").save(path)
