@@ -69,7 +69,11 @@ def test_every_model_is_released_by_the_same_rule(spark, tables):
     assert [after["better", v] for v in (1, 2, 3)] == ["Archived", "Archived", "Production"]
     assert (after["worse", 1], after["worse", 2]) == ("Production", "Staging")
     assert (after["refused", 2], after["empty", 1], after["first", 1]) == ("None", "Staging", "Production")
-    assert read_path(spark, f"{ws}/runs").count() == 5
+    logged = {r["experiment"]: r for r in read_path(spark, f"{ws}/runs").collect()}
+    assert len(logged) == len({r["run_id"] for r in logged.values()}) == 5
+    shown = {m: logged[f"/Shared/{m}/comparison"]["metrics"] for m in ("better", "first", "empty")}
+    assert shown["better"] == {"rmse_staging": got["better"]["candidate_value"], "rmse_production": got["better"]["production_value"]}
+    assert list(shown["first"]) == ["rmse_staging"] and shown["empty"] == {"rmse_staging": None}
 
 
 def test_models_are_measured_without_predicting_each_row(spark):
