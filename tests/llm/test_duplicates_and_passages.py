@@ -8,11 +8,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_TEXTS, documents
 from vintner.llm.components import connect
 from vintner.llm.contamination import find_passages
-from vintner.llm.near_duplicates import group_near_duplicates
+from vintner.llm.near_duplicates import count_shingles, group_near_duplicates
 from vintner.llm.phrase_index import PhraseIndex
 from vintner.session import new_workspace
 
@@ -62,6 +63,13 @@ def test_pairs_are_found_among_many_texts_of_one_form(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(300)}
 
 
+def test_shingles_of_all_texts_are_counted(spark):
+    texts = spark.range(9000).select("id", F.concat_ws(" ", F.lit("all"), F.col("id") % 3).alias("text")).repartition(5)
+    counts = count_shingles(texts, 1)
+    assert sorted(counts[counts > 0]) == [3000, 3000, 3000, 9000]
+    assert not count_shingles(texts.limit(0), 1).any()
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert group_near_duplicates(documents(spark, [])).count() == 0
 

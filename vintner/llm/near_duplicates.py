@@ -47,7 +47,7 @@ ROWS, BANDS = 5, 25
 N_HASHES = ROWS * BANDS
 COMPARED_AT_ONCE = 25
 SLOT_BITS = 20
-COUNTED_TEXTS = 4000  # texts whose shingles are counted; the order they give changes the cost, never the result
+SLOTS_PER_ROW = 4096
 
 _byte = np.arange(256)
 NOT_SPACE = ~((_byte == 32) | ((_byte >= 9) & (_byte <= 13)))
@@ -224,21 +224,29 @@ def slot(shingles: np.ndarray) -> np.ndarray:
 
 
 def count_shingles(texts: DataFrame, shingle_words: int) -> np.ndarray:
-    """How often the shingles of each slot occur in about ``COUNTED_TEXTS`` of the texts."""
+    """How many of the texts hold a shingle of each slot, one count for each shingle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
                 total += np.bincount(slot(shingle_sets(part.column("text"), shingle_words)[0]), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+        if total.any():
+            yield pa.RecordBatch.from_arrays(*in_rows(total))
 
-    every = -(-texts.count() // COUNTED_TEXTS) or 1
-    drawn = texts.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("text")
-    found = map_batches(drawn, count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    def in_rows(total: np.ndarray) -> tuple[list[pa.Array], list[str]]:
+        at = np.arange(0, len(total) + 1, SLOTS_PER_ROW, dtype=np.int32)
+        return [pa.array(at[:-1].astype(np.int64)), pa.ListArray.from_arrays(pa.array(at), pa.array(total))], ["first", "counts"]
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        total = sum(np.asarray(chunk.flatten()).reshape(-1, SLOTS_PER_ROW).sum(axis=0) for chunk in rows.column("counts").chunks)
+        return pa.table({"first": rows.column("first")[:1], "counts": [total]})
+
+    schema = "first long, counts array<long>"
+    found = map_batches(texts.select("text"), count, schema).groupBy("first").applyInArrow(add_up, schema).toArrow()
     counts = np.zeros(1 << SLOT_BITS, np.int64)
-    counts[found.column("slot").to_numpy()] = found.column("n").to_numpy()
+    for first, own in zip(found.column("first").to_pylist(), found.column("counts")):
+        counts[first : first + SLOTS_PER_ROW] = own.values.to_numpy()
     return counts
 
 
