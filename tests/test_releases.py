@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vintner.functions.linear import MODEL_SCHEMA, LinearModel
 from vintner.functions.metrics import mae
+from vintner.operators import bootstrap
 from vintner.operators.bootstrap import resampled_rmse
 from vintner.operators.monitoring import DEFAULT_METRICS, Metric, measure_each, measure_models
 from vintner.operators.silver import MEASUREMENTS
@@ -135,6 +136,18 @@ def test_resampling_gives_the_spread_of_a_difference(spark):
     assert got.rmse_a.iloc[0] == pytest.approx(np.sqrt(errors[0].mean()), rel=1e-9)
 
 
+def test_memory_of_resampling_does_not_grow_with_the_models(spark):
+    model = LinearModel(("total_acidity", "pH"), (0.1, 0.2), 3.0)
+    pairs = [(model, LinearModel(("pH",), (0.001 * k,), 5.0)) for k in range(300)]
+    middle, half = bootstrap.column_ranges(rows := holdout(spark, 50))
+    assert len(middle) == len(half) == 12
+    got = resampled_rmse(rows, pairs, 20)
+    assert got.count() == 300 * 21
+    _, want = measure_models(rows, {k: b for k, (_, b) in enumerate(pairs[:9])}, {"rmse": DEFAULT_METRICS["rmse"]})
+    mine = {r["pair"]: r["rmse_b"] for r in got.where("resample = 0 and pair < 9").collect()}
+    assert [mine[k] for k in range(9)] == pytest.approx([want[k]["rmse"] for k in range(9)], rel=1e-12)
+
+
 def test_ranges_hold_the_score_as_often_as_chosen(spark, tiny):
     got = releases.predict_with_intervals(spark, tiny)
     incoming = spark.read.parquet(f"{tiny}/incoming_samples.parquet")

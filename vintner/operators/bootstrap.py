@@ -1,10 +1,11 @@
 """How sure a comparison of two models is, by resampling the rows they are measured on.
 
 Each resample gives every row a weight, drawn from a Poisson distribution by a hash
-of the row's id, which amounts to drawing rows with replacement. All resamples of all
-model pairs are summed in one scan; tasks pass on sums, never rows. Squared errors are
-whole multiples of a small unit, so sums are exact and do not depend on how the rows
-are stored.
+of the row's id, which amounts to drawing rows with replacement. One scan sums the
+products of all columns for each resample, from which the error of any linear model
+follows. So memory does not grow with the models, and rows are not read again for each.
+Products are summed as whole multiples of small units, so sums are exact and do not
+depend on how the rows are stored.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintner.functions.linear import LinearModel, feature_column
-from vintner.operators.silver import GOLD_FEATURES, LABEL, MEASUREMENTS
+from vintner.functions.linear import DERIVED_FEATURES, LinearModel
+from vintner.operators.silver import LABEL, MEASUREMENTS
 
 RESAMPLES = 1000
 ROWS_AT_ONCE = 2048
-UNIT = 2.0**-30
+PAIRS_AT_ONCE = 64
+UNIT = 2.0**-40  # and what is left of a product in units of its square
 # The chance of a weight of at most 0, 1, 2, ...
 POISSON = np.cumsum([exp(-1) / factorial(k) for k in range(16)])
 
@@ -37,50 +39,88 @@ def weights(ids: np.ndarray, resamples: int) -> np.ndarray:
     return np.column_stack([np.ones(len(ids)), drawn])
 
 
-def predict(model: LinearModel, columns: dict[str, np.ndarray]) -> np.ndarray:
-    total = np.full(len(next(iter(columns.values()))), model.intercept)
-    for name, weight in zip(model.features, model.coefficients):
-        total = total + weight * columns[name]
-    return total
+COLUMNS = [*MEASUREMENTS, LABEL]
+LEFT, RIGHT = np.triu_indices(1 + len(COLUMNS))  # the products of a constant and all columns
 
 
-def resampled_rmse(
-    labelled: DataFrame, pairs: Sequence[tuple[LinearModel, LinearModel]], resamples: int = RESAMPLES, key: str = "sample_id"
-) -> DataFrame:
-    """``(pair, resample, n, rmse_a, rmse_b)``; resample 0 is the rows as they are.
+def column_ranges(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The middle of each column's range and half its width, or 1 if it is constant."""
+    ends = rows.agg(*[f(c) for f in (F.min, F.max) for c in COLUMNS]).first()
+    low, high = np.array([v or 0.0 for v in ends], np.float64).reshape(2, -1)
+    return (low + high) / 2, np.where(high > low, (high - low) / 2, 1.0)
 
-    Rows lacking the label or a measurement are skipped for every model.
-    """
+
+def resampled_products(rows: DataFrame, middle: np.ndarray, half: np.ndarray, resamples: int) -> np.ndarray:
+    """For each resample the sums of all products of the scaled columns."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((resamples + 1, 1 + 2 * len(pairs)), np.int64)
+        total = np.zeros((resamples + 1, 2 * len(LEFT)), np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
-                columns = {c: part.column(c).to_numpy() for c in GOLD_FEATURES}
-                errors = [part.column("_y").to_numpy() - predict(m, columns) for pair in pairs for m in pair]
-                squares = np.column_stack([np.full(part.num_rows, 1.0), *[np.rint(e * e / UNIT) for e in errors]])
-                total += (weights(part.column("_id").to_numpy(), resamples).T @ squares).astype(np.int64)
-        size = len(pairs) * (resamples + 1)
+                scaled = (np.column_stack([part.column(c).to_numpy() for c in COLUMNS]) - middle) / half
+                scaled = np.column_stack([np.ones(part.num_rows), scaled])
+                units = scaled[:, LEFT] * scaled[:, RIGHT] / UNIT
+                whole = np.rint(units)
+                products = np.column_stack([whole, np.rint((units - whole) / UNIT)])
+                total += (weights(part.column("_id").to_numpy(), resamples).T @ products).astype(np.int64)
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(np.repeat(np.arange(len(pairs)), resamples + 1)),
-                pa.array(np.tile(np.arange(resamples + 1), len(pairs))),
-                pa.array(np.tile(total[:, 0], len(pairs))),
-                pa.array(total[:, 1::2].T.reshape(size)),
-                pa.array(total[:, 2::2].T.reshape(size)),
+                pa.array(np.arange(total.size // 2)),
+                pa.array(total[:, : len(LEFT)].ravel()),
+                pa.array(total[:, len(LEFT) :].ravel()),
             ],
-            ["pair", "resample", "n", "a", "b"],
+            ["place", "whole", "rest"],
         )
 
-    rows = labelled.dropna(subset=[LABEL, *MEASUREMENTS]).select(
-        F.xxhash64(key).alias("_id"),
-        F.col(LABEL).cast("double").alias("_y"),
-        *[feature_column(f, labelled.columns).alias(f) for f in GOLD_FEATURES],
-    )
-    sums = rows.mapInArrow(add_up, "pair long, resample long, n long, a long, b long").groupBy("pair", "resample")
-    exact = [F.sum(F.col(c).cast("decimal(28, 0)")).cast("double").alias(c) for c in ("n", "a", "b")]
-    return sums.agg(*exact).select(
-        "pair", "resample", F.col("n").cast("long").alias("n"),
-        *[F.when(F.col("n") > 0, F.sqrt(F.col(c) * UNIT / F.col("n"))).alias(f"rmse_{c}") for c in ("a", "b")],
+    sums = rows.mapInArrow(add_up, "place long, whole long, rest long").groupBy("place")
+    found = sums.agg(*[F.sum(F.col(c).cast("decimal(28, 0)")).cast("double").alias(c) for c in ("whole", "rest")]).toArrow()
+    products = np.zeros((resamples + 1) * len(LEFT))
+    whole, rest = (found.column(c).to_numpy() for c in ("whole", "rest"))
+    products[found.column("place").to_numpy()] = whole * UNIT + rest * UNIT * UNIT
+    return products.reshape(resamples + 1, len(LEFT))
+
+
+def error_terms(model: LinearModel, middle: np.ndarray, half: np.ndarray) -> list[float]:
+    """What a constant and each scaled column add to the label less the prediction."""
+    by_column = dict.fromkeys(MEASUREMENTS, 0.0)
+    for name, weight in zip(model.features, model.coefficients):
+        for part in (name,) if name in by_column else DERIVED_FEATURES[name]:
+            by_column[part] += weight
+    terms = np.array([*(-w for w in by_column.values()), 1.0])
+    return [float(terms @ middle - model.intercept), *map(float, terms * half)]
+
+
+def resampled_rmse(
+    labelled: DataFrame, pairs: Sequence[tuple[LinearModel, LinearModel]], resamples: int = RESAMPLES, key: str = "sample_id"
+) -> DataFrame:
+    """``(pair, resample, n, rmse_a, rmse_b)``; resample 0 is the rows as they are.
+
+    Rows lacking the label or a measurement are skipped for every model.
+    """
+    spark = labelled.sparkSession
+    rows = labelled.dropna(subset=COLUMNS).select(
+        F.xxhash64(key).alias("_id"), *[F.col(f"`{c}`").cast("double").alias(c) for c in COLUMNS]
     )
+    middle, half = column_ranges(rows)
+    products = spark.sparkContext.broadcast(resampled_products(rows, middle, half, resamples))
+    twice = np.where(LEFT == RIGHT, 1.0, 2.0)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = products.value[:, 0]
+        for batch in batches:
+            for at in range(0, batch.num_rows, PAIRS_AT_ONCE):
+                part = batch.slice(at, PAIRS_AT_ONCE)
+                columns = [np.repeat(part.column("pair").to_numpy(), len(n)), np.tile(np.arange(len(n)), part.num_rows)]
+                columns.append(np.tile(n.astype(np.int64), part.num_rows))
+                for side in ("a", "b"):
+                    terms = part.column(side).flatten().to_numpy().reshape(part.num_rows, -1)
+                    squares = (terms[:, LEFT] * terms[:, RIGHT] * twice) @ products.value.T
+                    columns.append(np.sqrt(np.maximum(squares, 0.0) / np.maximum(n, 1.0)).ravel())
+                empty = columns[2] == 0
+                arrays = [pa.array(c, mask=empty if k > 2 else None) for k, c in enumerate(columns)]
+                yield pa.RecordBatch.from_arrays(arrays, ["pair", "resample", "n", "rmse_a", "rmse_b"])
+
+    listed = [(k, error_terms(a, middle, half), error_terms(b, middle, half)) for k, (a, b) in enumerate(pairs)]
+    table = spark.createDataFrame(listed, "pair long, a array<double>, b array<double>")
+    return table.mapInArrow(judge, "pair long, resample long, n long, rmse_a double, rmse_b double")
