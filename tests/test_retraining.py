@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from vintner.operators import silver as S
+from vintner.operators.group_sums import grouped_products
 from vintner.operators.splits import train_test_split
 from vintner.operators.statistics import StatisticsStore
 from vintner.operators.training import fit_elastic_net, moments
@@ -98,3 +102,17 @@ def test_past_months_are_predicted_by_what_was_known(spark, tiny):
         assert row["rmse_retrained"] == pytest.approx(np.sqrt((left**2).mean()), rel=1e-6)
         assert row["mae_retrained"] == pytest.approx(left.abs().mean(), rel=1e-6)
     assert moments(train, S.GOLD_FEATURES, S.LABEL).n == train.count()
+
+
+def test_products_of_a_group_are_one_row_of_sums(spark):
+    rows = spark.range(1000).selectExpr("id % 7 as g", "cast(id as double) as a", "id % 3 - 1.0 as b", "id % 2 * 2 - 1 as sign")
+    products = grouped_products(rows, "g", ["a", "b"], "sign")
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        products.explain()
+    assert "MapInArrow" not in plan.getvalue() and "collect_list" not in plan.getvalue()
+    plain = rows.toPandas().astype(float)
+    for r in products.collect():
+        own = plain[plain.g == r["g"]]
+        x = np.column_stack([np.ones(len(own)), own.a, own.b])
+        assert np.allclose(r["products"], ((x * own.sign.to_numpy()[:, None]).T @ x).ravel(), rtol=1e-12)

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,38 +11,15 @@ from pyspark.sql import functions as F
 def grouped_products(rows: DataFrame, group: str, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """``(group, products)``: for each group the flat matrix of summed products of ``columns`` and a leading 1.
 
-    ``weight`` multiplies each row's products. Every task adds up its own batches
-    first, so a group with most of the rows sends one matrix per batch.
+    ``weight`` multiplies each row's products. A group is one row of sums throughout, so
+    tasks hold and pass on no more than that for each group they meet.
     """
-    size = len(columns) + 1
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            names = batch.column("g").dictionary_encode()
-            codes = names.indices.to_numpy()
-            order = np.argsort(codes, kind="stable")
-            x = np.column_stack([np.ones(batch.num_rows), *(batch.column(f"x{i}").to_numpy() for i in range(size - 1))])
-            weighted = x * batch.column("w").to_numpy()[:, None]
-            starts = np.flatnonzero(np.diff(codes[order], prepend=-1))
-            sums = np.stack([np.add.reduceat((weighted * x[:, [k]])[order], starts) for k in range(size)], axis=1)
-            groups = names.dictionary.take(pa.array(codes[order][starts]))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    groups.take(pa.array(np.repeat(np.arange(len(starts)), size * size))),
-                    pa.array(np.tile(np.arange(size * size), len(starts))),
-                    pa.array(sums.ravel()),
-                ],
-                ["g", "cell", "value"],
-            )
-
+    x = [F.lit(1.0), *[F.col(f"x{i}") for i in range(len(columns))]]
     numbers = rows.select(
-        F.col(group).alias("g"),
+        F.col(group),
         (F.lit(1.0) if weight is None else F.col(weight).cast("double")).alias("w"),
         *[F.col(f"`{c}`").cast("double").alias(f"x{i}") for i, c in enumerate(columns)],
     )
-    kind = rows.schema[group].dataType.simpleString()
-    cells = numbers.mapInArrow(add_up, f"g {kind}, cell long, value double").groupBy("g", "cell").agg(F.sum("value").alias("v"))
-    matrix = F.array_sort(F.collect_list(F.struct("cell", "v")))  # as many entries as the matrix has
-    return cells.groupBy("g").agg(matrix.alias("m")).select(F.col("g").alias(group), F.col("m.v").alias("products"))
+    sums = [F.sum(F.col("w") * x[i] * x[j]).alias(f"s{i}_{j}") for i in range(len(x)) for j in range(i + 1)]
+    matrix = [F.col(f"s{max(i, j)}_{min(i, j)}") for i in range(len(x)) for j in range(len(x))]
+    return numbers.groupBy(group).agg(*sums).select(group, F.array(*matrix).alias("products"))
