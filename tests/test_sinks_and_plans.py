@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vintner.functions.linear import LinearModel
 from vintner.operators import bronze as B
+from vintner.operators import features as FE
 from vintner.operators.scoring import predict_linear
 from vintner.plans import registry as RP
 from vintner.plans import storage as ST
@@ -107,3 +108,13 @@ def test_top_k_limits_each_group_before_the_shuffle(spark, tiny):
     plan = _plan(RP.experiment_leaderboard(spark, tiny))
     partial = plan.index("WindowGroupLimit")
     assert "Partial" in plan[plan.index("Exchange"):] and partial < plan.rindex("WindowGroupLimit")
+
+
+def test_scaling_encodes_a_row_once_however_many_features_it_has(spark):
+    rows = spark.createDataFrame([("a", 1.0, "red"), ("b", 3.0, "white")], "id string, x double, colour string")
+    encoded = FE.encode(rows, FE.Vocabulary(("colour",), {"colour": ("red", "white")}), exclude=("id",))
+    state = FE.ScalerState(("colour_white", "x"), (0.5, 2.0), (0.5, 1.0))
+    scaled = FE.apply_scaler(rows, encoded, state, keep=["id"])
+    assert {r["id"]: r["features"] for r in scaled.collect()} == {"a": [-1.0, -1.0], "b": [1.0, 1.0]}
+    # The loop over the features takes values from a row encoded before it, and does not encode one itself.
+    assert "lambdafunction(((concat(" not in _plan(scaled)

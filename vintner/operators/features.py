@@ -200,7 +200,12 @@ class ScalerState:
             [{"i": place[f], "mean": m, "scale": s} for f, m, s in zip(self.features, self.means, self.scales)],
             "array<struct<i:int,mean:double,scale:double>>",
         )
-        return F.transform(state, lambda s: (F.get(F.col("_encoded"), s["i"]) - s["mean"]) / s["scale"])
+
+        def standardised(values: Column) -> Column:
+            return F.transform(state, lambda s: (F.get(values, s["i"]) - s["mean"]) / s["scale"])
+
+        # Passed in as an argument, so that a row is encoded once and not again for each feature.
+        return F.transform(F.array("_encoded"), standardised)[0]
 
 
 def apply_scaler(df: DataFrame, features: Encoded, state: ScalerState, keep: Sequence[str] = ()) -> DataFrame:

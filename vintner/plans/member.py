@@ -10,6 +10,8 @@ features. Fitted state (vocabulary, statistics, run) is stored as tables.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,14 +127,15 @@ def fit_spend_model(
     # resolution cannot tell apart: fit on positional columns, then label the
     # coefficients with the real names.
     slots = [f"x{i}" for i in range(len(names))]
-    complete = prepared.rows.filter(~F.exists("features", lambda x: x.isNull()))
     wide = materialize(
-        complete.select(TARGET, "is_test", *[F.col("features")[i].alias(s) for i, s in enumerate(slots)]),
+        prepared.rows.select(TARGET, "is_test", *[F.col("features")[i].alias(s) for i, s in enumerate(slots)]),
         "member-rows",
         ws,
     )
-    train = wide.filter(~F.col("is_test"))
-    test = wide.filter(F.col("is_test"))
+    # Judged on the stored columns: before the write, the features would be computed again for it.
+    complete = wide.filter(reduce(and_, [F.col(s).isNotNull() for s in slots]))
+    train = complete.filter(~F.col("is_test"))
+    test = complete.filter(F.col("is_test"))
     positional = fit_grid(train, slots, TARGET, [(alpha, l1_ratio)])[0]
     m = evaluate(test, positional.model, TARGET).first()
     fitted = replace(
