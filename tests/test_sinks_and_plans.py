@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vintner.functions.linear import LinearModel
 from vintner.operators import bronze as B
 from vintner.operators import features as FE
+from vintner.operators import silver as S
 from vintner.operators.scoring import predict_linear
 from vintner.plans import registry as RP
 from vintner.plans import storage as ST
@@ -118,3 +119,15 @@ def test_scaling_encodes_a_row_once_however_many_features_it_has(spark):
     assert {r["id"]: r["features"] for r in scaled.collect()} == {"a": [-1.0, -1.0], "b": [1.0, 1.0]}
     # The loop over the features takes values from a row encoded before it, and does not encode one itself.
     assert "lambdafunction(((concat(" not in _plan(scaled)
+
+
+def test_valid_records_are_not_validated_again_when_typed(spark):
+    values = [" 7.4", "+0.5", "0", "1e1", "0.07", "11", "34 ", "0.99", "3.2", "0.5", "9.4", " 6.0 "]
+    columns = [*S.MEASUREMENTS, S.LABEL]
+    valid = spark.createDataFrame([tuple(values)], ", ".join(f"`{c}` string" for c in columns))
+    typed = valid.select(*S.typed_measurements(valid=True), S.valid_quality())
+    assert typed.first() == valid.select(*S.typed_measurements(), S.quality_score(S.LABEL).alias(S.LABEL)).first()
+    raw = valid.selectExpr("'s' sample_id", "timestamp'2026-01-01' received_at", "*")
+    gold = S.clean_gold(raw)
+    assert gold.select(*typed.columns).collect() == typed.collect()
+    assert "RLIKE" not in gold._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]

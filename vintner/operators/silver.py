@@ -95,10 +95,22 @@ def with_validation(latest: DataFrame) -> DataFrame:
     return latest.withColumn("bad_column", bad_column).withColumn("reason", reason)
 
 
-def typed_measurements() -> list[Column]:
-    """The measurements of a raw record as numbers, then total acidity."""
-    measures = [number(_q(m)).alias(m) for m in MEASUREMENTS]
-    return [*measures, (number(_q("fixed_acidity")) + number(_q("volatile_acidity"))).alias("total_acidity")]
+def typed_measurements(valid: bool = False) -> list[Column]:
+    """The measurements of a raw record as numbers, then total acidity.
+
+    ``valid`` says that the records passed validation, so that their texts are not checked again.
+    """
+
+    def value(name: str) -> Column:
+        return _q(name).try_cast("double") if valid else number(_q(name))
+
+    measures = [value(m).alias(m) for m in MEASUREMENTS]
+    return [*measures, (value("fixed_acidity") + value("volatile_acidity")).alias("total_acidity")]
+
+
+def valid_quality() -> Column:
+    """The quality score of a record that passed validation."""
+    return _q(LABEL).try_cast("double").cast("int").alias(LABEL)
 
 
 def typed_silver(valid: DataFrame) -> DataFrame:
@@ -110,8 +122,8 @@ def typed_silver(valid: DataFrame) -> DataFrame:
         _q("sampled_at"),
         _q(RECEIVED_AT),
         clean_label(_q("colour")).alias("colour"),
-        *typed_measurements(),
-        quality_score(_q(LABEL)).alias(LABEL),
+        *typed_measurements(valid=True),
+        valid_quality(),
         _q("note"),
     )
 
@@ -149,7 +161,7 @@ def gold_features(silver: DataFrame) -> DataFrame:
 def clean_gold(raw: DataFrame) -> DataFrame:
     """Gold training rows straight from raw records, without the columns they don't need."""
     valid = assess_latest(raw.select(*JUDGED_COLUMNS)).filter(F.col("reason").isNull())
-    return valid.select(SAMPLE_ID, *typed_measurements(), quality_score(_q(LABEL)).alias(LABEL))
+    return valid.select(SAMPLE_ID, *typed_measurements(valid=True), valid_quality())
 
 
 def scoring_silver(raw: DataFrame) -> DataFrame:
@@ -169,7 +181,7 @@ def scoring_silver(raw: DataFrame) -> DataFrame:
         _q("sampled_at"),
         _q(RECEIVED_AT),
         clean_label(_q("colour")).alias("colour"),
-        *typed_measurements(),
+        *typed_measurements(valid=True),
         _q(LABEL).alias("quality_text"),
         _q("note"),
     )
