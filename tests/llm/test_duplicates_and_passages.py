@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_TEXTS, documents
+from vintner.llm import near_duplicates
 from vintner.llm.components import connect
 from vintner.llm.contamination import find_passages
-from vintner.llm.near_duplicates import count_shingles, group_near_duplicates
+from vintner.llm.near_duplicates import confirmed_pairs, count_shingles, group_near_duplicates
 from vintner.llm.phrase_index import PhraseIndex
 from vintner.session import new_workspace
 
@@ -63,6 +64,22 @@ def test_pairs_are_found_among_many_texts_of_one_form(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(300)}
 
 
+def test_no_pair_is_compared_twice(spark, monkeypatch):
+    # The first two texts share 86 of 114 words, too few for a link; the last two are linked, which takes another turn.
+    common, more = [f"a{k}" for k in range(86)], [f"b{k}" for k in range(99)]
+    texts = [" ".join(common + [f"{side}{k}" for k in range(14)]) for side in "xy"] + [" ".join(more + [e]) for e in "uv"]
+    compared = []
+
+    def recorded(pairs, *rest):
+        compared.extend((r.a, r.b) for r in pairs.collect())
+        return confirmed_pairs(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "confirmed_pairs", recorded)
+    got = group_near_duplicates(documents(spark, texts), shingle_words=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {0: 0, 1: 1, 2: 2, 3: 2}
+    assert sorted(compared) == [(1, 0), (3, 2)]
+
+
 def test_shingles_of_all_texts_are_counted(spark):
     texts = spark.range(9000).select("id", F.concat_ws(" ", F.lit("all"), F.col("id") % 3).alias("text")).repartition(5)
     counts = count_shingles(texts, 1)

@@ -143,7 +143,7 @@ def least_matches(threshold: float, miss: float) -> list[int]:
     return needed
 
 
-def plausible_pairs(pairs: DataFrame, described: DataFrame, threshold: float, miss: float) -> DataFrame:
+def plausible_pairs(pairs: DataFrame, signed: DataFrame, threshold: float, miss: float) -> DataFrame:
     """The pairs whose signatures leave the threshold within reach."""
     needed = least_matches(threshold, miss)
 
@@ -162,7 +162,7 @@ def plausible_pairs(pairs: DataFrame, described: DataFrame, threshold: float, mi
                 alive = alive[matches[alive] >= least]
             yield batch.select(["a", "b"]).take(pa.array(alive))
 
-    own = described.select("id", "signature")
+    own = signed.select("id", "signature")
     both = pairs.join(own.toDF("a", "signature_a"), "a").join(own.toDF("b", "signature_b"), "b")
     return both.select("a", "b", "signature_a", "signature_b").mapInArrow(compare, "a long, b long")
 
@@ -183,7 +183,9 @@ def confirmed_pairs(pairs: DataFrame, texts: DataFrame, shingle_words: int, perc
                     union = np.bincount(pair, minlength=part.num_rows) - shared
                     yield part.select(["a", "b"]).filter(pa.array((100 * shared >= percent * union) & (union > 0)))
 
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    # The pairs already carry whole texts when the second ones join them, so only those in need are shuffled.
+    second = texts.join(pairs.select(F.col("b").alias("id")), "id", "left_semi")
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(second.toDF("b", "text_b"), "b")
     return map_batches(both.select("a", "b", "text_a", "text_b"), confirm, "a long, b long").distinct()
 
 
@@ -206,8 +208,6 @@ def candidate_pairs(buckets: DataFrame, turn: int) -> DataFrame:
 
 def texts_of(ids: DataFrame, docs: DataFrame, work: str, id_col: str, text_col: str) -> DataFrame:
     """``id`` and ``text`` of the documents in ``ids``: the only texts that pairs are ever read from."""
-    # Written first, so that Spark knows how few they are and need not shuffle whole texts.
-    ids = materialize(ids.select("id").distinct(), "compared", work)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return materialize(texts.join(ids, "id", "left_semi"), "compared-texts", work)
 
@@ -334,8 +334,11 @@ def group_near_duplicates(
         work,
     )
     buckets = shared_buckets(classes, work)
-    # Classes that share no bucket are never paired, so their texts are not needed again.
-    texts = texts_of(buckets, docs, work, id_col, text_col)
+    # Classes that share no bucket are never paired, so their texts and signatures are not needed again.
+    # The ids are written first, so that Spark knows how few they are and need not shuffle whole texts.
+    paired = materialize(buckets.select("id").distinct(), "paired", work)
+    texts = texts_of(paired, docs, work, id_col, text_col)
+    signed = materialize(classes.join(paired, "id", "left_semi").select("id", "signature"), "signatures", work)
     # Rows that share an id are linked to begin with.
     same_id = described.where("n_shingles > 0 and id is not null").select("id", "print_a", "print_b").join(
         classes.select("print_a", "print_b", F.col("id").alias("b")), ["print_a", "print_b"]
@@ -343,8 +346,14 @@ def group_near_duplicates(
     links = materialize(same_id.where("id != b").select(F.col("id").alias("a"), "b").distinct(), "links-0", work)
     components = connect(links, work)
 
+    compared = None
+
     def alike(pairs: DataFrame, name: str | int) -> DataFrame:
-        likely = materialize(plausible_pairs(pairs, classes, percent / 100, miss), f"pairs-{name}", work)
+        """The pairs that full sets confirm; none is compared on them twice."""
+        nonlocal compared
+        fresh = pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti")
+        likely = materialize(plausible_pairs(fresh, signed, percent / 100, miss), f"pairs-{name}", work)
+        compared = likely if compared is None else compared.unionByName(likely)
         return materialize(confirmed_pairs(likely, texts, shingle_words, percent), f"links-{name}", work)
 
     turn = 0
