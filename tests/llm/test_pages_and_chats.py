@@ -178,6 +178,17 @@ def test_languages_follow_the_text_and_lean_on_the_rest_without_one(spark):
     assert {r.language for r in language.identify_languages(table, none, new_workspace(spark, "lang")).collect()} == {None}
 
 
+def test_all_texts_of_a_language_are_counted(spark):
+    # One made-up text in a language of 3,000 has a word of its own.
+    texts = spark.range(3000).selectExpr("'en' as lang", "if(id = 1234, 'zebrafish', 'the river') as text").repartition(4)
+    both = texts.unionByName(spark.createDataFrame([("de", "der fluss")], "lang string, text string"))
+    model = language.fit_text_model(both)
+    total = sum(len(language.features(pa.array([t]))[1]) * n for t, n in (("the river", 2999), ("zebrafish", 1)))
+    bucket = language.features(pa.array(["zebrafish"]))[1]
+    seen = np.exp(model.log_chance[bucket, model.languages.index("en")]) * total
+    assert model.languages == ["de", "en"] and (seen > 0.9).all()
+
+
 def test_language_probabilities_equal_a_plain_recomputation(spark):
     words = {"en": "the of and water field river", "de": "der die und wasser feld fluss", "fr": "le la et eau champ"}
     rng = random.Random(5)

@@ -6,6 +6,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_TEXTS, documents
 from vintner.llm import quality_model as q
@@ -56,7 +57,19 @@ def test_without_labels_every_score_is_one_half(spark):
 def test_the_sample_is_bounded_even_when_an_id_repeats(spark):
     docs, labels = labelled(spark, 50, 5)
     repeated = docs.selectExpr("cast(1 as long) as doc_id", "text")
-    assert q.sample_labelled(repeated, labels, max_rows=7).count() == 7
+    blocks = q.labelled_blocks(repeated, labels, rows_per_block=7).groupBy("block").count().collect()
+    # Every row is learned from, and no block holds many more than its share.
+    assert sum(r["count"] for r in blocks) == 50 and max(r["count"] for r in blocks) <= 14
+
+
+def test_all_labelled_documents_are_learned_from(spark):
+    docs, labels = labelled(spark, 300, 7)
+    blocks = q.labelled_blocks(docs, labels, rows_per_block=60)
+    assert blocks.count() == 300 and blocks.select("block").distinct().count() == 5
+    own = [q.fit_quality_model(blocks.where(F.col("block") == k)) for k in range(5)]
+    model = q.fit_quality_model(blocks)
+    assert model.weight == pytest.approx(sum(m.weight for m in own) / 5)
+    assert model.bias == pytest.approx(sum(m.bias for m in own) / 5)
 
 
 def test_a_score_depends_on_its_own_text_only(spark):

@@ -6,9 +6,9 @@ suffix of its address, and which languages its host usually has. Hosts with few
 pages lean on their suffix, and suffixes on the whole, so a host's prior is
 smoothed level by level.
 
-The text model is fitted on a bounded sample of labelled texts. The other
-probabilities are grouped sums over all rows: each row is first judged by its
-text, and its probabilities are added up per declared language, suffix and
+The text model counts the features of all labelled texts, task by task. The
+other probabilities are grouped sums over all rows: each row is first judged by
+its text, and its probabilities are added up per declared language, suffix and
 host. What a row adds to its own groups is taken out again before they judge
 it. Only short rows without texts are shuffled, and sums are formed before
 the shuffle, so a host with a third of all rows is no burden.
@@ -33,9 +33,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vintner.llm.number_lists import SCHEMA, add_up, in_stretches
 from vintner.llm.quality_model import BUCKET_BITS, SLICE_BYTES, features
 from vintner.llm.text_bytes import map_batches, slices
 from vintner.session import materialize
@@ -43,7 +44,7 @@ from vintner.session import materialize
 PRIOR_ROWS = 20.0  # how many rows a wider group's rates are worth
 # Neighbouring features repeat each other, so each counts for less than a whole.
 TEXT_WEIGHT = 0.2
-# By how much the background must win per feature. Text in capitals is rare in samples and loses by up to half of one.
+# By how much the background must win per feature. Text in capitals is rare and loses by up to half of one.
 CLEARLY = 0.5
 # And by how much more over the whole text, since a word or two decide nothing.
 IN_ALL = 20.0
@@ -65,13 +66,8 @@ class TextModel:
         return TEXT_WEIGHT * found, found.max(axis=1) >= least - IN_ALL
 
 
-def fit_text_model(
-    labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows_per_language: int = 1000
-) -> TextModel:
-    """Feature frequencies by language, from a random sample of at most ``rows_per_language`` rows of each.
-
-    Rare languages are drawn from as fully as common ones, so none is unknown to the model.
-    """
+def fit_text_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> TextModel:
+    """Feature frequencies by language, from every text whose language is given."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -82,23 +78,20 @@ def fit_text_model(
                 for lang in set(langs):
                     own = bucket[(langs == lang)[text]]
                     sums[lang] = sums.get(lang, 0) + np.bincount(own, minlength=1 << BUCKET_BITS)
-        counts = pa.array([s.astype(np.float32).tobytes() for s in sums.values()], pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), counts], ["lang", "counts"])
+        for lang, total in sums.items():
+            yield in_stretches(lang, total)
 
     usable = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "lang is not null and text != ''"
     )
-    shares = {r["lang"]: min(1.0, 1.2 * rows_per_language / r["count"]) for r in usable.groupBy("lang").count().collect()}
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    drawn = usable.sampleBy("lang", shares, seed=3).withColumn("place", place).where(F.col("place") <= rows_per_language)
-    rows = sorted(map_batches(drawn.select("text", "lang"), count, "lang string, counts binary").collect())
-    if not rows:
+    found = add_up(map_batches(usable, count, SCHEMA))
+    if not found:
         return TextModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32))
-    counts = np.stack([np.frombuffer(r["counts"], np.float32) for r in rows], axis=1)
+    counts = np.stack(list(found.values()), axis=1).astype(np.float32)
     # At most a tenth of what was seen is lent to unseen features, or else a language
-    # with few samples would make all features alike and claim texts in unknown languages.
+    # with few texts would make all features alike and claim texts in unknown languages.
     counts = counts + 0.1 * np.minimum(1, counts.mean(axis=0))
-    return TextModel([r["lang"] for r in rows], np.log(counts / counts.sum(axis=0)))
+    return TextModel(list(found), np.log(counts / counts.sum(axis=0)))
 
 
 def text_evidence(rows: DataFrame, model: TextModel) -> DataFrame:

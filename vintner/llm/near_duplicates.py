@@ -40,6 +40,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintner.llm.components import connect
+from vintner.llm.number_lists import SCHEMA, add_up, in_stretches
 from vintner.llm.text_bytes import flat_bytes, hash_pairs, hash_words, map_batches, mix, slices, words
 from vintner.session import materialize, new_workspace
 
@@ -47,7 +48,6 @@ ROWS, BANDS = 5, 25
 N_HASHES = ROWS * BANDS
 COMPARED_AT_ONCE = 25
 SLOT_BITS = 20
-SLOTS_PER_ROW = 4096
 
 _byte = np.arange(256)
 NOT_SPACE = ~((_byte == 32) | ((_byte >= 9) & (_byte <= 13)))
@@ -232,22 +232,10 @@ def count_shingles(texts: DataFrame, shingle_words: int) -> np.ndarray:
             for part in slices(batch, "text"):
                 total += np.bincount(slot(shingle_sets(part.column("text"), shingle_words)[0]), minlength=len(total))
         if total.any():
-            yield pa.RecordBatch.from_arrays(*in_rows(total))
-
-    def in_rows(total: np.ndarray) -> tuple[list[pa.Array], list[str]]:
-        at = np.arange(0, len(total) + 1, SLOTS_PER_ROW, dtype=np.int32)
-        return [pa.array(at[:-1].astype(np.int64)), pa.ListArray.from_arrays(pa.array(at), pa.array(total))], ["first", "counts"]
-
-    def add_up(rows: pa.Table) -> pa.Table:
-        total = sum(np.asarray(chunk.flatten()).reshape(-1, SLOTS_PER_ROW).sum(axis=0) for chunk in rows.column("counts").chunks)
-        return pa.table({"first": rows.column("first")[:1], "counts": [total]})
-
-    schema = "first long, counts array<long>"
-    found = map_batches(texts.select("text"), count, schema).groupBy("first").applyInArrow(add_up, schema).toArrow()
-    counts = np.zeros(1 << SLOT_BITS, np.int64)
-    for first, own in zip(found.column("first").to_pylist(), found.column("counts")):
-        counts[first : first + SLOTS_PER_ROW] = own.values.to_numpy()
-    return counts
+            yield in_stretches("texts", total)
+
+    found = add_up(map_batches(texts.select("text"), count, SCHEMA))
+    return found.get("texts", np.zeros(1 << SLOT_BITS)).astype(np.int64)
 
 
 def rarest_shingles(texts: DataFrame, counts: np.ndarray, shingle_words: int, percent: int) -> DataFrame:

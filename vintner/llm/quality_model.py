@@ -8,11 +8,14 @@ vectors so that a handful of words decides little. A softmax over two outputs gi
 probability that it is good. Vectors and outputs are fitted together by
 stochastic gradient descent, one document at a time.
 
-Fitting uses a bounded sample of labelled rows (``max_rows``) in one task; a
-fitted model is a few megabytes. Scoring reads every whole text in one pass,
-without a shuffle. Since averaging and the output layer are both linear, each
-bucket's vector is first multiplied by the output weights, so scoring adds up
-one number per feature.
+Since averaging and the output layer are both linear, each bucket's vector is
+multiplied by the output weights after fitting, so that scoring adds up one
+number per feature.
+
+All labelled documents are learned from. They are dealt into blocks of a few
+thousand, every block is fitted on its own, and the model is the average of all
+blocks' weights: its log odds are the average of theirs. A fitted model is half
+a megabyte. Scoring reads every whole text in one pass, without a shuffle.
 
 Defined results: null and empty texts have no features and get the score the
 output bias alone gives. Without labelled rows every score is 0.5. Repeated
@@ -29,10 +32,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vintner.llm.number_lists import SCHEMA, add_up, in_stretches
 from vintner.llm.text_bytes import code_points, map_batches, slices
 
 BUCKET_BITS = 16
 DIMENSIONS = 8
+ROWS_PER_BLOCK = 4000
 NGRAMS = (3, 4, 5)
 EMPTY_FEATURES = 30  # zero vectors in every average
 THRESHOLD = 0.3  # lowest score of a document worth keeping
@@ -43,18 +48,15 @@ _FACTOR = np.uint32(2654435761)
 
 @dataclass(frozen=True)
 class QualityModel:
-    vectors: np.ndarray  # one row per bucket
-    outputs: np.ndarray  # two columns: bad, good
-    bias: np.ndarray
+    weight: np.ndarray  # what each bucket adds to the log odds of a good document
+    bias: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of the good class for each text."""
-        weight = (self.vectors @ (self.outputs[:, 1] - self.outputs[:, 0])).astype(np.float64)
-        bias = float(self.bias[1] - self.bias[0])
         text, bucket = features(texts)
         n = np.bincount(text, minlength=len(texts))
-        mean = np.bincount(text, weight[bucket], minlength=len(texts)) / (n + EMPTY_FEATURES)
-        return 1.0 / (1.0 + np.exp(-np.clip(mean + bias, -50, 50)))
+        mean = np.bincount(text, self.weight[bucket], minlength=len(texts)) / (n + EMPTY_FEATURES)
+        return 1.0 / (1.0 + np.exp(-np.clip(mean + self.bias, -50, 50)))
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,50 +125,37 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 6, rate: float = 0.
             bias -= 0.1 * step * error
             # A feature's share is small, so its vector takes a longer step.
             vectors[ids] -= (step * len(ids) ** 0.5) * np.outer(share, pull)
-    return QualityModel(vectors, outputs, bias)
+    return QualityModel((vectors @ (outputs[:, 1] - outputs[:, 0])).astype(np.float64), float(bias[1] - bias[0]))
 
 
-def fit_quality_model(labelled: DataFrame, text_col: str = "text", label_col: str = "quality") -> QualityModel:
-    """Fit on every row of ``labelled``, which the caller bounds, in one task."""
+def fit_quality_model(blocks: DataFrame) -> QualityModel:
+    """Fit every block of ``block``, ``text`` and ``label`` on its own and average the models."""
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [b for b in batches if b.num_rows]
-        if found:
-            rows = pa.Table.from_batches(found).sort_by([("label", "ascending"), ("text", "ascending")]).combine_chunks()
-            m = train(rows["text"].chunk(0), rows["label"].to_numpy())
-            parts = [a.astype(np.float32).tobytes() for a in (m.vectors, m.outputs, m.bias)]
-            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], ["part"])
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("label", "ascending"), ("text", "ascending")]).combine_chunks()
+        m = train(rows["text"].chunk(0), rows["label"].to_numpy())
+        return pa.Table.from_batches([in_stretches("weight", m.weight), in_stretches("bias", np.array([m.bias, 1.0]))])
 
-    rows = labelled.select(
-        F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label")
-    ).where("label in (0, 1)")
-    parts = [r["part"] for r in rows.coalesce(1).mapInArrow(fit, "part binary").collect()]
-    if not parts:
-        parts = [np.zeros(n, np.float32).tobytes() for n in (DIMENSIONS << BUCKET_BITS, DIMENSIONS * 2, 2)]
-    vectors, outputs, bias = (np.frombuffer(p, np.float32) for p in parts)
-    return QualityModel(vectors.reshape(-1, DIMENSIONS), outputs.reshape(-1, 2), bias)
+    found = add_up(blocks.groupBy("block").applyInArrow(fit, SCHEMA))
+    if not found:
+        return QualityModel(np.zeros(1 << BUCKET_BITS), 0.0)
+    bias, n_blocks = found["bias"]
+    return QualityModel(found["weight"] / n_blocks, float(bias / n_blocks))
 
 
-def sample_labelled(
+def labelled_blocks(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    label_col: str = "quality", max_rows: int = 4000,
+    label_col: str = "quality", rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
-    """At most ``max_rows`` documents with their labels, picked by a hash of the id.
-
-    The picked ids are few, so the texts are found in one scan without a
-    shuffle; the second limit holds even where many rows share an id.
-    """
-    picked = (
-        labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
-        .where("id is not null and label in (0, 1)")
-        .orderBy(F.xxhash64("id"), "id", "label")
-        .limit(max_rows)
-    )
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = texts.join(F.broadcast(picked), "id")
-    return found.orderBy(F.xxhash64("id"), "id", F.xxhash64("text")).limit(max_rows).select(
-        "id", "text", F.col("label").alias(label_col)
+    """``block``, ``text`` and ``label`` of every labelled document, dealt by a hash into blocks of about equal size."""
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where(
+        "id is not null and label in (0, 1)"
     )
+    n_blocks = -(-docs.select(F.col(id_col).alias("id")).join(known, "id").count() // rows_per_block)
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    # The text counts too, so that an id with many rows does not fill one block.
+    block = F.pmod(F.xxhash64("id", "text"), F.lit(max(1, n_blocks)))
+    return texts.join(known, "id").select(block.alias("block"), "text", F.col("label").cast("int").alias("label"))
 
 
 def score_quality(
@@ -206,5 +195,5 @@ def held_out(id_column: Column) -> Column:
 
 
 def fit_on_tables(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on labelled documents outside the held-out fifth."""
-    return fit_quality_model(sample_labelled(docs, labels.where(~held_out(F.col("doc_id")))))
+    """Fit on all labelled documents outside the held-out fifth."""
+    return fit_quality_model(labelled_blocks(docs, labels.where(~held_out(F.col("doc_id")))))
