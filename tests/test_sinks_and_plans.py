@@ -131,3 +131,9 @@ def test_valid_records_are_not_validated_again_when_typed(spark):
     gold = S.clean_gold(raw)
     assert gold.select(*typed.columns).collect() == typed.collect()
     assert "RLIKE" not in gold._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+
+
+def test_measurements_are_matched_once_when_validated(spark, tiny):
+    judged = S.with_validation(TableSet(spark, tiny).lab_samples_raw).select("bad_column", "reason")
+    plan = judged._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"RLIKE(trim({m}#") for m in S.MEASUREMENTS] == [1] * len(S.MEASUREMENTS)

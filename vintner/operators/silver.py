@@ -87,8 +87,9 @@ def with_validation(latest: DataFrame) -> DataFrame:
     bad_column = F.lit(None).cast("string")
     for m in reversed(MEASUREMENTS):
         bad_column = F.when(~is_number(_q(m)), F.lit(m)).otherwise(bad_column)
+    # Read from the column, so that the measurements are not matched a second time.
     reason = (
-        F.when(bad_column.isNotNull(), F.lit(BAD_MEASUREMENT))
+        F.when(F.col("bad_column").isNotNull(), F.lit(BAD_MEASUREMENT))
         .when(quality_is_missing(_q(LABEL)), F.lit(MISSING_QUALITY))
         .when(quality_score(_q(LABEL)).isNull(), F.lit(BAD_QUALITY))
     )
