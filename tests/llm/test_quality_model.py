@@ -72,6 +72,35 @@ def test_all_labelled_documents_are_learned_from(spark):
     assert model.bias == pytest.approx(sum(m.bias for m in own) / 5)
 
 
+def test_texts_are_shuffled_once_whatever_the_number_of_labels(spark):
+    docs, labels = labelled(spark, 100, 8)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for limit in (broadcast, "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        try:
+            blocks = q.labelled_blocks(docs, labels, rows_per_block=30)
+            grouped = blocks.groupBy("block").applyInArrow(lambda rows: rows, blocks.schema)
+            plan = grouped._jdf.queryExecution().executedPlan().toString()
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+        # One exchange for the texts with their labels, one for the marks of listed keys.
+        assert plan.count("Exchange hashpartitioning") == 2 and "SortMergeJoin" not in plan
+
+
+def test_only_listed_keys_are_surely_kept(spark):
+    rows = spark.range(-5000, 5000).selectExpr("xxhash64(id) as key", "id")
+    kept = {r.id for r in q.drop_unlisted(rows, rows.where("id % 10 = 0"), "key").collect()}
+    assert kept >= set(range(-5000, 5000, 10)) and len(kept) < 1100
+    assert q.drop_unlisted(rows, rows.limit(0), "key").count() == 0
+
+
+def test_repeated_texts_get_each_label_of_their_id(spark):
+    docs = spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (2, "b"), (None, "c")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (3, 1), (2, 5), (None, 1)], "doc_id long, quality int")
+    got = sorted((r.text, r.label) for r in q.labelled_blocks(docs, labels).collect())
+    assert got == [("", 0), ("", 1), ("a", 0), ("a", 0), ("a", 1), ("a", 1)]
+
+
 def test_a_score_depends_on_its_own_text_only(spark):
     docs, labels = labelled(spark, 100, 6)
     model = q.fit_on_tables(docs, labels)

@@ -29,15 +29,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintner.llm.number_lists import SCHEMA, add_up, in_stretches
 from vintner.llm.text_bytes import code_points, map_batches, slices
+from vintner.session import materialize
 
 BUCKET_BITS = 16
 DIMENSIONS = 8
 ROWS_PER_BLOCK = 4000
+MARK_BITS = 1 << 26
 NGRAMS = (3, 4, 5)
 EMPTY_FEATURES = 30  # zero vectors in every average
 THRESHOLD = 0.3  # lowest score of a document worth keeping
@@ -143,19 +145,45 @@ def fit_quality_model(blocks: DataFrame) -> QualityModel:
     return QualityModel(found["weight"] / n_blocks, float(bias / n_blocks))
 
 
+def drop_unlisted(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key``, a 64-bit hash, is not in ``listed``; none that is in it is lost.
+
+    The keys are marked in bitmaps of ``MARK_BITS`` together, so that however many there are, few megabytes are sent around.
+    """
+    mark = F.pmod(F.col(key), F.lit(MARK_BITS))
+    stretch, place = F.bitmap_bucket_number(mark), F.bitmap_bit_position(mark)
+    marks = listed.groupBy(stretch.alias("_stretch")).agg(F.bitmap_construct_agg(place).alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    near = rows.withColumn("_stretch", stretch).join(F.broadcast(marks), "_stretch")
+    return near.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(rows.columns)
+
+
 def labelled_blocks(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     label_col: str = "quality", rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
-    """``block``, ``text`` and ``label`` of every labelled document, dealt by a hash into blocks of about equal size."""
-    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where(
-        "id is not null and label in (0, 1)"
+    """``block``, ``text`` and ``label`` of every labelled document, dealt by a hash into blocks of about equal size.
+
+    Labels are first matched with short keys of the texts. The texts are then shuffled once, straight to their
+    blocks, and hardly any without a label.
+    """
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where(
+        F.col("id").isNotNull() & F.col(label_col).isin(0, 1)
     )
-    n_blocks = -(-docs.select(F.col(id_col).alias("id")).join(known, "id").count() // rows_per_block)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     # The text counts too, so that an id with many rows does not fill one block.
-    block = F.pmod(F.xxhash64("id", "text"), F.lit(max(1, n_blocks)))
-    return texts.join(known, "id").select(block.alias("block"), "text", F.col("label").cast("int").alias("label"))
+    texts = texts.withColumn("key", F.xxhash64("id", "text"))
+    matched = materialize(texts.groupBy("id", "key").count().join(known, "id"), "labelled")
+    n_blocks = -(-(matched.agg(F.sum("count")).first()[0] or 0) // rows_per_block)
+    # Texts and labels are dealt by block alone, which serves both this window and a later grouping by block.
+    rows = drop_unlisted(texts, matched, "key").unionByName(
+        matched.select("id", "key", "label"), allowMissingColumns=True
+    )
+    dealt = rows.withColumn("block", F.pmod("key", F.lit(max(1, n_blocks)))).repartition("block")
+    own_labels = F.collect_list("label").over(Window.partitionBy("block", "id", "key"))
+    return dealt.withColumn("labels", own_labels).where("text is not null").select(
+        "block", "text", F.explode("labels").alias("label")
+    )
 
 
 def score_quality(
