@@ -43,7 +43,7 @@ MARK_BITS = 1 << 26
 NGRAMS = (3, 4, 5)
 EMPTY_FEATURES = 30  # zero vectors in every average
 THRESHOLD = 0.3  # lowest score of a document worth keeping
-SLICE_BYTES = 1 << 19  # Features take about a hundred times the memory of their text.
+SLICE_BYTES = 1 << 18  # Features take about a hundred times the memory of their text.
 _WHITE_SPACE = np.array([9, 10, 11, 12, 13, 32], np.uint32)
 _FACTOR = np.uint32(2654435761)
 
